@@ -62,11 +62,12 @@ def changed_since(src: DataFrame, mark: int, spec: TableSpec = VISITS, lookback_
     return src.where(changed_predicate(effective, spec))
 
 
-def conform(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec = VISITS, extra: list[str] = ()) -> DataFrame:
     """Give rows the target's columns, order, types and defaults.
 
     Columns absent from the source are NULL (or their default); source columns
-    absent from the target are dropped.  Strings are untouched.
+    absent from the target are dropped unless named in ``extra`` (appended
+    after the target's, for schema evolution).  Strings are untouched.
     """
     present = set(df.columns)
     out = []
@@ -75,7 +76,7 @@ def conform(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
         if f.name in spec.defaults:
             c = F.coalesce(c, F.lit(spec.defaults[f.name]).cast(f.dataType))
         out.append(c.alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *[F.col(c) for c in extra])
 
 
 def delta_batch(src: DataFrame, mark: int, batch: int, spec: TableSpec = VISITS, lookback_ms: int = 0) -> DataFrame:
@@ -84,6 +85,12 @@ def delta_batch(src: DataFrame, mark: int, batch: int, spec: TableSpec = VISITS,
     return delta.withColumn(BATCH_COL, F.lit(int(batch)).cast("bigint"))
 
 
+def new_columns(src: DataFrame, log: DataFrame) -> list[str]:
+    """Source columns the log does not have yet, in source order."""
+    have = set(log.columns)
+    return [c for c in src.columns if c not in have]
+
+
 def month_reload(src: DataFrame, months: list[int] | None, batch: int, spec: TableSpec = VISITS) -> DataFrame:
     """Backfill: source rows of the given creation months, whatever their times."""
     rows = src
