@@ -40,7 +40,7 @@ def _norm(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
-        return int(ts.value // 1000) if hasattr(v, "hour") else str(v)
+        return int(ts.value // 1000)
     return v
 
 

@@ -49,9 +49,11 @@ def row_checksum(cols: list[str]) -> Column:
 
 
 # Phone numbers: the canonical local form is ten ASCII digits starting 05.
-_CANONICAL_PHONE = r"^05[0-9]{8}$"
-# Any Unicode white space, and any Unicode decimal digit outside ASCII 0-9.
-_WHITESPACE = r"[\s\p{Z}\x{0085}\x{180E}\x{200B}\x{FEFF}]"
+_CANONICAL_PHONE = r"\A05[0-9]{8}\z"
+# Unicode White_Space: the separators (Z) plus tab, line feed, vertical tab,
+# form feed, carriage return and next line.
+_WHITESPACE = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+# A Unicode decimal digit outside ASCII 0-9.
 _NON_ASCII_DIGIT = r"[\p{Nd}&&[^0-9]]"
 
 
@@ -61,7 +63,7 @@ def phone_issue(phone) -> Column:
     return (
         F.when(p.isNull(), F.lit("null"))
         .when(p.rlike(_CANONICAL_PHONE), F.lit(None).cast("string"))
-        .when(p.rlike("(?U)" + _WHITESPACE), F.lit("whitespace"))
+        .when(p.rlike(_WHITESPACE), F.lit("whitespace"))
         .when(p.startswith("+966") | p.startswith("966"), F.lit("country_prefix"))
         .when(p.rlike(_NON_ASCII_DIGIT), F.lit("non_ascii_digits"))
         .otherwise(F.lit("other"))
