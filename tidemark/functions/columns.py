@@ -68,3 +68,20 @@ def phone_issue(phone) -> Column:
         .when(p.rlike(_NON_ASCII_DIGIT), F.lit("non_ascii_digits"))
         .otherwise(F.lit("other"))
     )
+
+
+def epoch_ms_utc(col: str, dtype) -> Column:
+    """Epoch milliseconds of a timestamp read as UTC, whatever the session zone.
+
+    A ``timestamp`` is an instant already; a ``timestamp_ntz`` wall-clock value
+    is measured from the NTZ epoch, which reads it as UTC.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_millis(F.col(col))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(col)).cast("bigint") * F.lit(DAY_MS)
+    return F.col(col).cast("bigint")

@@ -13,13 +13,13 @@ import logging
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.incremental import delta_batch, read_mark
 from tidemark.operators.marks import commit_mark
-from tidemark.sources.logstore import read_log, write_batch
+from tidemark.sources.logstore import batch_path, read_log, write_batch
 from tidemark.spec import BATCH_COL, VISITS, TableSpec
 
 log = logging.getLogger("tidemark.sync")
@@ -36,12 +36,17 @@ class SyncResult:
 
 def write_observed(delta: DataFrame, root: str, batch: int, spec: TableSpec = VISITS,
                    max_rows_per_file: int | None = None) -> tuple[int, int | None]:
-    """Write a batch and return (rows written, greatest version written), read once."""
-    obs = Observation(f"batch_{batch}_{abs(hash(root)) % 10_000_000}")
-    observed = delta.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(spec.version).alias("top"))
-    write_batch(observed, root, batch, spec, max_rows_per_file)
-    m = obs.get
-    return int(m.get("rows") or 0), (None if m.get("top") is None else int(m["top"]))
+    """Write a batch; return (rows written, greatest version written).
+
+    Both figures are read back from the written files (Parquet footers when
+    aggregate pushdown is on), so the source is read once and the count is
+    exactly what reached storage.  An empty delta writes no data files.
+    """
+    write_batch(delta, root, batch, spec, max_rows_per_file)
+    schema = T.StructType([f for f in delta.schema.fields if f.name != BATCH_COL])
+    written = delta.sparkSession.read.schema(schema).parquet(batch_path(root, batch))
+    row = written.agg(F.count(F.lit(1)).alias("rows"), F.max(spec.version).alias("top")).first()
+    return int(row["rows"] or 0), (None if row["top"] is None else int(row["top"]))
 
 
 def sync_once(src: DataFrame, log_df: DataFrame, sink_root: str, spec: TableSpec = VISITS,

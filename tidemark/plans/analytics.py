@@ -63,3 +63,29 @@ def store_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
 def versions_per_id_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many ids have 1, 2, ... distinct versions in the log."""
     return r.versions_histogram(visit_log(spark, folder))
+
+
+def approx_distinct_phones_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct phone numbers per store over the current state."""
+    from tidemark.operators.approx import distinct_per_group
+    return distinct_per_group(current(spark, folder), "store_id", "phone_number")
+
+
+def approx_receipt_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 receipt per store over live current visits."""
+    from tidemark.operators.approx import quantiles_per_group
+    return quantiles_per_group(live(spark, folder), "store_id", "receipt")
+
+
+def approx_top_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers holding at least about 0.15% of current visits, with counts."""
+    from tidemark.operators.approx import heavy_hitters
+    return heavy_hitters(current(spark, folder), "phone_number")
+
+
+def fraud_score_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud risk of every current visit, from a model trained on flagged visits."""
+    from tidemark.operators import fraud
+    feats = fraud.features(current(spark, folder)).persist()
+    model = fraud.fit(feats)
+    return fraud.score(model, feats)

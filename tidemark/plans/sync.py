@@ -174,3 +174,21 @@ def parallel_range_extract(spark: SparkSession, folder: str, column: str = "crea
         lo = r[0] + span // 4 if r[0] is not None else 0
         hi = r[1] - span // 4 if r[1] is not None else 1
     return range_scan(src, column, int(lo), int(hi), ranges)
+
+
+def sync_many_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync visits and orders, each with its own key, version and mark.
+
+    visits: key ``id``, version ``updated_at`` with the ``created_at``
+    fallback.  orders: key ``o_orderkey``, version = UTC epoch ms of
+    ``o_orderdate``.  Marks come from the dataset's mark store.
+    """
+    from tidemark.operators.multi import SourceTable, sync_tables
+    tables = [
+        SourceTable("visits", lambda: visits(spark, folder), key="id", version="updated_at",
+                    fallback="created_at", month_source="created_at"),
+        SourceTable("orders", lambda: read_table(spark, folder, "orders"), key="o_orderkey",
+                    version="o_version_ms", version_from="o_orderdate"),
+    ]
+    marks = read_table(spark, folder, "sync_marks")
+    return sync_tables(spark, tables, marks, fresh_path(spark, "logs"), fresh_path(spark, "sync_marks"))
