@@ -38,12 +38,17 @@ def epoch_ms_of(ts) -> Column:
 
 
 def row_checksum(cols: list[str]) -> Column:
-    """Order-independent per-row checksum, summable as ``decimal(38,0)``.
+    """Per-row checksum of the named columns, summable as ``decimal(38,0)``."""
+    return row_checksum_of([F.col(c) for c in cols])
+
+
+def row_checksum_of(cols: list[Column]) -> Column:
+    """Per-row checksum, summable as ``decimal(38,0)`` without overflow.
 
     NULLs are encoded explicitly so that ``('a', NULL)`` and ``(NULL, 'a')``
     differ; the value is the first 15 hex digits of an MD5 of the row.
     """
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in cols]
+    parts = [F.coalesce(F.concat(F.lit("v"), c.cast("string")), F.lit("n")) for c in cols]
     digest = F.md5(F.concat_ws("\u0001", *parts))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(38,0)")
 

@@ -55,10 +55,10 @@ def sync_once(src: DataFrame, log_df: DataFrame, sink_root: str, spec: TableSpec
     """One incremental run of ``src`` into the log stored at ``sink_root``.
 
     ``log_df`` is the log as it stands (its mark and last batch are read from
-    it).  An empty delta writes no files.  With ``mark_store`` the new mark is
+    it); ``None`` means an empty target, i.e. a full load as batch 1.  An empty delta writes no files.  With ``mark_store`` the new mark is
     committed after the data.
     """
-    mark, batch = read_mark(log_df, spec)
+    mark, batch = (0, 1) if log_df is None else read_mark(log_df, spec)
     delta = delta_batch(src, mark, batch, spec, lookback_ms)
     rows, top = write_observed(delta, sink_root, batch, spec, max_rows_per_file)
     mark_after = max(mark, top or 0)
@@ -77,8 +77,8 @@ def batch_rows(spark: SparkSession, root: str, batch: int, spec: TableSpec = VIS
 
 
 def empty_log(spark: SparkSession, spec: TableSpec = VISITS) -> DataFrame:
-    schema = T.StructType(list(spec.schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    return spark.createDataFrame([], schema)
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    return spark.range(0).select(*cols, F.lit(None).cast("bigint").alias(BATCH_COL))
 
 
 def written_or_empty(spark: SparkSession, root: str, result: SyncResult, spec: TableSpec = VISITS) -> DataFrame:

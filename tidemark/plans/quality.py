@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import logging
-
 from tidemark.functions import month_key
 from tidemark.operators import quality as q
 from tidemark.operators.incremental import read_mark
+from tidemark.operators.state import latest_state
 from tidemark.plans.common import current, max_of, visit_log, visits
 from tidemark.sources.tables import read_table
 
@@ -43,42 +44,19 @@ def apply_delete_log(spark: SparkSession, folder: str) -> DataFrame:
 def compare_source_target(spark: SparkSession, folder: str, verify_checksums: bool = True) -> DataFrame:
     """Per creation month: row counts, missing and extra versions, and whether in sync.
 
-    Version pairs are compared with two anti joins on (id, version); month
-    checksums of the shared columns are computed alongside and must agree
-    whenever the counts and pairs do.
+    One full outer join of source pairs (id, version) with current-state pairs
+    does all the matching; each row carries a checksum of the shared columns,
+    so per-month checksums come out of the same aggregate and are compared on
+    the small per-month result.
     """
-    src = visits(spark, folder).select(
-        "id", F.coalesce("updated_at", F.lit(0)).alias("v"), month_key("created_at").alias("created_month"))
-    cur = current(spark, folder).select("id", F.col("updated_at").alias("v"),
-                                        month_key("created_at").alias("created_month"))
-    missing = src.join(cur, ["id", "v"], "left_anti").groupBy("created_month").agg(
-        F.count(F.lit(1)).alias("missing_in_target"))
-    extra = cur.join(src, ["id", "v"], "left_anti").groupBy("created_month").agg(
-        F.count(F.lit(1)).alias("extra_in_target"))
-    s_rows = src.groupBy("created_month").agg(F.count(F.lit(1)).alias("source_rows"))
-    t_rows = cur.groupBy("created_month").agg(F.count(F.lit(1)).alias("target_rows"))
-    j = s_rows.join(t_rows, "created_month", "full_outer").join(missing, "created_month", "left") \
-        .join(extra, "created_month", "left")
-    out = j.select(
-        F.col("created_month"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ["source_rows", "target_rows", "missing_in_target", "extra_in_target"]],
-    )
+    from tidemark.operators.quality import reconcile_months
+    src, lg = visits(spark, folder), visit_log(spark, folder)
+    months = reconcile_months(src, latest_state(lg), [c for c in src.columns if c in lg.columns]).persist()
     if verify_checksums:
-        differing = [r["created_month"] for r in month_checksum_diff(spark, folder).collect()]
+        differing = [r["created_month"] for r in months.where(~F.col("checksums_equal")).select("created_month").collect()]
         if differing:
-            log.warning("months whose shared-column checksums differ: %s", differing)
-    return out.withColumn("in_sync", (F.col("missing_in_target") == 0) & (F.col("extra_in_target") == 0)
-                          & (F.col("source_rows") == F.col("target_rows")))
-
-
-def month_checksum_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Months whose checksum of the shared columns differs between source and replica."""
-    cols = [c for c in visits(spark, folder).columns if c in visit_log(spark, folder).columns]
-    src = q.month_checksums(visits(spark, folder).withColumn("updated_at", F.coalesce("updated_at", F.lit(0))), cols)
-    tgt = q.month_checksums(current(spark, folder), cols)
-    j = src.join(tgt, "created_month", "full_outer")
-    return j.where(~src["checksum"].eqNullSafe(tgt["checksum"])).select("created_month")
+            log.warning("months whose shared-column checksums differ: %s", sorted(differing))
+    return months.drop("checksums_equal")
 
 
 def freshness_check(spark: SparkSession, folder: str, now_ms: int | None = None,

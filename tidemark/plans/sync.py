@@ -27,7 +27,7 @@ log = logging.getLogger("tidemark.jobs")
 def full_load_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Initial load: every eligible source visit into an empty log as batch 1."""
     root = fresh_path(spark, "visit_log")
-    result = sync_once(visits(spark, folder), empty_log(spark), root)
+    result = sync_once(visits(spark, folder), None, root)
     log.info("full load wrote %d rows", result.rows_written)
     return written_or_empty(spark, root, result)
 

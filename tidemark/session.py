@@ -30,6 +30,7 @@ def build_session(app_name: str = "tidemark", master: str | None = None, **conf)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():

@@ -3,8 +3,8 @@
 Layout: ``<root>/_batch=<n>/created_month=<yyyymm>/part-*.parquet``.  Every
 run writes exactly one ``_batch`` folder and replaces it when rerun, so a
 retried run never applies its rows twice.  Within a month, files hold
-disjoint, ascending key ranges and each file is sorted by key: rows are range
-partitioned on (month, key), which also splits a hot month over many tasks.
+each file sorted by key; a hot month is split over several files by adaptive
+rebalancing rather than written by one task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,13 @@ def with_month(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.repartitionByRange(MONTH_COL, spec.key).sortWithinPartitions(MONTH_COL, spec.key)
+    """Group rows by month for writing, each file sorted by key.
+
+    ``REBALANCE`` shuffles on the month and lets adaptive execution split a
+    month that is too large across several tasks and merge small ones, so a
+    hot month neither lands on one task nor scatters into tiny files.
+    """
+    return df.hint("rebalance", MONTH_COL).sortWithinPartitions(MONTH_COL, spec.key)
 
 
 def batch_path(root: str, batch: int) -> str:
