@@ -28,8 +28,7 @@ def mark_and_batch(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def read_mark(log: DataFrame, spec: TableSpec = VISITS) -> tuple[int, int]:
-    """The mark and next batch as Python ints: a one-row aggregate, footers only
-    when Parquet aggregate pushdown is on."""
+    """The mark and next batch as Python ints, from a one-row aggregate."""
     row = mark_and_batch(log, spec).first()
     return int(row["watermark"]), int(row["next_batch"])
 
@@ -37,9 +36,9 @@ def read_mark(log: DataFrame, spec: TableSpec = VISITS) -> tuple[int, int]:
 def high_water_mark(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """One row: ``watermark`` (greatest version, 0 if empty) and ``rows_at_mark``.
 
-    Two cheap scans instead of a shuffle: the max comes from Parquet footers
-    when aggregate pushdown is on, and the equality filter on the mark is
-    pushed into the reader, where row-group statistics skip nearly everything.
+    Two cheap scans instead of a shuffle: the max reads one column with one
+    partial maximum per task, and the equality filter on the mark is pushed
+    into the reader, where row-group statistics skip nearly everything.
     """
     mark, _ = read_mark(log, spec)
     at_mark = log.where(F.col(spec.version) == F.lit(mark).cast("bigint")).agg(F.count(F.lit(1)).alias("rows_at_mark"))

@@ -35,8 +35,16 @@ def top_per_key(df: DataFrame, key: str | list[str], order: list, keep: int = 1)
     )
 
 
-def latest_state(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """Current state: per key, the whole row with the greatest (version, _batch)."""
+def latest_state(log: DataFrame, spec: TableSpec = VISITS, columns: list[str] | None = None) -> DataFrame:
+    """Current state: per key, the row with the greatest (version, _batch).
+
+    With ``columns``, only the key, version, batch and those columns are
+    resolved (and read): the tie-break hash covers the same columns, so the
+    Parquet scan is pruned to what the caller uses.
+    """
+    if columns is not None:
+        keep = [spec.key, spec.version] + ([BATCH_COL] if BATCH_COL in log.columns else [])
+        log = log.select(*dict.fromkeys(keep + list(columns)))
     order = [F.col(spec.version).desc()]
     if BATCH_COL in log.columns:
         order.append(F.col(BATCH_COL).desc_nulls_last())

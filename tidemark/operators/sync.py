@@ -38,9 +38,9 @@ def write_observed(delta: DataFrame, root: str, batch: int, spec: TableSpec = VI
                    max_rows_per_file: int | None = None) -> tuple[int, int | None]:
     """Write a batch; return (rows written, greatest version written).
 
-    Both figures are read back from the written files (Parquet footers when
-    aggregate pushdown is on), so the source is read once and the count is
-    exactly what reached storage.  An empty delta writes no data files.
+    Both figures are read back from the written files (two columns of the new
+    batch only), so the source is read once and the count is exactly what
+    reached storage.  An empty delta writes no data files.
     """
     write_batch(delta, root, batch, spec, max_rows_per_file)
     schema = T.StructType([f for f in delta.schema.fields if f.name != BATCH_COL])

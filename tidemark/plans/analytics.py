@@ -10,12 +10,12 @@ from tidemark.plans.common import current, live, max_of, visit_log, visits
 
 def window_totals(spark: SparkSession, folder: str, width_ms: int = 86_400_000) -> DataFrame:
     """Visits, points and receipts per fixed creation-time window (default one day)."""
-    return r.window_totals(current(spark, folder), width_ms)
+    return r.window_totals(current(spark, folder, ["created_at", "points", "receipt"]), width_ms)
 
 
 def store_daily_points(spark: SparkSession, folder: str) -> DataFrame:
     """Daily visits, points, receipts and distinct customers per store (live visits)."""
-    return r.store_daily(live(spark, folder))
+    return r.store_daily(live(spark, folder, ["store_id", "created_at", "customer_id", "points", "receipt"]))
 
 
 def as_of_default(spark: SparkSession, folder: str) -> int:
@@ -26,28 +26,28 @@ def as_of_default(spark: SparkSession, folder: str) -> int:
 def outstanding_points_by_store(spark: SparkSession, folder: str, as_of_ms: int | None = None) -> DataFrame:
     """Unspent, unexpired points held per store as of a time."""
     t = as_of_default(spark, folder) if as_of_ms is None else as_of_ms
-    return r.outstanding_points(live(spark, folder), t)
+    return r.outstanding_points(live(spark, folder, ["store_id", "expired", "expires_at", "remaining"]), t)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: visits, stores, points, spend, first and last visit."""
-    return r.customer_summary(live(spark, folder))
+    return r.customer_summary(live(spark, folder, ["customer_id", "store_id", "points", "receipt", "created_at"]))
 
 
 def fraud_share_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Share of current visits flagged as fraud per store."""
-    return r.fraud_share(current(spark, folder))
+    return r.fraud_share(current(spark, folder, ["store_id", "is_fraud"]))
 
 
 def cashier_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and receipt totals per branch and cashier (live visits)."""
-    return r.cashier_activity(live(spark, folder))
+    return r.cashier_activity(live(spark, folder, ["branch_id", "cashier_id", "receipt"]))
 
 
 def expiring_points(spark: SparkSession, folder: str, as_of_ms: int | None = None, horizon_days: int = 30) -> DataFrame:
     """Points expiring per customer within a horizon, for reminder campaigns."""
     t = as_of_default(spark, folder) if as_of_ms is None else as_of_ms
-    return r.expiring_points(live(spark, folder), t, horizon_days)
+    return r.expiring_points(live(spark, folder, ["customer_id", "remaining", "expired", "expires_at"]), t, horizon_days)
 
 
 def update_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def update_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Top five stores by points per creation month, ties sharing a rank."""
-    return r.store_monthly_rank(live(spark, folder), 5)
+    return r.store_monthly_rank(live(spark, folder, ["store_id", "created_at", "points"]), 5)
 
 
 def versions_per_id_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,19 +68,19 @@ def versions_per_id_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_phones_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct phone numbers per store over the current state."""
     from tidemark.operators.approx import distinct_per_group
-    return distinct_per_group(current(spark, folder), "store_id", "phone_number")
+    return distinct_per_group(current(spark, folder, ["store_id", "phone_number"]), "store_id", "phone_number")
 
 
 def approx_receipt_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90 and p99 receipt per store over live current visits."""
     from tidemark.operators.approx import quantiles_per_group
-    return quantiles_per_group(live(spark, folder), "store_id", "receipt")
+    return quantiles_per_group(live(spark, folder, ["store_id", "receipt"]), "store_id", "receipt")
 
 
 def approx_top_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers holding at least about 0.15% of current visits, with counts."""
     from tidemark.operators.approx import heavy_hitters
-    return heavy_hitters(current(spark, folder), "phone_number")
+    return heavy_hitters(current(spark, folder, ["phone_number"]), "phone_number")
 
 
 def fraud_score_visits(spark: SparkSession, folder: str) -> DataFrame:

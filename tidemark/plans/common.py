@@ -17,12 +17,15 @@ def visits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "visits")
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_state(visit_log(spark, folder))
+def current(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The current state; with ``columns``, only those columns are read and resolved."""
+    return latest_state(visit_log(spark, folder), columns=columns)
 
 
-def live(spark: SparkSession, folder: str) -> DataFrame:
-    return live_rows(current(spark, folder))
+def live(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Current rows that are not soft-deleted (filtered after resolution)."""
+    cols = None if columns is None else list(dict.fromkeys(list(columns) + ["is_deleted"]))
+    return live_rows(current(spark, folder, cols))
 
 
 def scalar(df: DataFrame):

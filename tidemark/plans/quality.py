@@ -33,7 +33,8 @@ SOURCE_TYPES = {
 
 def reconcile_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Replicated visits whose id no longer exists in the source."""
-    return q.orphans(current(spark, folder), visits(spark, folder)).select("id", "updated_at", "is_deleted", "store_id")
+    return q.orphans(current(spark, folder, ["is_deleted", "store_id"]), visits(spark, folder)).select(
+        "id", "updated_at", "is_deleted", "store_id")
 
 
 def apply_delete_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def missed_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     lg = visit_log(spark, folder)
     mark, _ = read_mark(lg)
     src = visits(spark, folder).select("id", F.col("updated_at").alias("source_version"))
-    cur = current(spark, folder).select("id", F.col("updated_at").alias("target_version"))
+    cur = current(spark, folder, []).select("id", F.col("updated_at").alias("target_version"))
     s = F.coalesce(F.col("source_version"), F.lit(0))
     j = src.join(cur, "id", "left")
     return j.where(F.col("target_version").isNull() | (F.col("target_version") < s)).select(

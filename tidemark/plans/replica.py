@@ -25,12 +25,12 @@ def live_visits(spark: SparkSession, folder: str) -> DataFrame:
 def current_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored versions, current rows and exact distinct ids of the replica."""
     log = visit_log(spark, folder)
-    return reports.log_counts(log, latest_state(log))
+    return reports.log_counts(log, latest_state(log, columns=[]))
 
 
 def points_by_phone_top10(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 phone numbers by total current points, with visit counts."""
-    return reports.points_by_phone(current(spark, folder), 10)
+    return reports.points_by_phone(current(spark, folder, ["phone_number", "points"]), 10)
 
 
 def duplicate_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def duplicate_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def earliest_visits(spark: SparkSession, folder: str) -> DataFrame:
     """The ten earliest-created current visits."""
-    return reports.earliest_visits(current(spark, folder), 10)
+    return reports.earliest_visits(current(spark, folder, reports.EARLIEST_COLUMNS), 10)
 
 
 def busiest_phone(cur: DataFrame) -> str | None:
@@ -52,7 +52,7 @@ def busiest_phone(cur: DataFrame) -> str | None:
 
 def recent_visits_by_phone(spark: SparkSession, folder: str, phone: str | None = None) -> DataFrame:
     """A customer's three most recently updated current visits, by phone number."""
-    cur = current(spark, folder)
+    cur = current(spark, folder, ["phone_number", "points"])
     if phone is None:
         phone = busiest_phone(cur)
     return reports.recent_visits(cur, phone, 3)
@@ -81,4 +81,4 @@ def visit_month_keys(spark: SparkSession, folder: str) -> DataFrame:
 def verify_replica(spark: SparkSession, folder: str) -> DataFrame:
     """One-row invariant check: current rows must equal distinct ids."""
     log = visit_log(spark, folder)
-    return reports.verification_summary(log, latest_state(log))
+    return reports.verification_summary(log, latest_state(log, columns=[]))
