@@ -170,3 +170,14 @@ def test_phone_issues(spark):
              ("0512345678\n", "whitespace"), ("05123456", "other")]
     df = spark.createDataFrame([(c,) for c, _ in cases], "p string")
     assert [r[0] for r in df.select(phone_issue("p")).collect()] == [e for _, e in cases]
+
+
+def test_backfill_of_chosen_months_includes_rows_without_times(spark):
+    src = rows.source(spark, [{"id": "a", "created_at": 1706745599999, "updated_at": None},
+                              {"id": "b", "created_at": 1706745600000, "updated_at": 5},
+                              {"id": "c", "created_at": None, "updated_at": None},
+                              {"id": "d", "created_at": 1709251200000}])
+    assert ids(inc.month_reload(src, [202401, 197001], 9)) == ["a", "c"]
+    assert ids(inc.month_reload(src, [202402], 9)) == ["b"]
+    assert ids(inc.month_reload(src, None, 9)) == ["a", "b", "c", "d"]
+    assert {r["updated_at"] for r in inc.month_reload(src, [202401], 9).collect()} == {0}

@@ -10,6 +10,9 @@ extracted by the incremental rule; :func:`month_reload` repairs them.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,11 +93,37 @@ def new_columns(src: DataFrame, log: DataFrame) -> list[str]:
     return [c for c in src.columns if c not in have]
 
 
+def month_bounds_ms(month: int) -> tuple[int, int]:
+    """[start, end) of a UTC calendar month ``YYYYMM`` in epoch milliseconds."""
+    y, m = divmod(int(month), 100)
+    start = dt.datetime(y, m, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(y + (m == 12), m % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return int(start.timestamp() * 1000), int(end.timestamp() * 1000)
+
+
+def months_predicate(months: list[int], time_col: str) -> Column:
+    """Rows whose UTC creation month is in ``months`` (197001 also takes NULL).
+
+    Stated as ranges of the raw column so the reader can skip row groups and
+    partitions; the month key itself is checked as well for exactness.
+    """
+    t = F.col(time_col)
+    ranges = []
+    for m in sorted({int(x) for x in months}):
+        lo, hi = month_bounds_ms(m)
+        ranges.append((t >= F.lit(lo)) & (t < F.lit(hi)))
+        if m == 197001:
+            ranges.append(t.isNull())
+    if not ranges:
+        return F.lit(False)
+    return reduce(lambda a, b: a | b, ranges) & month_key(time_col).isin(sorted({int(x) for x in months}))
+
+
 def month_reload(src: DataFrame, months: list[int] | None, batch: int, spec: TableSpec = VISITS) -> DataFrame:
     """Backfill: source rows of the given creation months, whatever their times."""
     rows = src
     if months is not None:
-        rows = src.where(month_key(spec.month_source).isin([int(m) for m in months]))
+        rows = src.where(months_predicate(months, spec.month_source))
     return conform(rows, spec).withColumn(BATCH_COL, F.lit(int(batch)).cast("bigint"))
 
 

@@ -198,18 +198,43 @@ def versions_histogram(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     return per_key.groupBy("versions").agg(F.count(F.lit(1)).alias("ids"))
 
 
-def update_latency(src: DataFrame) -> DataFrame:
-    """Nearest-rank p50/p90 of update delay per creation month, exactly.
-
-    ``percentile_disc`` gives the smallest value whose cumulative share reaches
-    the fraction, which is the nearest-rank definition.
+def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int]) -> DataFrame:
+    """Exact nearest-rank percentiles per group: the value at rank ceil(p/100 * n).
+
+    No group is ever gathered in one task: rows are range-partitioned and
+    sorted on (group, value) across all tasks (a large group spans many), each
+    row gets its position within its task, and a small table of row counts per
+    (task, group) turns positions into ranks within the group.  Only the rows
+    at the wanted ranks are kept.  The count table has at most
+    tasks x groups rows, so it is broadcast.
     """
+    s = (values.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
+         .withColumn("_task", F.spark_partition_id())
+         .withColumn("_pos", F.monotonically_increasing_id()))
+    per_task = s.groupBy("_task", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_task", group, "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
+    )
+    ranked = s.join(F.broadcast(offsets), ["_task", group]).select(
+        group, value, "_total", (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).alias("_rank"))
+    targets = {p: (F.col("_total") * F.lit(p) + F.lit(99)) / F.lit(100) for p in percents}
+    hits = ranked.where(reduce(lambda a, b: a | b,
+                               [F.col("_rank") == F.floor(t) for t in targets.values()]))
+    return hits.groupBy(group).agg(*[
+        F.max(F.when(F.col("_rank") == F.floor(t), F.col(value))).alias(f"p{p}") for p, t in targets.items()
+    ])
+
+
+def update_latency(src: DataFrame) -> DataFrame:
+    """Nearest-rank p50/p90 of update delay per creation month, exactly, plus rows and max."""
     rows = src.where(
         F.col("created_at").isNotNull() & F.col("updated_at").isNotNull() & (F.col("updated_at") >= F.col("created_at"))
     ).select(month_key("created_at").alias("created_month"), (F.col("updated_at") - F.col("created_at")).alias("d"))
-    return rows.groupBy("created_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY d)").cast("bigint").alias("p90_ms"),
-        F.max("d").alias("max_ms"),
-    )
+    stats = rows.groupBy("created_month").agg(F.count(F.lit(1)).alias("rows"), F.max("d").alias("max_ms"))
+    pct = nearest_rank(rows, "created_month", "d", [50, 90])
+    return stats.join(pct, "created_month").select(
+        "created_month", "rows", F.col("p50").cast("bigint").alias("p50_ms"),
+        F.col("p90").cast("bigint").alias("p90_ms"), "max_ms")
