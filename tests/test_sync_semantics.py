@@ -181,3 +181,28 @@ def test_backfill_of_chosen_months_includes_rows_without_times(spark):
     assert ids(inc.month_reload(src, [202402], 9)) == ["b"]
     assert ids(inc.month_reload(src, None, 9)) == ["a", "b", "c", "d"]
     assert {r["updated_at"] for r in inc.month_reload(src, [202401], 9).collect()} == {0}
+
+
+def test_chunked_append_bounds_every_file(spark, sf001):
+    import glob
+    import os
+    from tidemark.sources.tables import read_table
+    root = tempfile.mkdtemp(prefix="tidemark-log-")
+    src = read_table(spark, sf001, "visits")
+    result = sync_once(src, None, root, max_rows_per_file=500)
+    files = glob.glob(os.path.join(root, "_batch=1", "*", "*.parquet"))
+    counts = [spark.read.parquet(f).count() for f in files]
+    assert max(counts) <= 500 and sum(counts) == result.rows_written > 500
+
+
+def test_command_line_sync_then_verify(spark, sf001):
+    import os
+    from tidemark import cli
+    scratch = tempfile.mkdtemp(prefix="tidemark-cli-")
+    env = {"TIDEMARK_SOURCE": os.path.join(sf001, "visits.parquet"), "TIDEMARK_LOG": os.path.join(scratch, "log"),
+           "TIDEMARK_MARKS": os.path.join(scratch, "marks")}
+    assert cli.run_sync(spark, env) == 0
+    assert cli.run_sync(spark, env) == 0
+    assert read_log(spark, env["TIDEMARK_LOG"]).select("_batch").distinct().count() == 2
+    assert cli.run_verify(spark, env) == 0
+    assert cli.main(["nonsense"]) == 2
