@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import rows
 from tidemark.functions import month_key
@@ -206,3 +205,21 @@ def test_command_line_sync_then_verify(spark, sf001):
     assert read_log(spark, env["TIDEMARK_LOG"]).select("_batch").distinct().count() == 2
     assert cli.run_verify(spark, env) == 0
     assert cli.main(["nonsense"]) == 2
+
+
+def test_resume_after_a_stop_before_the_commit_loses_and_repeats_nothing(spark):
+    from tidemark.operators.sync import committed_log, resume_once, write_observed
+    root = tempfile.mkdtemp(prefix="tidemark-log-")
+    store = tempfile.mkdtemp(prefix="tidemark-marks-") + "/m"
+    src1 = rows.source(spark, [{"id": "a", "updated_at": 10}])
+    resume_once(src1, root, store)
+    src2 = rows.source(spark, [{"id": "a", "updated_at": 10}, {"id": "b", "updated_at": 20}])
+    # A run that wrote batch 2 and stopped before committing its mark.
+    write_observed(inc.delta_batch(src2, 10, 2), root, 2)
+    assert committed_log(spark, root, store).count() == 1
+    src3 = rows.source(spark, [{"id": "a", "updated_at": 10}, {"id": "b", "updated_at": 25}])
+    again = resume_once(src3, root, store)
+    assert (again.mark_before, again.batch, again.rows_written, again.mark_after) == (10, 2, 2, 25)
+    stored = committed_log(spark, root, store)
+    assert sorted((r["id"], r["updated_at"], r["_batch"]) for r in stored.collect()) == [
+        ("a", 10, 1), ("a", 10, 2), ("b", 25, 2)]

@@ -89,3 +89,33 @@ def written_or_empty(spark: SparkSession, root: str, result: SyncResult, spec: T
 
 def stored_log(spark: SparkSession, root: str, spec: TableSpec = VISITS) -> DataFrame:
     return read_log(spark, root, spec)
+
+
+def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> SyncResult:
+    """A sync run that is safe after a stop between data write and mark commit.
+
+    The committed mark W and batch B come from the mark store (exact table
+    name).  Batches above B in the log are uncommitted: readers ignore them
+    and this run's batch B + 1 replaces whatever an earlier attempt wrote.
+    The new mark is committed only after the data is written, so a rerun
+    after any stop yields the same rows exactly once.
+    """
+    from tidemark.operators.marks import committed_mark, read_marks
+    from tidemark.streaming.sinks import path_exists
+
+    spark = src.sparkSession
+    mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
+        else (0, 0)
+    batch = committed + 1
+    rows, top = write_observed(delta_batch(src, mark, batch, spec), log_root, batch, spec)
+    after = max(mark, top or 0)
+    commit_mark(spark, mark_store, spec.name, after, batch)
+    log.info("resumed sync %s: mark %d, batch %d, %d rows written", spec.name, mark, batch, rows)
+    return SyncResult(spec.name, mark, batch, rows, after)
+
+
+def committed_log(spark: SparkSession, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> DataFrame:
+    """The stored log without batches newer than the last committed one."""
+    from tidemark.operators.marks import committed_mark, read_marks
+    _, committed = committed_mark(read_marks(spark, mark_store), spec.name)
+    return read_log(spark, log_root, spec, committed_batch=committed)

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import month_key
 from tidemark.operators import quality as q
 from tidemark.operators.incremental import read_mark
 from tidemark.operators.state import latest_state

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_key, row_checksum
 from tidemark.operators import incremental as inc
-from tidemark.operators.marks import commit_mark, committed_mark
 from tidemark.operators.sync import batch_rows, empty_log, sync_once, write_observed, written_or_empty
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
@@ -121,18 +120,16 @@ def dual_write_targets(spark: SparkSession, folder: str) -> DataFrame:
 def resume_visit_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Resume after a stop between data write and mark commit.
 
-    The committed mark and batch come from the mark store; log batches above it
-    are ignored and the new batch (committed batch + 1) replaces any earlier
-    attempt.  The mark is committed only after the data is written.
+    The dataset's mark store says which run was committed last; the new run
+    (committed batch + 1) is written so that a rerun replaces it, and its mark
+    is committed after the data, into a copy of the mark store.
     """
-    marks = read_table(spark, folder, "sync_marks")
-    mark, committed = committed_mark(marks, "visits")
-    batch = committed + 1
-    root = fresh_path(spark, "visit_log")
+    from tidemark.operators.sync import resume_once
     store = fresh_path(spark, "sync_marks")
-    rows, top = write_observed(inc.delta_batch(visits(spark, folder), mark, batch), root, batch)
-    commit_mark(spark, store, "visits", max(mark, top) if rows else mark, batch)
-    return batch_rows(spark, root, batch) if rows else empty_log(spark)
+    read_table(spark, folder, "sync_marks").write.parquet(store)
+    root = fresh_path(spark, "visit_log")
+    result = resume_once(visits(spark, folder), root, store)
+    return written_or_empty(spark, root, result)
 
 
 def apply_bulk_update(spark: SparkSession, folder: str, as_of_ms: int | None = None) -> DataFrame:
