@@ -223,3 +223,32 @@ def test_resume_after_a_stop_before_the_commit_loses_and_repeats_nothing(spark):
     stored = committed_log(spark, root, store)
     assert sorted((r["id"], r["updated_at"], r["_batch"]) for r in stored.collect()) == [
         ("a", 10, 1), ("a", 10, 2), ("b", 25, 2)]
+
+
+def test_argmax_resolution_equals_window_resolution(spark, sf001):
+    import os
+    from tidemark.operators.state import latest_by_argmax
+    lg = spark.read.parquet(os.path.join(sf001, "visit_log.parquet"))
+    a, b = latest_state(lg), latest_by_argmax(lg)
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_key_with_a_third_of_the_rows_resolves_to_one_row(spark):
+    hot = [{"id": "hot", "updated_at": i % 50, "_batch": i % 7 + 1, "points": float(i % 50)} for i in range(600)]
+    cold = [{"id": f"k{i}", "updated_at": i} for i in range(1200)]
+    lg = rows.log(spark, hot + cold).repartition(9)
+    cur = latest_state(lg)
+    assert cur.count() == 1201
+    top = cur.where("id = 'hot'").first()
+    assert (top["updated_at"], top["_batch"]) == (49, max(i % 7 + 1 for i in range(600) if i % 50 == 49))
+
+
+def test_compact_keeps_current_state_of_a_stored_log(spark):
+    from tidemark.sources.logstore import compact
+    root = tempfile.mkdtemp(prefix="tidemark-log-")
+    sync_once(rows.source(spark, [{"id": "a", "updated_at": 1}, {"id": "b", "updated_at": 2}]), None, root)
+    sync_once(rows.source(spark, [{"id": "a", "updated_at": 3}, {"id": "b", "updated_at": 2}]), read_log(spark, root), root)
+    out = compact(spark, root, tempfile.mkdtemp(prefix="tidemark-compact-") + "/t")
+    assert sorted((r["id"], r["updated_at"]) for r in out.collect()) == [("a", 3), ("b", 2)]
+    assert reports.duplicate_versions(out).count() == 0

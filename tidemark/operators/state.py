@@ -51,6 +51,20 @@ def latest_state(log: DataFrame, spec: TableSpec = VISITS, columns: list[str] |
     return top_per_key(log, spec.key, order)
 
 
+def latest_by_argmax(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Current state by aggregation: per key, ``max_by`` of the row by (version, _batch).
+
+    The same answer as :func:`latest_state` for a full-history table, as one
+    grouped aggregate; the row travels as a struct through a sort-based
+    aggregate with map-side partial results.
+    """
+    cols = [c for c in log.columns if c != spec.key]
+    order = [F.col(spec.version)] + ([F.col(BATCH_COL)] if BATCH_COL in log.columns else [])
+    order.append(F.xxhash64(*[F.col(c) for c in log.columns]))
+    g = log.groupBy(spec.key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
+    return g.select(spec.key, "_row.*").select(*log.columns)
+
+
 def live_rows(current: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Hide soft-deleted rows; must run after :func:`latest_state`."""
     return current.where(F.col(spec.delete_flag) == 0)

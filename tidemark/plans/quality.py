@@ -137,3 +137,17 @@ def phone_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Source visits whose phone number is not ten ASCII digits starting 05."""
     return q.phone_audit(visits(spark, folder))
 
+
+
+def store_replication_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: newest source version, newest replicated version and the gap.
+
+    Source versions count with NULL as 0, as they would be stored.  A store
+    the replica has never seen has a NULL replica version.
+    """
+    src = visits(spark, folder).groupBy("store_id").agg(
+        F.max(F.coalesce("updated_at", F.lit(0))).alias("source_version"))
+    rep = visit_log(spark, folder).groupBy("store_id").agg(F.max("updated_at").alias("replica_version"))
+    j = src.join(rep, "store_id", "full_outer")
+    return j.select("store_id", "source_version", "replica_version",
+                    (F.col("source_version") - F.col("replica_version")).alias("lag_ms"))

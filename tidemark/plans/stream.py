@@ -136,3 +136,17 @@ def stream_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(_run_changelog(spark, stream, root, schema), ["partition_no"])
 
 
+
+
+def quarantined_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed change payloads with their partition and offset, for triage."""
+    root = fresh_path(spark, "quarantine")
+    q_root = posixpath.join(root, "quarantine")
+    from tidemark.streaming.sinks import write_epoch
+
+    def keep_malformed(messages: DataFrame, epoch_id: int) -> None:
+        write_epoch(ev.malformed(ev.parse(messages)), q_root, epoch_id)
+
+    run_to_end(read_topic(spark, folder).writeStream.foreachBatch(keep_malformed), posixpath.join(root, "checkpoint"))
+    schema = ev.malformed(ev.parse(spark.createDataFrame([], ev.MESSAGE_SCHEMA))).schema
+    return read_epochs(spark, q_root, schema).drop("_epoch")

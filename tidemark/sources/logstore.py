@@ -67,3 +67,19 @@ def write_month_partitioned(df: DataFrame, path: str, spec: TableSpec = VISITS,
 def read_month_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*[F.col(c) for c in columns], F.col(MONTH_COL).cast("int"))
+
+
+def insert_rows(spark: SparkSession, rows: list[tuple], schema, path: str, mode: str = "append") -> None:
+    """Insert literal rows by column into a Parquet table (created if absent)."""
+    spark.createDataFrame(rows, schema).write.mode(mode).parquet(path)
+
+
+def compact(spark: SparkSession, log_root: str, out_path: str, spec: TableSpec = VISITS) -> DataFrame:
+    """Rewrite a stored log keeping each key's winning version, into a new location.
+
+    The input stays untouched until the caller switches readers to the new
+    table; the output is month-partitioned and key-sorted like the log.
+    """
+    from tidemark.operators.state import latest_state
+    write_month_partitioned(latest_state(read_log(spark, log_root, spec), spec), out_path, spec)
+    return spark.read.parquet(out_path).select(*spec.log_columns)
