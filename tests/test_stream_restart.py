@@ -55,12 +55,13 @@ def test_replayed_batch_applies_nothing_twice(spark, sf001):
     init_path = posixpath.join(root, "initial")
     ap.initial_load(log).write.parquet(init_path)
     initial = spark.read.parquet(init_path)
-    applier = ap.StreamApplier(spark, initial, posixpath.join(root, "events"), posixpath.join(root, "q"))
+    applier = ap.StreamApplier(spark, initial, posixpath.join(root, "messages"))
     applier(msgs, 0)
     applier(msgs, 0)
-    from tidemark.streaming.sinks import read_epochs
-    events = read_epochs(spark, posixpath.join(root, "events"), ap.EVENT_LOG_SCHEMA)
+    events = ap.read_events(spark, posixpath.join(root, "messages"))
     assert events.count() == ev.typed_events(ev.parse(msgs)).count()
+    quarantined = ap.read_quarantine(spark, posixpath.join(root, "messages"))
+    assert quarantined.count() == ev.malformed(ev.parse(msgs)).count()
 
 
 def test_delete_then_late_update_keeps_the_delete(spark):

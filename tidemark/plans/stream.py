@@ -48,11 +48,11 @@ def apply_stream(spark: SparkSession, messages: DataFrame, log: DataFrame, root:
     init_path = posixpath.join(root, "initial")
     ap.initial_load(log).write.mode("ignore").parquet(init_path)
     initial = spark.read.parquet(init_path)
-    log_root, q_root = posixpath.join(root, "events"), posixpath.join(root, "quarantine")
+    log_root = posixpath.join(root, "messages")
     d_root = posixpath.join(root, "store_deltas") if with_store_deltas else None
-    applier = ap.StreamApplier(spark, initial, log_root, q_root, d_root)
+    applier = ap.StreamApplier(spark, initial, log_root, d_root)
     run_to_end(messages.writeStream.foreachBatch(applier), posixpath.join(root, "checkpoint"))
-    events = read_epochs(spark, log_root, ap.EVENT_LOG_SCHEMA).drop("_epoch")
+    events = ap.read_events(spark, log_root).drop("_epoch")
     deltas = read_epochs(spark, d_root, ap.DELTA_SCHEMA).drop("_epoch") if d_root else None
     return initial, events, deltas
 

@@ -46,10 +46,50 @@ def initial_load(log: DataFrame) -> DataFrame:
     return latest_state(log.where(F.col(BATCH_COL) == 1)).drop(BATCH_COL)
 
 
+def _as_log_rows(typed: DataFrame, extra: list[str] = ()) -> DataFrame:
+    typed = ev.event_version(typed).withColumn(DELETED, F.col("op") == "d")
+    return conform(typed, extra=[VERSION, "ts_ms", DELETED, "partition_no", "log_offset", *extra])
+
+
 def event_rows(messages: DataFrame) -> DataFrame:
     """Valid events of a micro-batch as stream-log rows (tombstones for deletes)."""
-    typed = ev.event_version(ev.typed_events(ev.parse(messages))).withColumn(DELETED, F.col("op") == "d")
-    return conform(typed, extra=[VERSION, "ts_ms", DELETED, "partition_no", "log_offset"])
+    return _as_log_rows(ev.typed_events(ev.parse(messages)))
+
+
+KIND = "_kind"
+
+
+def message_rows(messages: DataFrame) -> DataFrame:
+    """Every non-tombstone message of a micro-batch, parsed once and tagged by kind.
+
+    Valid events become stream-log rows (kind ``event``); malformed payloads
+    keep their raw text (kind ``malformed``).  Written partitioned by kind,
+    both land in one write job per micro-batch.
+    """
+    parsed = ev.parse(messages).where(F.col("payload").isNotNull())
+    typed = parsed.select(
+        *[F.col(f"image.{c}").alias(c) for c in ev.IMAGE_COLUMNS if c != "channel"],
+        "partition_no", "log_offset", F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"),
+        F.when(F.col("valid"), F.lit("event")).otherwise(F.lit("malformed")).alias(KIND),
+        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
+    )
+    return _as_log_rows(typed, extra=[KIND, "payload"])
+
+
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-log rows of every applied micro-batch, with their epoch."""
+    return _read_kind(spark, root, "event", EVENT_LOG_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([T.StructField("partition_no", T.IntegerType()), T.StructField("log_offset", T.LongType()),
+                           T.StructField("payload", T.StringType())])
+    return _read_kind(spark, root, "malformed", schema)
+
+
+def _read_kind(spark: SparkSession, root: str, kind: str, schema: T.StructType) -> DataFrame:
+    rows = read_epochs(spark, root, T.StructType(list(schema.fields) + [T.StructField(KIND, T.StringType())]))
+    return rows.where(F.col(KIND) == kind).drop(KIND)
 
 
 def resolve(initial: DataFrame, event_log: DataFrame) -> DataFrame:
@@ -94,24 +134,23 @@ def store_totals(initial: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 class StreamApplier:
-    """``foreachBatch`` target: appends events, quarantines bad payloads,
-    and optionally writes the per-store deltas of each micro-batch."""
+    """``foreachBatch`` target: appends each micro-batch's events and quarantined
+    payloads in one write, and optionally its per-store deltas."""
 
-    def __init__(self, spark: SparkSession, initial: DataFrame, log_root: str, quarantine_root: str,
-                 delta_root: str | None = None):
+    def __init__(self, spark: SparkSession, initial: DataFrame, log_root: str, delta_root: str | None = None):
         self.spark, self.initial = spark, initial
-        self.log_root, self.quarantine_root, self.delta_root = log_root, quarantine_root, delta_root
+        self.log_root, self.delta_root = log_root, delta_root
 
     def __call__(self, messages: DataFrame, epoch_id: int) -> None:
-        messages.persist()
+        rows = message_rows(messages)
+        if self.delta_root is None:
+            write_epoch(rows, self.log_root, epoch_id, partition_by=KIND)
+            return
+        rows = rows.persist()
         try:
-            parsed = ev.parse(messages)
-            write_epoch(ev.malformed(parsed), self.quarantine_root, epoch_id)
-            batch = event_rows(messages)
-            if self.delta_root is not None:
-                prior = read_epochs(self.spark, self.log_root, EVENT_LOG_SCHEMA).where(F.col(EPOCH) < epoch_id)
-                delta = store_delta(self.initial, prior.drop(EPOCH), batch)
-                write_epoch(delta, self.delta_root, epoch_id)
-            write_epoch(batch, self.log_root, epoch_id)
+            batch = rows.where(F.col(KIND) == "event").drop(KIND, "payload")
+            prior = read_events(self.spark, self.log_root).where(F.col(EPOCH) < epoch_id).drop(EPOCH)
+            write_epoch(store_delta(self.initial, prior, batch), self.delta_root, epoch_id)
+            write_epoch(rows, self.log_root, epoch_id, partition_by=KIND)
         finally:
-            messages.unpersist()
+            rows.unpersist()

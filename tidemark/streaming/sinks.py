@@ -23,8 +23,11 @@ def epoch_path(root: str, epoch_id: int) -> str:
     return posixpath.join(root, f"{EPOCH}={int(epoch_id)}")
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(epoch_path(root, epoch_id))
+def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: str | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(epoch_path(root, epoch_id))
 
 
 def epoch_writer(root: str):
