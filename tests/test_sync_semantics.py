@@ -252,3 +252,10 @@ def test_compact_keeps_current_state_of_a_stored_log(spark):
     out = compact(spark, root, tempfile.mkdtemp(prefix="tidemark-compact-") + "/t")
     assert sorted((r["id"], r["updated_at"]) for r in out.collect()) == [("a", 3), ("b", 2)]
     assert reports.duplicate_versions(out).count() == 0
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from tidemark.session import scale_conf
+    big = scale_conf(100 * 2**40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(scale_conf(10 * 2**20)["spark.sql.shuffle.partitions"]) == 8

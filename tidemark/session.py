@@ -38,6 +38,27 @@ def build_session(app_name: str = "tidemark", master: str | None = None, **conf)
     return builder.getOrCreate()
 
 
+MB = 1 << 20
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = 512 * MB, max_partitions: int = 200_000) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Shuffles start with enough partitions that none exceeds the target size
+    (adaptive execution then merges the small ones and splits skewed ones);
+    scans read splits of the same size.  For 100 TB and 512 MB targets this
+    gives about 200,000 initial shuffle partitions.
+    """
+    partitions = max(8, min(max_partitions, -(-int(input_bytes) // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
