@@ -17,7 +17,8 @@ from tidemark.operators.quality import kept_in_source
 from tidemark.operators.state import latest_state
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
-from tidemark.sources.logstore import read_month_partitioned, write_month_partitioned
+from tidemark.sources.logstore import read_month_partitioned
+from tidemark.sources.logstore import write_month_partitioned as write_by_month
 from tidemark.spec import MONTH_COL, VISITS
 
 log = logging.getLogger("tidemark.jobs")
@@ -27,11 +28,11 @@ LOG_COLUMNS = VISITS.log_columns
 def month_store(spark: SparkSession, df: DataFrame, label: str) -> str:
     """Write rows month-partitioned and key-sorted to a new folder; return its path."""
     path = fresh_path(spark, label)
-    write_month_partitioned(df, path)
+    write_by_month(df, path)
     return path
 
 
-def write_month_partitioned_log(spark: SparkSession, folder: str) -> DataFrame:
+def write_month_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """The log written month-partitioned and sorted by id, read back with its month."""
     path = month_store(spark, visit_log(spark, folder), "visit_log_by_month")
     return read_month_partitioned(spark, path, LOG_COLUMNS)
