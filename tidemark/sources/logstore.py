@@ -58,8 +58,11 @@ def read_log(spark: SparkSession, root: str, spec: TableSpec = VISITS, committed
     return df.select(*cols)
 
 
-def write_month_partitioned(df: DataFrame, path: str, spec: TableSpec = VISITS, mode: str = "errorifexists") -> None:
-    """Write rows (any batches) partitioned by creation month, key-sorted per month."""
+def write_month_partitioned(df: DataFrame, path: str, spec: TableSpec = VISITS, mode: str = "append") -> None:
+    """Write rows (any batches) partitioned by creation month, key-sorted per month.
+
+    The table is created if absent; by default rows are appended to it.
+    """
     out = _clustered(with_month(df, spec), spec)
     out.write.mode(mode).partitionBy(MONTH_COL).parquet(path)
 
