@@ -75,5 +75,3 @@ def sync_tables(spark: SparkSession, tables: list[SourceTable], marks: DataFrame
             out.append((t.name, mark, 0, mark, "failed"))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
-
-__all__ = ["SourceTable", "sync_tables"]
