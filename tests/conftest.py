@@ -1,6 +1,10 @@
+import glob
 import os
+import shutil
 import tempfile
 
+import duckdb
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -38,3 +42,20 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_untied(odd):
+    """The odd tables without the ids whose differing log rows tie on id,
+    version and run (any of those rows may be current)."""
+    out = tempfile.mkdtemp(prefix="tidemark-odd-")
+    for path in glob.glob(os.path.join(odd, "*.parquet")):
+        if os.path.basename(path) != "visit_log.parquet":
+            shutil.copy(path, out)
+    src = os.path.join(odd, "visit_log.parquet")
+    duckdb.connect().execute(f"""
+        COPY (SELECT * FROM read_parquet('{src}') WHERE id NOT IN (
+                SELECT id FROM (SELECT DISTINCT * FROM read_parquet('{src}'))
+                GROUP BY id, updated_at, _batch HAVING count(*) > 1))
+        TO '{out}/visit_log.parquet' (FORMAT PARQUET)""")
+    return out

@@ -3,6 +3,7 @@ and fraud scoring checked on held-out visits."""
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck_views
@@ -15,18 +16,23 @@ CUR = """WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER
          (PARTITION BY id ORDER BY updated_at DESC, _batch DESC) AS rn FROM visit_log) WHERE rn = 1) """
 
 
-def test_distinct_phones_within_bounds(spark, sf001):
-    got = {r["store_id"]: r["approx_phones"] for r in analytics.approx_distinct_phones_by_store(spark, sf001).collect()}
-    exact = dict(duck_views(sf001).execute(CUR + "SELECT store_id, count(DISTINCT phone_number) FROM cur GROUP BY 1").fetchall())
+@pytest.fixture(params=["sf001", "odd_untied"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_phones_within_bounds(spark, folder):
+    got = {r["store_id"]: r["approx_phones"] for r in analytics.approx_distinct_phones_by_store(spark, folder).collect()}
+    exact = dict(duck_views(folder).execute(CUR + "SELECT store_id, count(DISTINCT phone_number) FROM cur GROUP BY 1").fetchall())
     assert set(got) == set(exact)
     for store, n in exact.items():
         tol = 2 if n < 40 else 0.05 * n
         assert abs(got[store] - n) <= tol, (store, got[store], n)
 
 
-def test_receipt_quantiles_within_rank_bounds(spark, sf001):
-    got = analytics.approx_receipt_quantiles_by_store(spark, sf001).collect()
-    con = duck_views(sf001)
+def test_receipt_quantiles_within_rank_bounds(spark, folder):
+    got = analytics.approx_receipt_quantiles_by_store(spark, folder).collect()
+    con = duck_views(folder)
     values = {}
     for store, receipt in con.execute(CUR + "SELECT store_id, receipt FROM cur WHERE is_deleted = 0 AND receipt IS NOT NULL").fetchall():
         values.setdefault(store, []).append(receipt)
@@ -42,9 +48,9 @@ def test_receipt_quantiles_within_rank_bounds(spark, sf001):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (r["store_id"], name)
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    got = {r["phone_number"]: r["approx_visits"] for r in analytics.approx_top_phones(spark, sf001).collect()}
-    con = duck_views(sf001)
+def test_heavy_hitters_bounds(spark, folder):
+    got = {r["phone_number"]: r["approx_visits"] for r in analytics.approx_top_phones(spark, folder).collect()}
+    con = duck_views(folder)
     exact = dict(con.execute(CUR + "SELECT phone_number, count(*) FROM cur WHERE phone_number IS NOT NULL GROUP BY 1").fetchall())
     n = sum(exact.values())
     for phone, c in exact.items():
