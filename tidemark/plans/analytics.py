@@ -84,8 +84,15 @@ def approx_top_phones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_score_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fraud risk of every current visit, from a model trained on flagged visits."""
+    """Fraud risk of every current visit, from a model trained on flagged visits.
+
+    The feature table is checkpointed to the shared checkpoint folder, so the
+    training passes (and a lost executor) read it back instead of recomputing
+    the state resolution and feature joins.
+    """
     from tidemark.operators import fraud
-    feats = fraud.features(current(spark, folder)).persist()
+    from tidemark.session import shared_root
+    shared_root(spark)
+    feats = fraud.features(current(spark, folder)).checkpoint()
     model = fraud.fit(feats)
     return fraud.score(model, feats)
