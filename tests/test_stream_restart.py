@@ -102,3 +102,42 @@ def test_stateful_stream_reports_resume_from_their_checkpoint(spark, sf001):
     schema = rp.window_counts(spark.createDataFrame([], ev.MESSAGE_SCHEMA)).schema
     result = latest_per_key(read_epochs(spark, sink, schema), ["window_start", "op"])
     assert_same_rows(result, reference_sql("stream_change_counts"), sf001)
+
+
+def test_compacted_stream_log_gives_the_same_replica(spark, sf001):
+    _, dirs = _split_topic(spark, sf001, 3)
+    landing = tempfile.mkdtemp(prefix="tidemark-landing-")
+    log = spark.read.parquet(os.path.join(sf001, "visit_log.parquet"))
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+
+    def stream():
+        return spark.readStream.schema(ev.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    for i, d in enumerate(dirs):
+        for name in os.listdir(d):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(d, name), os.path.join(landing, f"{i}-{name}"))
+        initial, _, _ = apply_stream(spark, stream(), log, root)
+        if i < 2:
+            ap.compact_stream(spark, root, initial, posixpath.join(root, "messages"), i)
+    replica = ap.current_replica(spark, root, initial, posixpath.join(root, "messages"))
+    assert_same_rows(replica, reference_sql("stream_sync_changes"), sf001)
+
+
+def test_store_totals_survive_restarts_and_compaction(spark, sf001):
+    _, dirs = _split_topic(spark, sf001, 3)
+    landing = tempfile.mkdtemp(prefix="tidemark-landing-")
+    log = spark.read.parquet(os.path.join(sf001, "visit_log.parquet"))
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+
+    def stream():
+        return spark.readStream.schema(ev.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    for i, d in enumerate(dirs):
+        for name in os.listdir(d):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(d, name), os.path.join(landing, f"{i}-{name}"))
+        initial, _, deltas = apply_stream(spark, stream(), log, root, with_store_deltas=True)
+        if i == 0:
+            ap.compact_stream(spark, root, initial, posixpath.join(root, "messages"), 0)
+    assert_same_rows(ap.store_totals(initial, deltas), reference_sql("stream_store_points"), sf001)

@@ -50,7 +50,7 @@ def apply_stream(spark: SparkSession, messages: DataFrame, log: DataFrame, root:
     initial = spark.read.parquet(init_path)
     log_root = posixpath.join(root, "messages")
     d_root = posixpath.join(root, "store_deltas") if with_store_deltas else None
-    applier = ap.StreamApplier(spark, initial, log_root, d_root)
+    applier = ap.StreamApplier(spark, initial, log_root, d_root, root)
     run_to_end(messages.writeStream.foreachBatch(applier), posixpath.join(root, "checkpoint"))
     events = ap.read_events(spark, log_root).drop("_epoch")
     deltas = read_epochs(spark, d_root, ap.DELTA_SCHEMA).drop("_epoch") if d_root else None
@@ -60,8 +60,8 @@ def apply_stream(spark: SparkSession, messages: DataFrame, log: DataFrame, root:
 def stream_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after applying the change stream to the initial load."""
     root = fresh_path(spark, "stream_sync")
-    initial, events, _ = apply_stream(spark, read_topic(spark, folder), visit_log(spark, folder), root)
-    return ap.resolve(initial, events)
+    initial, _, _ = apply_stream(spark, read_topic(spark, folder), visit_log(spark, folder), root)
+    return ap.current_replica(spark, root, initial, posixpath.join(root, "messages"))
 
 
 def stream_store_points(spark: SparkSession, folder: str) -> DataFrame:

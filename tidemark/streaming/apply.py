@@ -15,6 +15,8 @@ retractions cancel exactly.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ from tidemark.operators.incremental import conform
 from tidemark.operators.state import latest_state, top_per_key
 from tidemark.spec import BATCH_COL, VISITS
 from tidemark.streaming import events as ev
-from tidemark.streaming.sinks import EPOCH, read_epochs, write_epoch
+from tidemark.streaming.sinks import EPOCH, path_exists, read_epochs, write_epoch
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -92,13 +94,61 @@ def _read_kind(spark: SparkSession, root: str, kind: str, schema: T.StructType)
     return rows.where(F.col(KIND) == kind).drop(KIND)
 
 
+def _candidates(df: DataFrame) -> DataFrame:
+    """Rows competing for the current state: loaded rows rank below events."""
+    if VERSION in df.columns:
+        return df.select(*VISITS.columns, VERSION, "ts_ms", DELETED)
+    return df.select(*VISITS.columns, F.col("updated_at").alias(VERSION),
+                     F.lit(None).cast("bigint").alias("ts_ms"), F.lit(False).alias(DELETED))
+
+
+def latest_images(base: DataFrame, event_log: DataFrame) -> DataFrame:
+    """Per id, the winning image by version, then ts_ms; tombstones included."""
+    both = _candidates(base).unionByName(_candidates(event_log))
+    return top_per_key(both, "id", [F.col(VERSION).desc(), F.col("ts_ms").desc_nulls_last()])
+
+
 def resolve(initial: DataFrame, event_log: DataFrame) -> DataFrame:
     """The replica after the events: one row per id whose latest is not a delete."""
-    base = initial.select(*VISITS.columns, F.col("updated_at").alias(VERSION),
-                          F.lit(None).cast("bigint").alias("ts_ms"), F.lit(False).alias(DELETED))
-    evs = event_log.select(*VISITS.columns, VERSION, "ts_ms", DELETED)
-    top = top_per_key(base.unionByName(evs), "id", [F.col(VERSION).desc(), F.col("ts_ms").desc_nulls_last()])
-    return top.where(~F.col(DELETED)).select(*VISITS.columns)
+    return latest_images(initial, event_log).where(~F.col(DELETED)).select(*VISITS.columns)
+
+
+BASES = "bases"
+UPTO = "upto"
+
+
+def stream_base(spark: SparkSession, root: str, initial: DataFrame) -> tuple[DataFrame, int]:
+    """The newest compacted base of a stream log and the last epoch it covers.
+
+    Without a compaction yet, the initial load is the base and covers no epoch.
+    """
+    path = posixpath.join(root, BASES)
+    if not path_exists(spark, path):
+        return initial, -1
+    bases = spark.read.parquet(path)
+    upto = bases.agg(F.max(UPTO)).first()[0]
+    return bases.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+
+
+def compact_stream(spark: SparkSession, root: str, initial: DataFrame, log_root: str, upto_epoch: int) -> None:
+    """Fold the stream log up to ``upto_epoch`` into a new base.
+
+    Tombstones stay in the base, so a late event older than a delete cannot
+    bring the row back.  Later readers take this base plus the epochs after it.
+    """
+    base, covered = stream_base(spark, root, initial)
+    if upto_epoch <= covered:
+        return
+    events = read_events(spark, log_root).where((F.col(EPOCH) > covered) & (F.col(EPOCH) <= upto_epoch))
+    folded = latest_images(base, events.drop(EPOCH))
+    folded.write.mode("overwrite").parquet(posixpath.join(root, BASES, f"{UPTO}={int(upto_epoch)}"))
+
+
+def current_replica(spark: SparkSession, root: str, initial: DataFrame, log_root: str) -> DataFrame:
+    """The stream-applied replica: newest base plus every later epoch."""
+    base, covered = stream_base(spark, root, initial)
+    events = read_events(spark, log_root).where(F.col(EPOCH) > covered).drop(EPOCH)
+    return resolve(base, events)
 
 
 def _store_terms(rows: DataFrame, sign: int) -> DataFrame:
@@ -112,7 +162,7 @@ def _store_terms(rows: DataFrame, sign: int) -> DataFrame:
 def store_delta(initial: DataFrame, prior_log: DataFrame, batch_events: DataFrame) -> DataFrame:
     """Per-store change of (visits, points) caused by one micro-batch of events."""
     touched = batch_events.select("id").distinct()
-    init_t = initial.join(touched, "id", "left_semi")
+    init_t = _candidates(initial).join(touched, "id", "left_semi")
     prior_t = prior_log.join(touched, "id", "left_semi")
     old = resolve(init_t, prior_t)
     new = resolve(init_t, prior_t.unionByName(batch_events))
@@ -135,11 +185,16 @@ def store_totals(initial: DataFrame, deltas: DataFrame) -> DataFrame:
 
 class StreamApplier:
     """``foreachBatch`` target: appends each micro-batch's events and quarantined
-    payloads in one write, and optionally its per-store deltas."""
+    payloads in one write, and optionally its per-store deltas.
+
+    With ``root``, the old state of touched ids is read from the newest
+    compacted base and the epochs after it, not from the whole stream log.
+    """
 
-    def __init__(self, spark: SparkSession, initial: DataFrame, log_root: str, delta_root: str | None = None):
+    def __init__(self, spark: SparkSession, initial: DataFrame, log_root: str, delta_root: str | None = None,
+                 root: str | None = None):
         self.spark, self.initial = spark, initial
-        self.log_root, self.delta_root = log_root, delta_root
+        self.log_root, self.delta_root, self.root = log_root, delta_root, root
 
     def __call__(self, messages: DataFrame, epoch_id: int) -> None:
         rows = message_rows(messages)
@@ -149,8 +204,11 @@ class StreamApplier:
         rows = rows.persist()
         try:
             batch = rows.where(F.col(KIND) == "event").drop(KIND, "payload")
-            prior = read_events(self.spark, self.log_root).where(F.col(EPOCH) < epoch_id).drop(EPOCH)
-            write_epoch(store_delta(self.initial, prior, batch), self.delta_root, epoch_id)
+            base, covered = (stream_base(self.spark, self.root, self.initial) if self.root
+                             else (self.initial, -1))
+            prior = read_events(self.spark, self.log_root).where(
+                (F.col(EPOCH) > covered) & (F.col(EPOCH) < epoch_id)).drop(EPOCH)
+            write_epoch(store_delta(base, prior, batch), self.delta_root, epoch_id)
             write_epoch(rows, self.log_root, epoch_id, partition_by=KIND)
         finally:
             rows.unpersist()
