@@ -60,20 +60,27 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 512 * MB, max_par
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "") or None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        log.warning("spark.checkpoint.dir unset; using local folder %s", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared folder for written tables: the session's checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context).  Only on a local master with neither set is a temporary
+    folder created and registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="tidemark-")
+    log.warning("spark.checkpoint.dir unset; using local folder %s", root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
