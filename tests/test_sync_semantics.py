@@ -189,7 +189,7 @@ def test_chunked_append_bounds_every_file(spark, sf001):
     root = tempfile.mkdtemp(prefix="tidemark-log-")
     src = read_table(spark, sf001, "visits")
     result = sync_once(src, None, root, max_rows_per_file=500)
-    files = glob.glob(os.path.join(root, "_batch=1", "*", "*.parquet"))
+    files = glob.glob(os.path.join(root, "_batch=1", "**", "*.parquet"), recursive=True)
     counts = [spark.read.parquet(f).count() for f in files]
     assert max(counts) <= 500 and sum(counts) == result.rows_written > 500
 
@@ -259,3 +259,19 @@ def test_scale_conf_sizes_partitions_from_input():
     big = scale_conf(100 * 2**40)
     assert int(big["spark.sql.shuffle.partitions"]) == 200_000
     assert int(scale_conf(10 * 2**20)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_unfinished_attempt_is_ignored_and_nothing_is_deleted(spark):
+    import glob
+    import os
+    from tidemark.operators.sync import write_observed
+    root = tempfile.mkdtemp(prefix="tidemark-log-")
+    write_observed(inc.delta_batch(rows.source(spark, [{"id": "a", "updated_at": 1}]), 0, 1), root, 1)
+    # An attempt that crashed before its commit: data but no _SUCCESS marker.
+    crashed = os.path.join(root, "_batch=1", "_attempt=9999999999999-crashed")
+    rows.source(spark, [{"id": "zz", "updated_at": 5}]).write.parquet(crashed)
+    os.remove(os.path.join(crashed, "_SUCCESS"))
+    assert ids(read_log(spark, root)) == ["a"]
+    write_observed(inc.delta_batch(rows.source(spark, [{"id": "b", "updated_at": 2}]), 0, 1), root, 1)
+    assert ids(read_log(spark, root)) == ["b"]
+    assert len(glob.glob(os.path.join(root, "_batch=1", "_attempt=*"))) == 3

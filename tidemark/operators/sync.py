@@ -10,7 +10,6 @@ what was written.
 from __future__ import annotations
 
 import logging
-import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.incremental import delta_batch, read_mark
 from tidemark.operators.marks import commit_mark
-from tidemark.sources.logstore import batch_path, read_log, write_batch
+from tidemark.sources.logstore import read_batch, read_log, write_batch
 from tidemark.spec import BATCH_COL, VISITS, TableSpec
 
 log = logging.getLogger("tidemark.sync")
@@ -42,9 +41,9 @@ def write_observed(delta: DataFrame, root: str, batch: int, spec: TableSpec = VI
     batch only), so the source is read once and the count is exactly what
     reached storage.  An empty delta writes no data files.
     """
-    write_batch(delta, root, batch, spec, max_rows_per_file)
+    path = write_batch(delta, root, batch, spec, max_rows_per_file)
     schema = T.StructType([f for f in delta.schema.fields if f.name != BATCH_COL])
-    written = delta.sparkSession.read.schema(schema).parquet(batch_path(root, batch))
+    written = delta.sparkSession.read.schema(schema).parquet(path)
     row = written.agg(F.count(F.lit(1)).alias("rows"), F.max(spec.version).alias("top")).first()
     return int(row["rows"] or 0), (None if row["top"] is None else int(row["top"]))
 
@@ -70,8 +69,9 @@ def sync_once(src: DataFrame, log_df: DataFrame, sink_root: str, spec: TableSpec
 
 def batch_rows(spark: SparkSession, root: str, batch: int, spec: TableSpec = VISITS) -> DataFrame:
     """The rows of one written batch, read back in the log's column order."""
-    path = posixpath.join(root, f"{BATCH_COL}={int(batch)}")
-    df = spark.read.parquet(path)
+    df = read_batch(spark, root, batch)
+    if df is None:
+        return empty_log(spark, spec)
     cols = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
     return df.select(*cols, F.lit(int(batch)).cast("bigint").alias(BATCH_COL))
 

@@ -150,7 +150,7 @@ def evolve_log_schema(spark: SparkSession, folder: str) -> DataFrame:
     mark, batch = inc.read_mark(lg)
     delta = inc.conform(src.where(inc.changed_predicate(mark)), extra=added)
     root = fresh_path(spark, "visit_log")
-    delta.withColumn(BATCH_COL, F.lit(batch).cast("bigint")).write.mode("overwrite").parquet(root)
+    delta.withColumn(BATCH_COL, F.lit(batch).cast("bigint")).write.parquet(root)
     new_rows = spark.read.parquet(root)
     return lg.unionByName(new_rows, allowMissingColumns=True).select(*lg.columns, *added)
 

@@ -1,8 +1,9 @@
 """The version log on storage: Parquet folders per sync run and creation month.
 
-Layout: ``<root>/_batch=<n>/created_month=<yyyymm>/part-*.parquet``.  Every
-run writes exactly one ``_batch`` folder and replaces it when rerun, so a
-retried run never applies its rows twice.  Within a month, files hold
+Layout: ``<root>/_batch=<n>/_attempt=<id>/created_month=<yyyymm>/part-*.parquet``.
+Every run writes one new attempt of its ``_batch``; readers take the newest
+finished attempt per batch, so a rerun replaces an earlier attempt and a
+retried run never applies its rows twice (see ``attempts``).  Within a month, files hold
 each file sorted by key; a hot month is split over several files by adaptive
 rebalancing rather than written by one task.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_key
+from tidemark.sources.attempts import latest_attempt, latest_per_partition, new_attempt_path
 from tidemark.spec import BATCH_COL, MONTH_COL, VISITS, TableSpec
 
 
@@ -37,27 +39,53 @@ def batch_path(root: str, batch: int) -> str:
 
 
 def write_batch(delta: DataFrame, root: str, batch: int, spec: TableSpec = VISITS,
-                max_rows_per_file: int | None = None) -> None:
-    """Write one sync run's rows as the folder of ``batch``, replacing a previous attempt."""
+                max_rows_per_file: int | None = None) -> str:
+    """Write one sync run's rows as a new attempt of ``batch``; return its folder.
+
+    The newest finished attempt is the batch's content, so a rerun replaces a
+    previous attempt without deleting it.
+    """
     out = _clustered(with_month(delta.drop(BATCH_COL), spec), spec)
-    w = out.write.mode("overwrite").partitionBy(MONTH_COL)
+    w = out.write.mode("errorifexists").partitionBy(MONTH_COL)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
-    w.parquet(batch_path(root, batch))
+    path = new_attempt_path(batch_path(root, batch))
+    w.parquet(path)
+    return path
+
+
+def _empty(spark: SparkSession, spec: TableSpec, with_month_col: bool) -> DataFrame:
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    cols.append(F.lit(None).cast("bigint").alias(BATCH_COL))
+    if with_month_col:
+        cols.append(F.lit(None).cast("int").alias(MONTH_COL))
+    return spark.range(0).select(*cols)
 
 
 def read_log(spark: SparkSession, root: str, spec: TableSpec = VISITS, committed_batch: int | None = None,
              with_month_col: bool = False) -> DataFrame:
-    """Read a stored log in the spec's column order; optionally only committed runs."""
-    df = spark.read.parquet(root)
-    if committed_batch is not None:
-        df = df.where(F.col(BATCH_COL) <= F.lit(int(committed_batch)))
+    """Read a stored log in the spec's column order; optionally only committed runs.
+
+    Each batch contributes its newest finished attempt; batches above
+    ``committed_batch`` are not read at all.
+    """
+    attempts = latest_per_partition(spark, root, BATCH_COL)
+    paths = [p for b, p in sorted(attempts.items()) if committed_batch is None or b <= int(committed_batch)]
+    if not paths:
+        return _empty(spark, spec, with_month_col)
+    df = spark.read.option("basePath", root).parquet(*paths)
     cols = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields] + [F.col(BATCH_COL).cast("bigint")]
     if with_month_col:
         cols.append(F.col(MONTH_COL).cast("int"))
     return df.select(*cols)
 
 
+def read_batch(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
+    """The newest finished attempt of one batch (with its month column), or None."""
+    path = latest_attempt(spark, batch_path(root, batch))
+    return None if path is None else spark.read.parquet(path)
+
+
 def write_month_partitioned(df: DataFrame, path: str, spec: TableSpec = VISITS, mode: str = "append") -> None:
     """Write rows (any batches) partitioned by creation month, key-sorted per month.
 

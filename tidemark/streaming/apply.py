@@ -25,7 +25,8 @@ from tidemark.operators.incremental import conform
 from tidemark.operators.state import latest_state, top_per_key
 from tidemark.spec import BATCH_COL, VISITS
 from tidemark.streaming import events as ev
-from tidemark.streaming.sinks import EPOCH, path_exists, read_epochs, write_epoch
+from tidemark.sources.attempts import latest_per_partition, new_attempt_path
+from tidemark.streaming.sinks import EPOCH, read_epochs, write_epoch
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -122,12 +123,11 @@ def stream_base(spark: SparkSession, root: str, initial: DataFrame) -> tuple[Dat
 
     Without a compaction yet, the initial load is the base and covers no epoch.
     """
-    path = posixpath.join(root, BASES)
-    if not path_exists(spark, path):
+    bases = latest_per_partition(spark, posixpath.join(root, BASES), UPTO)
+    if not bases:
         return initial, -1
-    bases = spark.read.parquet(path)
-    upto = bases.agg(F.max(UPTO)).first()[0]
-    return bases.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+    upto = max(bases)
+    return spark.read.parquet(bases[upto]), upto
 
 
 def compact_stream(spark: SparkSession, root: str, initial: DataFrame, log_root: str, upto_epoch: int) -> None:
@@ -141,7 +141,7 @@ def compact_stream(spark: SparkSession, root: str, initial: DataFrame, log_root:
         return
     events = read_events(spark, log_root).where((F.col(EPOCH) > covered) & (F.col(EPOCH) <= upto_epoch))
     folded = latest_images(base, events.drop(EPOCH))
-    folded.write.mode("overwrite").parquet(posixpath.join(root, BASES, f"{UPTO}={int(upto_epoch)}"))
+    folded.write.parquet(new_attempt_path(posixpath.join(root, BASES, f"{UPTO}={int(upto_epoch)}")))
 
 
 def current_replica(spark: SparkSession, root: str, initial: DataFrame, log_root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Idempotent micro-batch sinks and their readers.
 
-Each micro-batch is written to its own ``_epoch=<id>`` folder with overwrite,
-so a batch replayed after a restart (same epoch id, from the checkpoint)
-replaces its earlier attempt instead of adding to it.  A changelog of updated
+Each micro-batch is written to a new attempt folder under ``_epoch=<id>``;
+readers take the newest finished attempt per epoch, so a batch replayed after
+a restart (same epoch id, from the checkpoint) replaces its earlier attempt
+instead of adding to it, and nothing is deleted.  A changelog of updated
 aggregates is resolved by keeping, per key, the row of the greatest epoch.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.state import top_per_key
+from tidemark.sources.attempts import latest_per_partition, new_attempt_path
 
 EPOCH = "_epoch"
 
@@ -24,10 +26,10 @@ def epoch_path(root: str, epoch_id: int) -> str:
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: str | None = None) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(epoch_path(root, epoch_id))
+    w.parquet(new_attempt_path(epoch_path(root, epoch_id)))
 
 
 def epoch_writer(root: str):
@@ -45,10 +47,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs under ``root`` with their epoch; empty if none yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    df = spark.read.parquet(root)
+    attempts = latest_per_partition(spark, root, EPOCH)
+    if not attempts:
+        cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        return spark.range(0).select(*cols, F.lit(None).cast("bigint").alias(EPOCH))
+    df = spark.read.option("basePath", root).parquet(*[p for _, p in sorted(attempts.items())])
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(EPOCH).cast("bigint"))
 
 
