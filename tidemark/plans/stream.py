@@ -42,12 +42,16 @@ def apply_stream(spark: SparkSession, messages: DataFrame, log: DataFrame, root:
                  with_store_deltas: bool = False) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Run the change stream into a stream log under ``root``.
 
-    Returns (initial state, stream log, per-store deltas or None).  The initial
-    state is materialised once, so micro-batches never re-resolve the log.
+    Returns (initial state, stream log, per-store deltas or None).  When
+    micro-batches need the initial state (store deltas), it is materialised
+    once so they never re-resolve the log; otherwise it is resolved only by
+    the final read.
     """
-    init_path = posixpath.join(root, "initial")
-    ap.initial_load(log).write.mode("ignore").parquet(init_path)
-    initial = spark.read.parquet(init_path)
+    initial = ap.initial_load(log)
+    if with_store_deltas:
+        init_path = posixpath.join(root, "initial")
+        initial.write.mode("ignore").parquet(init_path)
+        initial = spark.read.parquet(init_path)
     log_root = posixpath.join(root, "messages")
     d_root = posixpath.join(root, "store_deltas") if with_store_deltas else None
     applier = ap.StreamApplier(spark, initial, log_root, d_root, root)
