@@ -18,12 +18,13 @@ from tidemark.sources.tables import stream_path
 from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
 from tidemark.streaming import reports as rp
-from tidemark.streaming.sinks import latest_per_key, read_epochs, run_to_end
+from tidemark.streaming.sinks import epoch_writer, latest_per_key, read_epochs, run_to_end, write_epoch
 
 TOPIC = "visit_changes"
 
 
 def read_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The dataset's change topic as a stream, with the declared message schema."""
     reader = spark.readStream.schema(ev.MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -31,8 +32,8 @@ def read_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 
 
 def _run_changelog(spark: SparkSession, stream: DataFrame, root: str, schema) -> DataFrame:
+    """Run an update-mode aggregate stream into an epoch changelog and read it back."""
     sink = posixpath.join(root, "changelog")
-    from tidemark.streaming.sinks import epoch_writer
     run_to_end(stream.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)),
                posixpath.join(root, "checkpoint"))
     return read_epochs(spark, sink, schema)
@@ -90,7 +91,6 @@ def parse_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed change rows of every valid message; malformed payloads are quarantined."""
     root = fresh_path(spark, "parsed_changes")
     parsed_root, q_root = posixpath.join(root, "events"), posixpath.join(root, "quarantine")
-    from tidemark.streaming.sinks import write_epoch
 
     def split(messages: DataFrame, epoch_id: int) -> None:
         messages.persist()
@@ -146,7 +146,6 @@ def quarantined_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed change payloads with their partition and offset, for triage."""
     root = fresh_path(spark, "quarantine")
     q_root = posixpath.join(root, "quarantine")
-    from tidemark.streaming.sinks import write_epoch
 
     def keep_malformed(messages: DataFrame, epoch_id: int) -> None:
         write_epoch(ev.malformed(ev.parse(messages)), q_root, epoch_id)
