@@ -19,19 +19,21 @@ import logging
 import os
 import sys
 
+from tidemark.operators import reports
+from tidemark.operators.state import latest_state
+from tidemark.operators.sync import sync_once
 from tidemark.session import build_session
+from tidemark.sources.attempts import path_exists
+from tidemark.sources.logstore import read_log
 
 log = logging.getLogger("tidemark")
 
 
 def _log_or_none(spark, root: str):
-    from tidemark.sources.logstore import read_log
-    from tidemark.streaming.sinks import path_exists
     return read_log(spark, root) if path_exists(spark, root) else None
 
 
 def run_sync(spark, env=os.environ) -> int:
-    from tidemark.operators.sync import sync_once
     src = spark.read.parquet(env["TIDEMARK_SOURCE"])
     root = env["TIDEMARK_LOG"]
     result = sync_once(src, _log_or_none(spark, root), root, lookback_ms=int(env.get("TIDEMARK_LOOKBACK_MS", "0")),
@@ -42,9 +44,6 @@ def run_sync(spark, env=os.environ) -> int:
 
 
 def run_verify(spark, env=os.environ) -> int:
-    from tidemark.operators import reports
-    from tidemark.operators.state import latest_state
-    from tidemark.sources.logstore import read_log
     lg = read_log(spark, env["TIDEMARK_LOG"])
     cur = latest_state(lg)
     for title, df in [

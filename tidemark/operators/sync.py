@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.incremental import delta_batch, read_mark
-from tidemark.operators.marks import commit_mark
+from tidemark.operators.marks import commit_mark, committed_mark, read_marks
+from tidemark.sources.attempts import path_exists
 from tidemark.sources.logstore import read_batch, read_log, write_batch
-from tidemark.spec import BATCH_COL, VISITS, TableSpec
+from tidemark.spec import BATCH_COL, TableSpec, VISITS
 
 log = logging.getLogger("tidemark.sync")
 
@@ -100,9 +101,6 @@ def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec
     The new mark is committed only after the data is written, so a rerun
     after any stop yields the same rows exactly once.
     """
-    from tidemark.operators.marks import committed_mark, read_marks
-    from tidemark.streaming.sinks import path_exists
-
     spark = src.sparkSession
     mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
         else (0, 0)
@@ -116,6 +114,5 @@ def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec
 
 def committed_log(spark: SparkSession, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> DataFrame:
     """The stored log without batches newer than the last committed one."""
-    from tidemark.operators.marks import committed_mark, read_marks
     _, committed = committed_mark(read_marks(spark, mark_store), spec.name)
     return read_log(spark, log_root, spec, committed_batch=committed)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import reports as r
+from tidemark.operators.approx import distinct_per_group, heavy_hitters, quantiles_per_group
 from tidemark.plans.common import current, live, max_of, visit_log, visits
+from tidemark.session import shared_root
 
 
 def window_totals(spark: SparkSession, folder: str, width_ms: int = 86_400_000) -> DataFrame:
@@ -67,19 +69,16 @@ def versions_per_id_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_phones_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct phone numbers per store over the current state."""
-    from tidemark.operators.approx import distinct_per_group
     return distinct_per_group(current(spark, folder, ["store_id", "phone_number"]), "store_id", "phone_number")
 
 
 def approx_receipt_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90 and p99 receipt per store over live current visits."""
-    from tidemark.operators.approx import quantiles_per_group
     return quantiles_per_group(live(spark, folder, ["store_id", "receipt"]), "store_id", "receipt")
 
 
 def approx_top_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers holding at least about 0.15% of current visits, with counts."""
-    from tidemark.operators.approx import heavy_hitters
     return heavy_hitters(current(spark, folder, ["phone_number"]), "phone_number")
 
 
@@ -91,7 +90,6 @@ def fraud_score_visits(spark: SparkSession, folder: str) -> DataFrame:
     the state resolution and feature joins.
     """
     from tidemark.operators import fraud
-    from tidemark.session import shared_root
     shared_root(spark)
     feats = fraud.features(current(spark, folder)).checkpoint()
     model = fraud.fit(feats)

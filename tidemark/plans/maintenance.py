@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import DAY_MS
+from tidemark.operators.maintenance import scan_range
 from tidemark.operators.quality import kept_in_source
 from tidemark.operators.state import latest_state
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
-from tidemark.sources.logstore import read_month_partitioned
-from tidemark.sources.logstore import write_month_partitioned as write_by_month
+from tidemark.sources.logstore import read_month_partitioned, write_month_partitioned as write_by_month
 from tidemark.spec import MONTH_COL, VISITS
 
 log = logging.getLogger("tidemark.jobs")
@@ -90,7 +90,6 @@ def default_range(log: DataFrame) -> tuple[int, int]:
 
 def scan_month_range(spark: SparkSession, folder: str, lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
     """Stored versions created in [lo_ms, hi_ms), reading only the months it touches."""
-    from tidemark.operators.maintenance import scan_range
     lg = visit_log(spark, folder)
     if lo_ms is None or hi_ms is None:
         lo_ms, hi_ms = default_range(lg)

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_key, row_checksum
 from tidemark.operators import incremental as inc
-from tidemark.operators.sync import batch_rows, empty_log, sync_once, write_observed, written_or_empty
+from tidemark.operators.multi import SourceTable, sync_tables
+from tidemark.operators.quality import constraint_violations as check_constraints
+from tidemark.operators.sync import batch_rows, empty_log, resume_once, sync_once, write_observed, written_or_empty
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
+from tidemark.sources.ranges import range_scan
 from tidemark.sources.tables import read_table
 from tidemark.spec import BATCH_COL, VISITS, VISITS_NOT_NULL
 
@@ -51,8 +54,7 @@ def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NOT NULL and primary-key violations of the source, one row per check."""
-    from tidemark.operators.quality import constraint_violations as check
-    return check(visits(spark, folder), VISITS_NOT_NULL, "id")
+    return check_constraints(visits(spark, folder), VISITS_NOT_NULL, "id")
 
 
 def chunked_append(spark: SparkSession, folder: str, max_rows: int = 100_000) -> DataFrame:
@@ -124,7 +126,6 @@ def resume_visit_sync(spark: SparkSession, folder: str) -> DataFrame:
     (committed batch + 1) is written so that a rerun replaces it, and its mark
     is committed after the data, into a copy of the mark store.
     """
-    from tidemark.operators.sync import resume_once
     store = fresh_path(spark, "sync_marks")
     read_table(spark, folder, "sync_marks").write.parquet(store)
     root = fresh_path(spark, "visit_log")
@@ -163,7 +164,6 @@ def parallel_range_extract(spark: SparkSession, folder: str, column: str = "crea
     ``hi`` and NULL go to the first and last ranges, like a partitioned JDBC
     read.  Default bounds are the column's quartiles of its span.
     """
-    from tidemark.sources.ranges import range_scan
     src = visits(spark, folder)
     if lo is None or hi is None:
         r = src.agg(F.min(column), F.max(column)).first()
@@ -180,7 +180,6 @@ def sync_many_tables(spark: SparkSession, folder: str) -> DataFrame:
     fallback.  orders: key ``o_orderkey``, version = UTC epoch ms of
     ``o_orderdate``.  Marks come from the dataset's mark store.
     """
-    from tidemark.operators.multi import SourceTable, sync_tables
     tables = [
         SourceTable("visits", lambda: visits(spark, folder), key="id", version="updated_at",
                     fallback="created_at", month_source="created_at"),

@@ -29,6 +29,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """(name, full path) of the sub-folders of ``path``; empty if it is absent."""
     fs, p = _fs(spark, path)

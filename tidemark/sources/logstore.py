@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_key
+from tidemark.operators.state import latest_state
 from tidemark.sources.attempts import latest_attempt, latest_per_partition, new_attempt_path
-from tidemark.spec import BATCH_COL, MONTH_COL, VISITS, TableSpec
+from tidemark.spec import BATCH_COL, MONTH_COL, TableSpec, VISITS
 
 
 def with_month(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
@@ -111,6 +112,5 @@ def compact(spark: SparkSession, log_root: str, out_path: str, spec: TableSpec =
     The input stays untouched until the caller switches readers to the new
     table; the output is month-partitioned and key-sorted like the log.
     """
-    from tidemark.operators.state import latest_state
     write_month_partitioned(latest_state(read_log(spark, log_root, spec), spec), out_path, spec)
     return spark.read.parquet(out_path).select(*spec.log_columns)

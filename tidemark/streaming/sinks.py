@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.state import top_per_key
-from tidemark.sources.attempts import latest_per_partition, new_attempt_path
+from tidemark.sources.attempts import latest_per_partition, new_attempt_path, path_exists
 
 EPOCH = "_epoch"
 
@@ -39,12 +39,6 @@ def epoch_writer(root: str):
     return write
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs under ``root`` with their epoch; empty if none yet."""
     attempts = latest_per_partition(spark, root, EPOCH)
