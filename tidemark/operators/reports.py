@@ -23,11 +23,11 @@ _ONE = "_tm_one"
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Place several one-row aggregates side by side in one row.
 
-    Each input is a global aggregate (exactly one row); they are joined on a
-    constant key, which Spark executes as a join of single-row relations.
+    Each input is a global aggregate (exactly one row), so each is broadcast
+    into a join on a constant key.
     """
     keyed = [f.withColumn(_ONE, F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(b, _ONE, "inner"), keyed).drop(_ONE)
+    return reduce(lambda a, b: a.join(F.broadcast(b), _ONE, "inner"), keyed).drop(_ONE)
 
 
 def nullable_sum(c: str) -> Column:
@@ -205,8 +205,9 @@ def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int])
     sorted on (group, value) across all tasks (a large group spans many), each
     row gets its position within its task, and a small table of row counts per
     (task, group) turns positions into ranks within the group.  Only the rows
-    at the wanted ranks are kept.  The count table has at most
-    tasks x groups rows, so it is broadcast.
+    at the wanted ranks are kept.  Tasks hold contiguous ranges, so the count
+    table has fewer than tasks + groups rows; adaptive execution broadcasts
+    it after measuring it.
     """
     s = (values.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
          .withColumn("_task", F.spark_partition_id())
@@ -218,7 +219,7 @@ def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int])
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
     )
-    ranked = s.join(F.broadcast(offsets), ["_task", group]).select(
+    ranked = s.join(offsets, ["_task", group]).select(
         group, value, "_total", (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).alias("_rank"))
     targets = {p: (F.col("_total") * F.lit(p) + F.lit(99)) / F.lit(100) for p in percents}
     hits = ranked.where(reduce(lambda a, b: a | b,
