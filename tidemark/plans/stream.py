@@ -88,22 +88,23 @@ def stream_batch_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed change rows of every valid message; malformed payloads are quarantined."""
+    """Typed change rows of every valid message; malformed payloads are quarantined.
+
+    Each micro-batch is parsed once and written in one job, tagged by kind:
+    typed rows for valid events and the raw text (with offsets) for malformed
+    payloads; tombstones are dropped.
+    """
     root = fresh_path(spark, "parsed_changes")
-    parsed_root, q_root = posixpath.join(root, "events"), posixpath.join(root, "quarantine")
+    out_root = posixpath.join(root, "messages")
 
     def split(messages: DataFrame, epoch_id: int) -> None:
-        messages.persist()
-        try:
-            p = ev.parse(messages)
-            write_epoch(ev.malformed(p), q_root, epoch_id)
-            write_epoch(ev.typed_events(p), parsed_root, epoch_id)
-        finally:
-            messages.unpersist()
+        write_epoch(ev.tagged(ev.parse(messages)), out_root, epoch_id, partition_by=ev.KIND)
 
     run_to_end(read_topic(spark, folder).writeStream.foreachBatch(split), posixpath.join(root, "checkpoint"))
-    schema = ev.typed_events(ev.parse(spark.createDataFrame([], ev.MESSAGE_SCHEMA))).schema
-    return read_epochs(spark, parsed_root, schema).drop("_epoch")
+    typed_schema = ev.typed_events(ev.parse(spark.createDataFrame([], ev.MESSAGE_SCHEMA))).schema
+    tagged_schema = typed_schema.add(ev.KIND, "string")
+    rows = read_epochs(spark, out_root, tagged_schema)
+    return rows.where(F.col(ev.KIND) == "event").drop(ev.KIND, "_epoch")
 
 
 def _first_deliveries(spark: SparkSession, folder: str) -> DataFrame:

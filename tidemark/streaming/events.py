@@ -80,6 +80,22 @@ def typed_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+KIND = "_kind"
+
+
+def tagged(parsed: DataFrame) -> DataFrame:
+    """Valid events as typed rows and malformed payloads with their raw text,
+    in one frame tagged by kind (``event`` or ``malformed``); tombstones dropped."""
+    rows = parsed.where(F.col("payload").isNotNull())
+    typed = [F.col(f"image.{c}").alias(c) for c in IMAGE_COLUMNS if c != "channel"]
+    return rows.select(
+        *typed, "partition_no", "log_offset", "published_at",
+        F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"), F.col("image.channel").alias("channel"),
+        F.when(F.col("valid"), F.lit("event")).otherwise(F.lit("malformed")).alias(KIND),
+        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
+    )
+
+
 def malformed(parsed: DataFrame) -> DataFrame:
     """Non-NULL payloads that are not valid envelopes, with their offsets."""
     return parsed.where(F.col("payload").isNotNull() & ~F.col("valid")).select(
