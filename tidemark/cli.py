@@ -34,6 +34,7 @@ def _log_or_none(spark, root: str):
 
 
 def run_sync(spark, env=os.environ) -> int:
+    """One sync run of the Parquet source into the stored log; returns the exit code."""
     src = spark.read.parquet(env["TIDEMARK_SOURCE"])
     root = env["TIDEMARK_LOG"]
     result = sync_once(src, _log_or_none(spark, root), root, lookback_ms=int(env.get("TIDEMARK_LOOKBACK_MS", "0")),
@@ -44,6 +45,7 @@ def run_sync(spark, env=os.environ) -> int:
 
 
 def run_verify(spark, env=os.environ) -> int:
+    """Print the verification reports of a stored log; exit code 1 when the invariant fails."""
     lg = read_log(spark, env["TIDEMARK_LOG"])
     cur = latest_state(lg)
     for title, df in [
@@ -61,6 +63,7 @@ def run_verify(spark, env=os.environ) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Entry point of ``python -m tidemark``; returns the process exit code."""
     argv = sys.argv[1:] if argv is None else argv
     logging.basicConfig(level=logging.INFO, format="%(asctime)s [%(levelname)s] %(message)s")
     if not argv or argv[0] not in {"sync", "verify"}:

@@ -33,6 +33,7 @@ def _loo_rate(df: DataFrame, group: str, name: str, prior: float = 10.0) -> Data
 
 
 def features(current: DataFrame) -> DataFrame:
+    """Per current visit: its amounts, flags and leave-one-out group fraud rates, with the label."""
     base = current.select("id", "store_id", "cashier_id", "customer_id", *NUMERIC, "phone_number", "is_bulk_points",
                           "seen", "expires_at", "order_id", "sync_mechanism",
                           F.col(LABEL).cast("double").alias(LABEL))
@@ -69,6 +70,7 @@ FEATURES = ["f_points", "f_receipt", "f_remaining", "f_points_over_receipt", "f_
 
 
 def fit(train: DataFrame):
+    """Fit the scaled logistic-regression pipeline on a feature table."""
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x"),
@@ -78,6 +80,7 @@ def fit(train: DataFrame):
 
 
 def score(model, feats: DataFrame) -> DataFrame:
+    """Fraud probability of every visit in a feature table."""
     out = model.transform(feats)
     return out.select("id", "store_id", F.col(LABEL).cast("smallint").alias(LABEL),
                       vector_to_array("probability")[1].alias("fraud_score"))

@@ -89,6 +89,7 @@ def replays(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def moved_months(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Keys whose stored versions fall in more than one creation month."""
     m = month_key(spec.month_source)
     g = log.groupBy(spec.key).agg(
         F.count_distinct(m).alias("months"), F.min(m).alias("first_month"), F.max(m).alias("last_month"))

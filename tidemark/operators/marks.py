@@ -54,4 +54,5 @@ def commit_mark(spark: SparkSession, store_path: str, table: str, watermark: int
 
 
 def read_marks(spark: SparkSession, store_path: str) -> DataFrame:
+    """The mark store at ``store_path`` with its declared schema."""
     return spark.read.schema(MARK_SCHEMA).parquet(store_path)

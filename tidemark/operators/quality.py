@@ -34,6 +34,7 @@ def orphans(current: DataFrame, src: DataFrame, key: str = "id") -> DataFrame:
 
 
 def kept_in_source(current: DataFrame, src: DataFrame, key: str = "id") -> DataFrame:
+    """Replica rows whose key still exists in the source."""
     return current.join(src.select(key), key, "left_semi")
 
 
@@ -49,11 +50,13 @@ def apply_delete_log(current: DataFrame, deletes: DataFrame, key: str = "id", ve
 
 
 def phone_audit(src: DataFrame) -> DataFrame:
+    """Source rows whose phone number is not canonical, with the kind of problem."""
     return src.select("id", "phone_number", phone_issue("phone_number").alias("issue")).where(
         F.col("issue").isNotNull())
 
 
 def month_checksums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per creation month: rows and the summed checksum of ``cols``."""
     return df.groupBy(month_key("created_at").alias("created_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(row_checksum(cols)).alias("checksum"))
 

@@ -66,6 +66,7 @@ def verification_summary(log: DataFrame, current: DataFrame, spec: TableSpec = V
 
 
 def points_by_phone(current: DataFrame, k: int = 10) -> DataFrame:
+    """Visits and total points per phone number (as stored, NULL one group), top ``k`` by points."""
     g = current.groupBy("phone_number").agg(
         F.count(F.lit(1)).alias("visits"), nullable_sum("points").alias("total_points")
     )
@@ -73,6 +74,7 @@ def points_by_phone(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def duplicate_versions(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Keys stored more than once in the raw log, most copies first, then by key."""
     g = log.groupBy(spec.key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
     return g.orderBy(F.desc("versions"), F.asc(spec.key))
 
@@ -81,10 +83,12 @@ EARLIEST_COLUMNS = ["id", "phone_number", "points", "receipt", "remaining", "sta
 
 
 def earliest_visits(current: DataFrame, k: int = 10, columns: list[str] = EARLIEST_COLUMNS) -> DataFrame:
+    """The ``k`` earliest-created rows (NULL creation last, then by id)."""
     return current.orderBy(F.asc_nulls_last("created_at"), F.asc("id")).limit(k).select(*columns)
 
 
 def recent_visits(current: DataFrame, phone: str, k: int = 3) -> DataFrame:
+    """The ``k`` most recently updated rows with this exact phone number."""
     rows = current.where(F.col("phone_number") == F.lit(phone))
     return rows.orderBy(F.desc_nulls_last("updated_at"), F.asc("id")).limit(k).select(
         "id", "phone_number", "points", "updated_at"
@@ -114,6 +118,7 @@ def window_totals(current: DataFrame, width_ms: int = 86_400_000, time_col: str
 
 
 def store_daily(live: DataFrame) -> DataFrame:
+    """Per store and UTC day of creation: visits, distinct customers, points and receipts."""
     rows = live.where(F.col("created_at").isNotNull())
     return rows.groupBy("store_id", utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"),
@@ -124,6 +129,7 @@ def store_daily(live: DataFrame) -> DataFrame:
 
 
 def outstanding_points(live: DataFrame, as_of_ms: int) -> DataFrame:
+    """Per store: unspent balance of rows neither expired nor past expiry at ``as_of_ms``."""
     t = F.lit(int(as_of_ms)).cast("bigint")
     counting = live.where(
         (F.col("expired").isNull() | (F.col("expired") == 0))
@@ -136,6 +142,7 @@ def outstanding_points(live: DataFrame, as_of_ms: int) -> DataFrame:
 
 
 def customer_summary(live: DataFrame) -> DataFrame:
+    """Per customer: visits, stores, points, spend and first and last creation time."""
     return live.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("store_id").alias("stores"),
@@ -147,6 +154,7 @@ def customer_summary(live: DataFrame) -> DataFrame:
 
 
 def fraud_share(current: DataFrame) -> DataFrame:
+    """Per store: visits, fraud-flagged visits and their share."""
     g = current.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_if(F.col("is_fraud") == 1).alias("fraud_visits"),
@@ -155,6 +163,7 @@ def fraud_share(current: DataFrame) -> DataFrame:
 
 
 def cashier_activity(live: DataFrame) -> DataFrame:
+    """Per branch and cashier: visits, total and mean receipt."""
     return live.groupBy("branch_id", "cashier_id").agg(
         F.count(F.lit(1)).alias("visits"),
         nullable_sum("receipt").alias("total_receipt"),
@@ -163,6 +172,7 @@ def cashier_activity(live: DataFrame) -> DataFrame:
 
 
 def expiring_points(live: DataFrame, as_of_ms: int, horizon_days: int = 30) -> DataFrame:
+    """Per customer: balance expiring in ``[as_of_ms, as_of_ms + horizon)`` and the earliest expiry."""
     t = F.lit(int(as_of_ms)).cast("bigint")
     end = t + F.lit(int(horizon_days) * 86_400_000)
     counting = live.where(
@@ -194,6 +204,7 @@ def store_monthly_rank(live: DataFrame, top: int = 5) -> DataFrame:
 
 
 def versions_histogram(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """How many keys have 1, 2, ... distinct versions in the log."""
     per_key = log.groupBy(spec.key).agg(F.count_distinct(spec.version).alias("versions"))
     return per_key.groupBy("versions").agg(F.count(F.lit(1)).alias("ids"))
 

@@ -27,6 +27,7 @@ log = logging.getLogger("tidemark.sync")
 
 @dataclass
 class SyncResult:
+    """What one sync run did: marks before and after, its batch and rows written."""
     table: str
     mark_before: int
     batch: int
@@ -78,17 +79,20 @@ def batch_rows(spark: SparkSession, root: str, batch: int, spec: TableSpec = VIS
 
 
 def empty_log(spark: SparkSession, spec: TableSpec = VISITS) -> DataFrame:
+    """An empty log frame with the spec's columns and ``_batch`` (built JVM-side)."""
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
     return spark.range(0).select(*cols, F.lit(None).cast("bigint").alias(BATCH_COL))
 
 
 def written_or_empty(spark: SparkSession, root: str, result: SyncResult, spec: TableSpec = VISITS) -> DataFrame:
+    """The rows a sync run wrote, or an empty log frame when it wrote none."""
     if result.rows_written == 0:
         return empty_log(spark, spec)
     return batch_rows(spark, root, result.batch, spec)
 
 
 def stored_log(spark: SparkSession, root: str, spec: TableSpec = VISITS) -> DataFrame:
+    """The stored log at ``root`` (newest finished attempt of every batch)."""
     return read_log(spark, root, spec)
 
 

@@ -10,10 +10,12 @@ from tidemark.sources.tables import read_table
 
 
 def visit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset's replicated version log."""
     return read_table(spark, folder, "visit_log")
 
 
 def visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset's source table."""
     return read_table(spark, folder, "visits")
 
 
@@ -35,5 +37,6 @@ def scalar(df: DataFrame):
 
 
 def max_of(df: DataFrame, col: str) -> int | None:
+    """Greatest value of a column as a Python int (None for no rows)."""
     v = scalar(df.agg(F.max(col)))
     return None if v is None else int(v)

@@ -74,6 +74,7 @@ def backfill_months(spark: SparkSession, folder: str, months: list[int] | None =
 
 
 def busiest_stores(src: DataFrame, k: int = 3) -> list[str]:
+    """Default store subset: the ``k`` stores with the most source visits."""
     rows = src.groupBy("store_id").count().orderBy(F.desc("count"), "store_id").limit(k).collect()
     return [r["store_id"] for r in rows]
 

@@ -19,6 +19,7 @@ log = logging.getLogger("tidemark")
 
 
 def build_session(app_name: str = "tidemark", master: str | None = None, **conf) -> SparkSession:
+    """A session with UTC time, adaptive execution and dynamic partition overwrite on."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -19,6 +19,7 @@ ATTEMPT = "_attempt"
 
 
 def new_attempt_path(parent: str) -> str:
+    """A new, time-ordered attempt folder under ``parent``."""
     stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     return posixpath.join(parent, f"{ATTEMPT}={stamp}")
 
@@ -30,6 +31,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -22,6 +22,7 @@ from tidemark.spec import BATCH_COL, MONTH_COL, TableSpec, VISITS
 
 
 def with_month(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+    """Add the UTC creation month (197001 for NULL) used for partitioning."""
     return df.withColumn(MONTH_COL, month_key(spec.month_source))
 
 
@@ -36,6 +37,7 @@ def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def batch_path(root: str, batch: int) -> str:
+    """The folder of one batch under a log root."""
     return posixpath.join(root, f"{BATCH_COL}={int(batch)}")
 
 
@@ -97,6 +99,7 @@ def write_month_partitioned(df: DataFrame, path: str, spec: TableSpec = VISITS,
 
 
 def read_month_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a month-partitioned table with its month column."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(c) for c in columns], F.col(MONTH_COL).cast("int"))
 

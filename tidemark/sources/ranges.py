@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, lo: int, hi: int, k: int) -> list[Column]:
+    """The ``k`` range predicates; the first and last also take NULL and out-of-bounds values."""
     c = F.col(column)
     k = max(1, int(k))
     if hi <= lo:
@@ -34,5 +35,6 @@ def range_predicates(column: str, lo: int, hi: int, k: int) -> list[Column]:
 
 
 def range_scan(df: DataFrame, column: str, lo: int, hi: int, k: int) -> DataFrame:
+    """Union of one pushed-down scan per range: every row exactly once."""
     parts = [df.where(p) for p in range_predicates(column, lo, hi, k)]
     return reduce(lambda a, b: a.unionAll(b), parts)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table in a dataset folder."""
     return posixpath.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named table of a dataset folder."""
     return spark.read.parquet(table_path(folder, name))
 
 

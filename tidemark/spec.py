@@ -17,6 +17,7 @@ MONTH_COL = "created_month"
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Key, version, fallback, target schema, defaults, month source and delete flag of a table."""
     name: str
     key: str
     version: str

@@ -85,6 +85,7 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed payloads of every applied micro-batch, with their offsets and epoch."""
     schema = T.StructType([T.StructField("partition_no", T.IntegerType()), T.StructField("log_offset", T.LongType()),
                            T.StructField("payload", T.StringType())])
     return _read_kind(spark, root, "malformed", schema)

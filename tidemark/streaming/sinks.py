@@ -22,10 +22,12 @@ EPOCH = "_epoch"
 
 
 def epoch_path(root: str, epoch_id: int) -> str:
+    """The folder of one micro-batch under a sink root."""
     return posixpath.join(root, f"{EPOCH}={int(epoch_id)}")
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: str | None = None) -> None:
+    """Write a micro-batch as a new attempt of its epoch folder."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
