@@ -110,8 +110,11 @@ def future_versions(spark: SparkSession, folder: str, now_ms: int | None = None)
 def null_version_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Source visits without a version, and whether the replica holds their id."""
     src = visits(spark, folder).where(F.col("updated_at").isNull())
-    ids = visit_log(spark, folder).select("id").distinct().withColumn("in_log", F.lit(True))
-    j = src.join(ids, "id", "left")
+    # Log ids are first reduced to those of version-less source rows, so only
+    # matching ids are deduplicated.
+    hits = (visit_log(spark, folder).select("id").join(src.select("id"), "id", "left_semi")
+            .distinct().withColumn("in_log", F.lit(True)))
+    j = src.join(hits, "id", "left")
     return j.select("id", "created_at", F.col("created_at").isNull().alias("both_null"),
                     F.coalesce("in_log", F.lit(False)).alias("in_log"))
 
