@@ -189,3 +189,23 @@ def sync_many_tables(spark: SparkSession, folder: str) -> DataFrame:
     ]
     marks = read_table(spark, folder, "sync_marks")
     return sync_tables(spark, tables, marks, fresh_path(spark, "logs"), fresh_path(spark, "sync_marks"))
+
+
+def store_subset_marks(spark: SparkSession, folder: str, stores: list[str] | None = None) -> DataFrame:
+    """Per chosen store: its own mark before a subset sync, rows copied and mark after.
+
+    The same stores and rule as ``sync_store_subset`` (default: the three
+    busiest source stores); nothing is written.
+    """
+    src, lg = visits(spark, folder), visit_log(spark, folder)
+    stores = stores if stores is not None else busiest_stores(src)
+    marks = inc.store_marks(lg, stores)
+    rows = src.where(F.col("store_id").isin(stores)).join(F.broadcast(marks), "store_id")
+    copied = rows.where(inc.changed_predicate(F.col("_mark"))).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows_copied"), F.max(F.coalesce("updated_at", F.lit(0))).alias("_top"))
+    j = marks.join(copied, "store_id", "left")
+    return j.select(
+        "store_id", F.col("_mark").alias("mark_before"),
+        F.coalesce("rows_copied", F.lit(0)).cast("bigint").alias("rows_copied"),
+        F.greatest(F.col("_mark"), F.coalesce("_top", F.lit(0))).cast("bigint").alias("mark_after"),
+    )
