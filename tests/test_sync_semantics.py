@@ -275,3 +275,12 @@ def test_unfinished_attempt_is_ignored_and_nothing_is_deleted(spark):
     write_observed(inc.delta_batch(rows.source(spark, [{"id": "b", "updated_at": 2}]), 0, 1), root, 1)
     assert ids(read_log(spark, root)) == ["b"]
     assert len(glob.glob(os.path.join(root, "_batch=1", "_attempt=*"))) == 3
+
+
+def test_inserted_rows_round_trip_with_empty_strings_and_nulls(spark):
+    from tidemark.sources.logstore import insert_rows
+    path = tempfile.mkdtemp(prefix="tidemark-insert-") + "/t"
+    insert_rows(spark, [("a", ""), ("b", None)], "id string, is_bulk_points string", path)
+    insert_rows(spark, [("c", " ")], "id string, is_bulk_points string", path)
+    got = {r["id"]: r["is_bulk_points"] for r in spark.read.parquet(path).collect()}
+    assert got == {"a": "", "b": None, "c": " "}

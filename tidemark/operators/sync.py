@@ -91,11 +91,6 @@ def written_or_empty(spark: SparkSession, root: str, result: SyncResult, spec: T
     return batch_rows(spark, root, result.batch, spec)
 
 
-def stored_log(spark: SparkSession, root: str, spec: TableSpec = VISITS) -> DataFrame:
-    """The stored log at ``root`` (newest finished attempt of every batch)."""
-    return read_log(spark, root, spec)
-
-
 def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> SyncResult:
     """A sync run that is safe after a stop between data write and mark commit.
 

@@ -12,10 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import month_key, row_checksum
 from tidemark.operators import incremental as inc
 from tidemark.operators.multi import SourceTable, sync_tables
 from tidemark.operators.quality import constraint_violations as check_constraints
+from tidemark.operators.quality import month_checksums
 from tidemark.operators.sync import batch_rows, empty_log, resume_once, sync_once, write_observed, written_or_empty
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
@@ -89,13 +89,6 @@ def sync_store_subset(spark: SparkSession, folder: str, stores: list[str] | None
     return batch_rows(spark, root, batch) if rows else empty_log(spark)
 
 
-def month_summary(df: DataFrame) -> DataFrame:
-    """Per creation month: rows and a checksum of the target columns."""
-    cols = VISITS.log_columns
-    return df.groupBy(month_key("created_at").alias("created_month")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(row_checksum(cols)).alias("checksum"))
-
-
 def dual_write_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Feed an old and a new target from one source read, then validate both.
 
@@ -111,8 +104,8 @@ def dual_write_targets(spark: SparkSession, folder: str) -> DataFrame:
         return empty_log(spark)
     written = batch_rows(spark, old_root, batch)
     write_observed(written, new_root, batch)
-    a = month_summary(batch_rows(spark, old_root, batch))
-    b = month_summary(batch_rows(spark, new_root, batch))
+    a = month_checksums(batch_rows(spark, old_root, batch), VISITS.log_columns)
+    b = month_checksums(batch_rows(spark, new_root, batch), VISITS.log_columns)
     diff = a.join(b, "created_month", "full_outer").where(
         ~(a["rows"].eqNullSafe(b["rows"])) | ~(a["checksum"].eqNullSafe(b["checksum"])))
     if diff.limit(1).count():

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import epoch_ms_of
 from tidemark.spec import VISITS_SCHEMA
 
 # Source row image: the source columns by name, including the newer channel.
@@ -102,11 +101,6 @@ def malformed(parsed: DataFrame) -> DataFrame:
         "partition_no", "log_offset", "payload")
 
 
-def with_delay(events: DataFrame) -> DataFrame:
-    """Publishing delay in ms: publish time minus the event's own time."""
-    return events.withColumn("delay_ms", epoch_ms_of("published_at") - F.col("ts_ms"))
-
-
 def event_version(events: DataFrame) -> DataFrame:
     """Version of an event: image version (NULL as 0) for c/u, ts_ms for deletes."""
     v = F.when(F.col("op") == "d", F.col("ts_ms")).otherwise(F.coalesce(F.col("updated_at"), F.lit(0).cast("bigint")))
