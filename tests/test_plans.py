@@ -39,3 +39,20 @@ def test_mark_reads_two_columns_and_combines_partial_maxima(spark, sf001):
     plan = plan_of(inc.mark_and_batch(log))
     assert "partial_max(updated_at" in plan and "Exchange SinglePartition" in plan
     assert "ReadSchema: struct<updated_at:bigint,_batch:bigint>" in plan
+
+
+def test_no_job_plans_a_cartesian_product_or_nested_loop_join(spark, sf001):
+    from tests.test_reference_sql import JOBS
+    from tidemark.plans import analytics
+    jobs = dict(JOBS)
+    jobs.update({
+        "approx_distinct_phones_by_store": analytics.approx_distinct_phones_by_store,
+        "approx_receipt_quantiles_by_store": analytics.approx_receipt_quantiles_by_store,
+        "approx_top_phones": analytics.approx_top_phones,
+    })
+    offenders = []
+    for name, job in sorted(jobs.items()):
+        plan = plan_of(job(spark, sf001))
+        if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+            offenders.append(name)
+    assert offenders == []

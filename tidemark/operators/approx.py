@@ -32,12 +32,10 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.0015) -> DataFrame:
     """Values of ``col`` (non-NULL) holding at least ``share`` of the non-NULL rows.
 
     Counting is an ordinary partial/final hash aggregate, so the reported
-    counts are exact; the threshold is compared with the non-NULL total in
-    the same plan: the total is a global aggregate (exactly one row), so it
-    is broadcast and the counts are never moved to one task.
+    counts are exact; the threshold is compared with the non-NULL total,
+    which enters the plan as a scalar subquery (no join, no single task).
     """
     rows = df.where(F.col(col).isNotNull())
     counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias("approx_visits"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    j = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return j.where(F.col("approx_visits") >= F.col("_n") * F.lit(share)).select(col, "approx_visits")
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_visits") >= total * F.lit(share)).select(col, "approx_visits")

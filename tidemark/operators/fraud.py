@@ -37,9 +37,7 @@ def features(current: DataFrame) -> DataFrame:
     base = current.select("id", "store_id", "cashier_id", "customer_id", *NUMERIC, "phone_number", "is_bulk_points",
                           "seen", "expires_at", "order_id", "sync_mechanism",
                           F.col(LABEL).cast("double").alias(LABEL))
-    overall = base.agg(F.avg(LABEL).alias("_base"))
-    # The global fraud rate is one row: broadcast it rather than co-locating rows on a constant key.
-    df = base.withColumn("_one", F.lit(1)).join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    df = base.withColumn("_base", base.agg(F.avg(LABEL)).scalar())
     for group, name in [("store_id", "store_rate"), ("cashier_id", "cashier_rate"), ("customer_id", "customer_rate")]:
         df = _loo_rate(df, group, name)
     p, r, rem = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("points", "receipt", "remaining"))

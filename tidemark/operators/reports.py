@@ -17,17 +17,13 @@ from pyspark.sql import functions as F
 from tidemark.functions import month_key, utc_day
 from tidemark.spec import VISITS, TableSpec
 
-_ONE = "_tm_one"
+def one_row(spark, **values: DataFrame) -> DataFrame:
+    """One row of named scalars, each a one-row, one-column aggregate.
 
-
-def side_by_side(*frames: DataFrame) -> DataFrame:
-    """Place several one-row aggregates side by side in one row.
-
-    Each input is a global aggregate (exactly one row), so each is broadcast
-    into a join on a constant key.
+    Each aggregate becomes a scalar subquery (Spark merges those over the same
+    input into one pass), so no join is needed to put them side by side.
     """
-    keyed = [f.withColumn(_ONE, F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(F.broadcast(b), _ONE, "inner"), keyed).drop(_ONE)
+    return spark.range(1).select(*[df.scalar().alias(name) for name, df in values.items()])
 
 
 def nullable_sum(c: str) -> Column:
@@ -37,26 +33,23 @@ def nullable_sum(c: str) -> Column:
 
 def log_counts(log: DataFrame, current: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Stored versions, current rows and exact distinct keys in one row."""
-    return side_by_side(
-        log.agg(F.count(F.lit(1)).alias("log_rows")),
-        current.agg(F.count(F.lit(1)).alias("current_rows")),
-        log.agg(F.count_distinct(spec.key).alias("distinct_ids")),
-    ).select("log_rows", "current_rows", "distinct_ids")
-
-
-def key_copy_counts(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """One row: distinct keys and keys stored more than once."""
-    per_key = log.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("n") > 1).alias("duplicate_ids"),
+    return one_row(
+        log.sparkSession,
+        log_rows=log.agg(F.count(F.lit(1))),
+        current_rows=current.agg(F.count(F.lit(1))),
+        distinct_ids=log.agg(F.count_distinct(spec.key)),
     )
 
 
 def verification_summary(log: DataFrame, current: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """The replica's invariant: current rows equal distinct keys."""
-    total = current.agg(F.count(F.lit(1)).alias("total_rows"))
-    out = side_by_side(total, key_copy_counts(log, spec))
+    per_key = log.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
+    out = one_row(
+        log.sparkSession,
+        total_rows=current.agg(F.count(F.lit(1))),
+        distinct_ids=per_key.agg(F.count(F.lit(1))),
+        duplicate_ids=per_key.agg(F.count_if(F.col("n") > 1)),
+    )
     return out.select(
         F.col("total_rows").cast("bigint"),
         F.col("distinct_ids").cast("bigint"),
