@@ -4,8 +4,10 @@ Settings come from the environment:
 
 - ``TIDEMARK_SOURCE``: Parquet path of the source table (sync).
 - ``TIDEMARK_LOG``: folder of the stored version log (sync, verify).
-- ``TIDEMARK_MARKS``: folder of the mark store; the mark is committed there
-  after the data (sync, optional).
+- ``TIDEMARK_MARKS``: folder of the mark store (optional).  With it, sync
+  takes the committed mark and batch from the store, replaces an uncommitted
+  batch on rerun and commits the new mark after the data; verify reads only
+  committed batches.  Without it, the mark is the greatest version in the log.
 - ``TIDEMARK_LOOKBACK_MS``: lower the mark by this many ms (sync, default 0).
 
 ``sync`` logs the mark and the number of rows written; ``verify`` prints the
@@ -21,7 +23,7 @@ import sys
 
 from tidemark.operators import reports
 from tidemark.operators.state import latest_state
-from tidemark.operators.sync import sync_once
+from tidemark.operators.sync import committed_log, resume_once, sync_once
 from tidemark.session import build_session
 from tidemark.sources.attempts import path_exists
 from tidemark.sources.logstore import read_log
@@ -37,8 +39,11 @@ def run_sync(spark, env=os.environ) -> int:
     """One sync run of the Parquet source into the stored log; returns the exit code."""
     src = spark.read.parquet(env["TIDEMARK_SOURCE"])
     root = env["TIDEMARK_LOG"]
-    result = sync_once(src, _log_or_none(spark, root), root, lookback_ms=int(env.get("TIDEMARK_LOOKBACK_MS", "0")),
-                       mark_store=env.get("TIDEMARK_MARKS"))
+    lookback = int(env.get("TIDEMARK_LOOKBACK_MS", "0"))
+    if env.get("TIDEMARK_MARKS"):
+        result = resume_once(src, root, env["TIDEMARK_MARKS"], lookback_ms=lookback)
+    else:
+        result = sync_once(src, _log_or_none(spark, root), root, lookback_ms=lookback)
     log.info("mark %d; batch %d; %d rows written; mark after %d", result.mark_before, result.batch,
              result.rows_written, result.mark_after)
     return 0
@@ -46,7 +51,8 @@ def run_sync(spark, env=os.environ) -> int:
 
 def run_verify(spark, env=os.environ) -> int:
     """Print the verification reports of a stored log; exit code 1 when the invariant fails."""
-    lg = read_log(spark, env["TIDEMARK_LOG"])
+    lg = (committed_log(spark, env["TIDEMARK_LOG"], env["TIDEMARK_MARKS"]) if env.get("TIDEMARK_MARKS")
+          else read_log(spark, env["TIDEMARK_LOG"]))
     cur = latest_state(lg)
     for title, df in [
         ("Row counts", reports.log_counts(lg, cur)),

@@ -91,7 +91,8 @@ def written_or_empty(spark: SparkSession, root: str, result: SyncResult, spec: T
     return batch_rows(spark, root, result.batch, spec)
 
 
-def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> SyncResult:
+def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec = VISITS,
+                lookback_ms: int = 0) -> SyncResult:
     """A sync run that is safe after a stop between data write and mark commit.
 
     The committed mark W and batch B come from the mark store (exact table
@@ -104,7 +105,7 @@ def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec
     mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
         else (0, 0)
     batch = committed + 1
-    rows, top = write_observed(delta_batch(src, mark, batch, spec), log_root, batch, spec)
+    rows, top = write_observed(delta_batch(src, mark, batch, spec, lookback_ms), log_root, batch, spec)
     after = max(mark, top or 0)
     commit_mark(spark, mark_store, spec.name, after, batch)
     log.info("resumed sync %s: mark %d, batch %d, %d rows written", spec.name, mark, batch, rows)
