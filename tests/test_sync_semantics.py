@@ -284,3 +284,22 @@ def test_inserted_rows_round_trip_with_empty_strings_and_nulls(spark):
     insert_rows(spark, [("c", " ")], "id string, is_bulk_points string", path)
     got = {r["id"]: r["is_bulk_points"] for r in spark.read.parquet(path).collect()}
     assert got == {"a": "", "b": None, "c": " "}
+
+
+def test_a_failing_table_does_not_stop_the_others(spark):
+    from tidemark.operators.marks import MARK_SCHEMA
+    from tidemark.operators.multi import SourceTable, sync_tables
+    marks = spark.createDataFrame([], MARK_SCHEMA)
+    good = rows.source(spark, [{"id": "a", "updated_at": 7}, {"id": "b", "updated_at": None, "created_at": None}])
+
+    def unreadable():
+        return spark.read.parquet(tempfile.mkdtemp(prefix="tidemark-missing-") + "/absent")
+
+    tables = [SourceTable("broken", unreadable, key="id", version="updated_at"),
+              SourceTable("visits", lambda: good, key="id", version="updated_at", fallback="created_at",
+                          month_source="created_at")]
+    store = tempfile.mkdtemp(prefix="tidemark-marks-") + "/m"
+    out = {r["table_name"]: (r["mark_before"], r["rows_copied"], r["mark_after"], r["status"])
+           for r in sync_tables(spark, tables, marks, tempfile.mkdtemp(prefix="tidemark-logs-"), store).collect()}
+    assert out == {"broken": (0, 0, 0, "failed"), "visits": (0, 1, 7, "ok")}
+    assert committed_mark(read_marks(spark, store), "visits") == (7, 1)
