@@ -72,7 +72,7 @@ def fit(train: DataFrame):
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol=LABEL, maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="_x", labelCol=LABEL, maxIter=20, regParam=0.01),
     ])
     return pipe.fit(train)
 
