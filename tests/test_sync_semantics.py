@@ -204,6 +204,11 @@ def test_command_line_sync_then_verify(spark, sf001):
     assert cli.run_sync(spark, env) == 0
     assert read_log(spark, env["TIDEMARK_LOG"]).select("_batch").distinct().count() == 2
     assert cli.run_verify(spark, env) == 0
+    env["TIDEMARK_COMPACT_TO"] = os.path.join(scratch, "compacted")
+    assert cli.run_compact(spark, env) == 0
+    compacted = spark.read.parquet(env["TIDEMARK_COMPACT_TO"])
+    assert compacted.count() == compacted.select("id").distinct().count() == latest_state(
+        read_log(spark, env["TIDEMARK_LOG"])).count()
     assert cli.main(["nonsense"]) == 2
 
 

@@ -1,4 +1,4 @@
-"""Command line: ``python -m tidemark sync`` and ``python -m tidemark verify``.
+"""Command line: ``python -m tidemark sync``, ``verify`` and ``compact``.
 
 Settings come from the environment:
 
@@ -9,6 +9,8 @@ Settings come from the environment:
   batch on rerun and commits the new mark after the data; verify reads only
   committed batches.  Without it, the mark is the greatest version in the log.
 - ``TIDEMARK_LOOKBACK_MS``: lower the mark by this many ms (sync, default 0).
+- ``TIDEMARK_COMPACT_TO``: new folder for the compacted log (compact); the
+  input log is left as it is.
 
 ``sync`` logs the mark and the number of rows written; ``verify`` prints the
 verification reports.  Both exit non-zero on failure, ``verify`` also when
@@ -26,7 +28,7 @@ from tidemark.operators.state import latest_state
 from tidemark.operators.sync import committed_log, resume_once, sync_once
 from tidemark.session import build_session
 from tidemark.sources.attempts import path_exists
-from tidemark.sources.logstore import read_log
+from tidemark.sources.logstore import read_log, write_month_partitioned
 
 log = logging.getLogger("tidemark")
 
@@ -68,16 +70,29 @@ def run_verify(spark, env=os.environ) -> int:
     return 0 if summary["passed"] else 1
 
 
+def run_compact(spark, env=os.environ) -> int:
+    """Write the log's winning version of every key to a new month-partitioned table."""
+    lg = (committed_log(spark, env["TIDEMARK_LOG"], env["TIDEMARK_MARKS"]) if env.get("TIDEMARK_MARKS")
+          else read_log(spark, env["TIDEMARK_LOG"]))
+    out = env["TIDEMARK_COMPACT_TO"]
+    write_month_partitioned(latest_state(lg), out)
+    log.info("compacted %s into %s", env["TIDEMARK_LOG"], out)
+    return 0
+
+
+COMMANDS = {"sync": run_sync, "verify": run_verify, "compact": run_compact}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Entry point of ``python -m tidemark``; returns the process exit code."""
     argv = sys.argv[1:] if argv is None else argv
     logging.basicConfig(level=logging.INFO, format="%(asctime)s [%(levelname)s] %(message)s")
-    if not argv or argv[0] not in {"sync", "verify"}:
-        print("usage: python -m tidemark {sync|verify}", file=sys.stderr)
+    if not argv or argv[0] not in COMMANDS:
+        print("usage: python -m tidemark {sync|verify|compact}", file=sys.stderr)
         return 2
     spark = build_session(app_name=f"tidemark-{argv[0]}")
     try:
-        return run_sync(spark) if argv[0] == "sync" else run_verify(spark)
+        return COMMANDS[argv[0]](spark)
     except Exception as exc:
         log.error("%s failed: %s", argv[0], exc)
         return 1
