@@ -308,3 +308,19 @@ def test_a_failing_table_does_not_stop_the_others(spark):
            for r in sync_tables(spark, tables, marks, tempfile.mkdtemp(prefix="tidemark-logs-"), store).collect()}
     assert out == {"broken": (0, 0, 0, "failed"), "visits": (0, 1, 7, "ok")}
     assert committed_mark(read_marks(spark, store), "visits") == (7, 1)
+
+
+def test_freshness_boundary_and_empty_log(spark):
+    from tidemark.plans.quality import freshness_check
+    folder = tempfile.mkdtemp(prefix="tidemark-fresh-")
+    rows.log(spark, [{"id": "a", "updated_at": 1_000_000}]).write.parquet(folder + "/visit_log.parquet")
+    at_limit = freshness_check(spark, folder, now_ms=1_000_000 + 3_600_000).first()
+    past_limit = freshness_check(spark, folder, now_ms=1_000_000 + 3_600_001).first()
+    assert (at_limit["lag_ms"], at_limit["stale"], at_limit["future"]) == (3_600_000, False, False)
+    assert (past_limit["lag_ms"], past_limit["stale"]) == (3_600_001, True)
+    ahead = freshness_check(spark, folder, now_ms=999_999).first()
+    assert ahead["future"] is True and ahead["stale"] is False
+    empty = tempfile.mkdtemp(prefix="tidemark-fresh-")
+    rows.log(spark, []).write.parquet(empty + "/visit_log.parquet")
+    got = freshness_check(spark, empty, now_ms=5).first()
+    assert (got["newest_version"], got["stale"], got["future"]) == (None, True, False)
