@@ -141,3 +141,20 @@ def test_store_totals_survive_restarts_and_compaction(spark, sf001):
         if i == 0:
             ap.compact_stream(spark, root, initial, posixpath.join(root, "messages"), 0)
     assert_same_rows(ap.store_totals(initial, deltas), reference_sql("stream_store_points"), sf001)
+
+
+def test_lenient_json_is_quarantined(spark):
+    import datetime as dt
+    # Made-up change messages for the test.
+    payloads = [
+        "{'op':'c','after':{'id':'a','updated_at':1},'ts_ms':1}",
+        '{"op":"c","after":{"id":"b","points":NaN,"updated_at":1},"ts_ms":1}',
+        '{"op":"c","after":{"id":"c","updated_at":1},"ts_ms":1}',
+        '{"op":"x","after":{"id":"d"},"ts_ms":1}',
+        '{"op":"d","before":null,"after":{"id":"e"},"ts_ms":1}',
+    ]
+    when = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    msgs = spark.createDataFrame([("t", 0, i, "k", p, when) for i, p in enumerate(payloads)], ev.MESSAGE_SCHEMA)
+    parsed = ev.parse(msgs)
+    assert [r["id"] for r in ev.typed_events(parsed).collect()] == ["c"]
+    assert sorted(r["log_offset"] for r in ev.malformed(parsed).collect()) == [0, 1, 3, 4]

@@ -46,7 +46,14 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("published_at", T.TimestampType()),
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Strict JSON: no single-quoted strings and no NaN/Infinity literals, which the
+# reader would otherwise accept; anything else unparseable fills CORRUPT.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def parse(messages: DataFrame) -> DataFrame:
