@@ -58,8 +58,10 @@ def default_min_month(log: DataFrame) -> int:
 def retain_months(spark: SparkSession, folder: str, min_month: int | None = None) -> DataFrame:
     """Drop month partitions older than ``min_month`` from a month-partitioned log.
 
-    The month layout is read with a partition filter, so older months are not
-    even listed; the kept months are written as the new table.
+    The dataset's log is one flat table, so it is first laid out by month as
+    the sync jobs store it.  The month layout is then read with a partition
+    filter, so older months are not even listed, and the kept months are
+    written as the new table.
     """
     lg = visit_log(spark, folder)
     min_month = default_min_month(lg) if min_month is None else min_month
@@ -89,7 +91,11 @@ def default_range(log: DataFrame) -> tuple[int, int]:
 
 
 def scan_month_range(spark: SparkSession, folder: str, lo_ms: int | None = None, hi_ms: int | None = None) -> DataFrame:
-    """Stored versions created in [lo_ms, hi_ms), reading only the months it touches."""
+    """Stored versions created in [lo_ms, hi_ms), reading only the months it touches.
+
+    The dataset's log is one flat table, so it is first laid out by month as
+    the sync jobs store it; on a stored log, ``scan_range`` applies directly.
+    """
     lg = visit_log(spark, folder)
     if lo_ms is None or hi_ms is None:
         lo_ms, hi_ms = default_range(lg)
