@@ -158,3 +158,18 @@ def test_lenient_json_is_quarantined(spark):
     parsed = ev.parse(msgs)
     assert [r["id"] for r in ev.typed_events(parsed).collect()] == ["c"]
     assert sorted(r["log_offset"] for r in ev.malformed(parsed).collect()) == [0, 1, 3, 4]
+
+
+def test_kafka_records_map_to_topic_messages(spark):
+    import datetime as dt
+    # Made-up Kafka records for the test.
+    when = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(b"v1", b'{"op":"c","after":{"id":"v1","updated_at":3},"ts_ms":3}', "visits", 2, 10, when, 0),
+         (b"v1", None, "visits", 2, 11, when, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    msgs = ev.from_kafka(records)
+    assert msgs.schema == ev.MESSAGE_SCHEMA
+    parsed = ev.parse(msgs)
+    assert [r["id"] for r in ev.typed_events(parsed).collect()] == ["v1"]
+    assert ev.malformed(parsed).count() == 0

@@ -48,6 +48,23 @@ MESSAGE_SCHEMA = T.StructType([
 
 # Strict JSON: no single-quoted strings and no NaN/Infinity literals, which the
 # reader would otherwise accept; anything else unparseable fills CORRUPT.
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source records as topic messages (``MESSAGE_SCHEMA`` columns).
+
+    ``spark.readStream.format("kafka")`` yields binary ``key`` and ``value``;
+    a NULL value is a tombstone and stays NULL.  The record timestamp is the
+    publish time.
+    """
+    return records.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("partition_no"),
+        F.col("offset").cast("bigint").alias("log_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").cast("timestamp").alias("published_at"),
+    )
+
+
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
