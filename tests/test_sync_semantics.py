@@ -324,3 +324,15 @@ def test_freshness_boundary_and_empty_log(spark):
     rows.log(spark, []).write.parquet(empty + "/visit_log.parquet")
     got = freshness_check(spark, empty, now_ms=5).first()
     assert (got["newest_version"], got["stale"], got["future"]) == (None, True, False)
+
+
+def test_filtered_resolution_never_revives_an_older_matching_version(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.state import current_where
+    lg = rows.log(spark, [{"id": "a", "updated_at": 1, "phone_number": "p1"},
+                          {"id": "a", "updated_at": 2, "phone_number": "p2", "_batch": 2},
+                          {"id": "b", "updated_at": 1, "phone_number": "p1"},
+                          {"id": "c", "updated_at": 5, "phone_number": None}])
+    assert ids(current_where(lg, F.col("phone_number") == "p1")) == ["b"]
+    assert ids(current_where(lg, F.col("phone_number") == "p2")) == ["a"]
+    assert current_where(lg, F.col("phone_number") == "zz").count() == 0

@@ -88,10 +88,14 @@ def recent_visits(current: DataFrame, phone: str, k: int = 3) -> DataFrame:
     )
 
 
+def equality(equals: dict):
+    """All named columns equal their values; NULL never matches."""
+    return reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in equals.items()])
+
+
 def lookup(current: DataFrame, equals: dict) -> DataFrame:
     """Rows whose named columns equal all given values; NULL never matches."""
-    cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in equals.items()])
-    return current.where(cond)
+    return current.where(equality(equals))
 
 
 def window_totals(current: DataFrame, width_ms: int = 86_400_000, time_col: str = "created_at") -> DataFrame:

@@ -51,6 +51,19 @@ def latest_state(log: DataFrame, spec: TableSpec = VISITS, columns: list[str] |
     return top_per_key(log, spec.key, order)
 
 
+def current_where(log: DataFrame, cond, spec: TableSpec = VISITS, columns: list[str] | None = None) -> DataFrame:
+    """Current rows that satisfy ``cond``, resolving only keys that could.
+
+    A key's current row can satisfy ``cond`` only if one of its versions does,
+    so the keys with a matching version are found first (a filtered scan) and
+    only their versions are resolved; the condition is then applied to the
+    current rows, so an older matching version never reappears.  A point
+    lookup shuffles a handful of keys instead of the whole log.
+    """
+    candidates = log.where(cond).select(spec.key).distinct()
+    return latest_state(log.join(candidates, spec.key, "left_semi"), spec, columns).where(cond)
+
+
 def latest_by_argmax(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Current state by aggregation: per key, ``max_by`` of the row by (version, _batch).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import reports
 from tidemark.operators.incremental import high_water_mark as hwm
-from tidemark.operators.state import latest_state
+from tidemark.operators.state import current_where, latest_state
 from tidemark.plans.common import current, live, visit_log, visits
 from tidemark.functions import month_key
 
@@ -52,20 +52,20 @@ def busiest_phone(cur: DataFrame) -> str | None:
 
 def recent_visits_by_phone(spark: SparkSession, folder: str, phone: str | None = None) -> DataFrame:
     """A customer's three most recently updated current visits, by phone number."""
-    cur = current(spark, folder, ["phone_number", "points"])
+    log = visit_log(spark, folder)
     if phone is None:
-        phone = busiest_phone(cur)
-    return reports.recent_visits(cur, phone, 3)
+        phone = busiest_phone(current(spark, folder, ["phone_number"]))
+    matching = current_where(log, F.col("phone_number") == F.lit(phone), columns=["phone_number", "points"])
+    return reports.recent_visits(matching, phone, 3)
 
 
 def visit_lookup(spark: SparkSession, folder: str, equals: dict | None = None) -> DataFrame:
     """Current visits equal on every given column (default: the busiest customer and store)."""
-    cur = current(spark, folder)
     if equals is None:
-        row = (cur.groupBy("customer_id", "store_id").count()
+        row = (current(spark, folder, ["customer_id", "store_id"]).groupBy("customer_id", "store_id").count()
                .orderBy(F.desc("count"), "customer_id", "store_id").first())
         equals = {"customer_id": row["customer_id"], "store_id": row["store_id"]}
-    return reports.lookup(cur, equals)
+    return current_where(visit_log(spark, folder), reports.equality(equals))
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
