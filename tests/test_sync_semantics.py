@@ -336,3 +336,17 @@ def test_filtered_resolution_never_revives_an_older_matching_version(spark):
     assert ids(current_where(lg, F.col("phone_number") == "p1")) == ["b"]
     assert ids(current_where(lg, F.col("phone_number") == "p2")) == ["a"]
     assert current_where(lg, F.col("phone_number") == "zz").count() == 0
+
+
+def test_changes_between_runs_consider_only_later_rows(spark):
+    from tidemark.operators.state import changes_between
+    lg = rows.log(spark, [{"id": "still", "updated_at": 1, "_batch": 1},
+                          {"id": "replayed", "updated_at": 3, "_batch": 1},
+                          {"id": "replayed", "updated_at": 3, "_batch": 3},
+                          {"id": "updated", "updated_at": 1, "_batch": 1},
+                          {"id": "updated", "updated_at": 4, "_batch": 3},
+                          {"id": "new", "updated_at": 5, "_batch": 2},
+                          {"id": "late", "updated_at": 9, "_batch": 4}])
+    got = {r["id"]: (r["old_updated_at"], r["updated_at"]) for r in changes_between(lg, 1, 3).collect()}
+    assert got == {"updated": (1, 4), "new": (None, 5)}
+    assert sorted(r["id"] for r in changes_between(lg, 1).collect()) == ["late", "new", "updated"]

@@ -103,6 +103,22 @@ def version_history(log: DataFrame, cols: list[str], spec: TableSpec = VISITS) -
     return v.select(*out)
 
 
+def changes_between(log: DataFrame, b1: int, b2: int | None = None, spec: TableSpec = VISITS) -> DataFrame:
+    """Keys whose state after run ``b2`` (default: the last) differs from after ``b1``.
+
+    Only keys with a row written in runs (b1, b2] can differ, so both states
+    are resolved for those keys alone; a feed since a recent run touches a
+    small share of the log.  Columns as in :func:`state_changes`.
+    """
+    later = F.col(BATCH_COL) > F.lit(b1)
+    if b2 is not None:
+        later = later & (F.col(BATCH_COL) <= F.lit(b2))
+    touched = log.where(later).select(spec.key).distinct()
+    scoped = log.join(touched, spec.key, "left_semi")
+    new = latest_state(scoped, spec) if b2 is None else state_as_of(scoped, b2, spec)
+    return state_changes(state_as_of(scoped, b1, spec), new, spec)
+
+
 def state_changes(old: DataFrame, new: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Keys whose state row in ``new`` differs in version from ``old``, or is new.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.operators.marks import latest_marks as latest
-from tidemark.operators.state import latest_state, state_as_of, state_changes, version_history as vh
+from tidemark.operators.state import changes_between, state_as_of, version_history as vh
 from tidemark.plans.common import max_of, visit_log
 from tidemark.sources.tables import read_table
 from tidemark.spec import BATCH_COL, VISITS
@@ -29,7 +29,7 @@ def changes_between_batches(spark: SparkSession, folder: str, b1: int | None = N
     lg = visit_log(spark, folder)
     b1 = middle_batch(lg) if b1 is None else b1
     b2 = (max_of(lg, BATCH_COL) or 0) if b2 is None else b2
-    j = state_changes(state_as_of(lg, b1), state_as_of(lg, b2))
+    j = changes_between(lg, b1, b2)
     return j.select(
         "id",
         F.when(F.col("old_id").isNull(), F.lit("inserted")).otherwise(F.lit("updated")).alias("change_kind"),
@@ -43,7 +43,7 @@ def change_feed_since_batch(spark: SparkSession, folder: str, batch: int | None
     """Inserts, updates and soft deletes since run ``batch``, as full new rows."""
     lg = visit_log(spark, folder)
     b = middle_batch(lg) if batch is None else batch
-    j = state_changes(state_as_of(lg, b), latest_state(lg))
+    j = changes_between(lg, b)
     kind = (F.when(F.col("old_id").isNull(), F.lit("insert"))
             .when((F.col("is_deleted") == 1) & ~F.col("old_is_deleted").eqNullSafe(F.lit(1)), F.lit("soft_delete"))
             .otherwise(F.lit("update")))
