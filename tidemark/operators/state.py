@@ -103,7 +103,8 @@ def version_history(log: DataFrame, cols: list[str], spec: TableSpec = VISITS) -
     return v.select(*out)
 
 
-def changes_between(log: DataFrame, b1: int, b2: int | None = None, spec: TableSpec = VISITS) -> DataFrame:
+def changes_between(log: DataFrame, b1: int, b2: int | None = None, spec: TableSpec = VISITS,
+                    keep_old: tuple[str, ...] = ("points", "is_deleted")) -> DataFrame:
     """Keys whose state after run ``b2`` (default: the last) differs from after ``b1``.
 
     Only keys with a row written in runs (b1, b2] can differ, so both states
@@ -116,18 +117,21 @@ def changes_between(log: DataFrame, b1: int, b2: int | None = None, spec: TableS
     touched = log.where(later).select(spec.key).distinct()
     scoped = log.join(touched, spec.key, "left_semi")
     new = latest_state(scoped, spec) if b2 is None else state_as_of(scoped, b2, spec)
-    return state_changes(state_as_of(scoped, b1, spec), new, spec)
+    return state_changes(state_as_of(scoped, b1, spec), new, spec, keep_old)
 
 
-def state_changes(old: DataFrame, new: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
+def state_changes(old: DataFrame, new: DataFrame, spec: TableSpec = VISITS,
+                  keep_old: tuple[str, ...] = ("points", "is_deleted")) -> DataFrame:
     """Keys whose state row in ``new`` differs in version from ``old``, or is new.
 
     Both inputs are resolved states (one row per key).  Returns ``new``'s rows
-    joined with ``old``'s columns prefixed ``old_``; ``old_`` columns are NULL
-    for inserted keys.  Both sides are hash-partitioned on the key already, so
+    with ``old_<key>``, ``old_<version>`` and ``old_<c>`` for ``c`` in
+    ``keep_old``; they are NULL for inserted keys.  Only the old columns asked
+    for are carried (fewer aliases also keep the optimizer's constraint
+    inference small).  Both sides are hash-partitioned on the key already, so
     the left join adds no shuffle beyond the state resolutions.
     """
-    o = old.select([F.col(c).alias(f"old_{c}") for c in old.columns])
+    o = old.select([F.col(c).alias(f"old_{c}") for c in dict.fromkeys([spec.key, spec.version, *keep_old])])
     j = new.join(o, new[spec.key] == o[f"old_{spec.key}"], "left")
     return j.where(
         F.col(f"old_{spec.key}").isNull() | (F.col(spec.version) != F.col(f"old_{spec.version}"))
