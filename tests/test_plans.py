@@ -56,3 +56,22 @@ def test_no_job_plans_a_cartesian_product_or_nested_loop_join(spark, sf001):
         if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
             offenders.append(name)
     assert offenders == []
+
+
+def test_reclustered_files_are_globally_ordered_by_store_then_time(spark, sf001):
+    import pyarrow.parquet as pq
+    from tidemark.plans import maintenance
+    # Keep every range partition as its own file so ordering across files is exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = maintenance.recluster_by_store(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(out.inputFiles(), key=lambda f: f.rsplit("/", 1)[-1])
+    keys = []
+    for f in files:
+        t = pq.read_table(f.replace("file://", ""), columns=["store_id", "created_at"]).to_pylist()
+        keys += [(r["store_id"], r["created_at"] is not None, r["created_at"] or 0) for r in t]
+    assert len(files) > 1
+    assert keys == sorted(keys)
+    assert len(keys) == spark.read.parquet(os.path.join(sf001, "visit_log.parquet")).count()
