@@ -75,3 +75,25 @@ def test_reclustered_files_are_globally_ordered_by_store_then_time(spark, sf001)
     assert len(files) > 1
     assert keys == sorted(keys)
     assert len(keys) == spark.read.parquet(os.path.join(sf001, "visit_log.parquet")).count()
+
+
+def test_month_partitioned_writes_are_key_sorted_per_file(spark, sf001):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from tidemark.operators.incremental import delta_batch
+    from tidemark.operators.sync import write_observed
+    from tidemark.sources.logstore import write_month_partitioned
+    src = spark.read.parquet(os.path.join(sf001, "visits.parquet"))
+    log_root = tempfile.mkdtemp(prefix="tidemark-log-")
+    write_observed(delta_batch(src, 0, 1), log_root, 1)
+    table = tempfile.mkdtemp(prefix="tidemark-months-") + "/t"
+    write_month_partitioned(spark.read.parquet(os.path.join(sf001, "visit_log.parquet")), table)
+    for root in (log_root, table):
+        files = glob.glob(os.path.join(root, "**", "*.parquet"), recursive=True)
+        assert files and all("/created_month=" in f for f in files)
+        for f in files:
+            ids = pq.read_table(f, columns=["id"]).column("id").to_pylist()
+            assert ids == sorted(ids)
