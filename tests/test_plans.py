@@ -97,3 +97,23 @@ def test_month_partitioned_writes_are_key_sorted_per_file(spark, sf001):
         for f in files:
             ids = pq.read_table(f, columns=["id"]).column("id").to_pylist()
             assert ids == sorted(ids)
+
+
+def test_retention_keeps_no_month_folder_below_the_cut(spark, sf001):
+    import re
+    from tidemark.plans import maintenance
+    out = maintenance.retain_months(spark, sf001, min_month=202508)
+    months = {int(m) for f in out.inputFiles() for m in re.findall(r"created_month=(\d+)", f)}
+    assert months and min(months) >= 202508
+
+
+def test_purge_reports_the_purged_ids(spark, sf001, caplog):
+    import logging
+
+    from tests.compare import duck_views
+    from tidemark.plans import maintenance
+    with caplog.at_level(logging.INFO, logger="tidemark.jobs"):
+        maintenance.purge_hard_deletes(spark, sf001)
+    expected = duck_views(sf001).execute(
+        "SELECT count(DISTINCT id) FROM visit_log WHERE id NOT IN (SELECT id FROM visits)").fetchone()[0]
+    assert f"purged {expected} ids" in caplog.text
