@@ -350,3 +350,17 @@ def test_changes_between_runs_consider_only_later_rows(spark):
     got = {r["id"]: (r["old_updated_at"], r["updated_at"]) for r in changes_between(lg, 1, 3).collect()}
     assert got == {"updated": (1, 4), "new": (None, 5)}
     assert sorted(r["id"] for r in changes_between(lg, 1).collect()) == ["late", "new", "updated"]
+
+
+def test_checksums_tell_null_placement_and_single_changes_apart(spark):
+    from pyspark.sql import functions as F
+    from tidemark.functions import row_checksum
+    from tidemark.operators.quality import month_checksums
+    pairs = spark.createDataFrame([("a", None), (None, "a"), ("", None), (None, None)], "x string, y string")
+    sums = [r[0] for r in pairs.select(row_checksum(["x", "y"])).collect()]
+    assert len(set(sums)) == 4
+    a = rows.log(spark, [{"id": "a", "created_at": 5, "points": 1.0}, {"id": "b", "created_at": 6}])
+    b = a.withColumn("points", F.when(F.col("id") == "a", F.lit(2.0)).otherwise(F.col("points")))
+    ca = {r["created_month"]: (r["rows"], r["checksum"]) for r in month_checksums(a, a.columns).collect()}
+    cb = {r["created_month"]: (r["rows"], r["checksum"]) for r in month_checksums(b, b.columns).collect()}
+    assert ca.keys() == cb.keys() and all(ca[m][0] == cb[m][0] for m in ca) and ca != cb
