@@ -56,11 +56,24 @@ def latest_attempt(spark: SparkSession, parent: str) -> str | None:
 
 
 def latest_per_partition(spark: SparkSession, root: str, column: str) -> dict[int, str]:
-    """For each ``<column>=<n>`` folder under ``root``, its newest finished attempt."""
-    out = {}
-    for name, full in list_dirs(spark, root):
-        if name.startswith(f"{column}="):
-            path = latest_attempt(spark, full)
-            if path is not None:
-                out[int(name.split("=", 1)[1])] = path
-    return out
+    """For each ``<column>=<n>`` folder under ``root``, its newest finished attempt.
+
+    One glob lists every finished attempt (its ``_SUCCESS`` marker) at once,
+    rather than one listing per partition, which matters on object stores
+    with thousands of runs.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f"{column}=*", f"{ATTEMPT}=*", "_SUCCESS"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    best: dict[int, tuple[str, str]] = {}
+    for st in found:
+        attempt = st.getPath().getParent()
+        part = attempt.getParent().getName()
+        if not part.startswith(f"{column}="):
+            continue
+        key = int(part.split("=", 1)[1])
+        cand = (attempt.getName(), attempt.toString())
+        if key not in best or cand > best[key]:
+            best[key] = cand
+    return {k: v[1] for k, v in best.items()}
