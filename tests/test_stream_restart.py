@@ -173,3 +173,11 @@ def test_kafka_records_map_to_topic_messages(spark):
     parsed = ev.parse(msgs)
     assert [r["id"] for r in ev.typed_events(parsed).collect()] == ["v1"]
     assert ev.malformed(parsed).count() == 0
+
+
+def test_topic_stored_as_a_folder_of_part_files(spark, sf001):
+    from tidemark.plans import stream
+    folder = tempfile.mkdtemp(prefix="tidemark-folder-")
+    spark.read.parquet(os.path.join(sf001, "visit_changes.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "visit_changes.parquet"))
+    assert_same_rows(stream.stream_partition_lag(spark, folder), reference_sql("stream_partition_lag"), sf001)
