@@ -117,3 +117,19 @@ def test_purge_reports_the_purged_ids(spark, sf001, caplog):
     expected = duck_views(sf001).execute(
         "SELECT count(DISTINCT id) FROM visit_log WHERE id NOT IN (SELECT id FROM visits)").fetchone()[0]
     assert f"purged {expected} ids" in caplog.text
+
+
+def test_month_range_scan_reads_only_the_covered_month(spark, sf001):
+    import re
+
+    from tests.compare import duck_views
+    from tidemark.plans import maintenance
+    lo, hi = 1756684800000, 1759276800000  # 2025-09-01 and 2025-10-01, UTC
+    out = maintenance.scan_month_range(spark, sf001, lo, hi)
+    scan = [ln for ln in plan_of(out).splitlines() if "FileScan parquet" in ln][0]
+    partition_filters = scan.split("PartitionFilters: ")[1].split("], ")[0]
+    bounds = re.findall(r"created_month#\d+ (>=|<=) (\d+)", partition_filters)
+    assert sorted(bounds) == [("<=", "202509"), (">=", "202509")], partition_filters
+    expected = duck_views(sf001).execute(
+        f"SELECT count(*) FROM visit_log WHERE created_at >= {lo} AND created_at < {hi}").fetchone()[0]
+    assert out.count() == expected > 0
