@@ -364,3 +364,16 @@ def test_checksums_tell_null_placement_and_single_changes_apart(spark):
     ca = {r["created_month"]: (r["rows"], r["checksum"]) for r in month_checksums(a, a.columns).collect()}
     cb = {r["created_month"]: (r["rows"], r["checksum"]) for r in month_checksums(b, b.columns).collect()}
     assert ca.keys() == cb.keys() and all(ca[m][0] == cb[m][0] for m in ca) and ca != cb
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_epoch_of_wall_clock_dates_is_utc_in_any_zone(spark, zone):
+    import datetime as dt
+    from tidemark.functions.columns import epoch_ms_utc
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(dt.datetime(1998, 10, 3),)], "d timestamp_ntz")
+        assert df.select(epoch_ms_utc("d", df.schema["d"].dataType)).first()[0] == 907372800000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
