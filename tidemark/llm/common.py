@@ -15,6 +15,8 @@ from tidemark.session import fresh_path
 #: Odd 64-bit multipliers that combine and mix hashes.
 MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Texts sent to Python at once.
+BATCH_ROWS = 500
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -28,6 +30,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(df: DataFrame) -> DataFrame:
+    """The rows, with at most ``BATCH_ROWS`` of them sent to Python at once.
+
+    A batch of long texts takes memory in the JVM and in Python, several times
+    over.  The session's setting is changed only where it is Spark's default.
+    """
+    conf = df.sparkSession.conf
+    if conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return df
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The column's texts as UTF-8 bytes, without decoding them."""
     return column.cast(pa.binary()).to_pylist()

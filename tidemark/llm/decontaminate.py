@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import batch, beside, stored, utf8, with_first
+from tidemark.llm.common import batch, beside, short_batches, stored, utf8, with_first
 
 #: Bytes of benchmark windows held by one search pass; more windows take more passes.
 PASS_BYTES = 32 << 20
@@ -137,7 +137,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> D
     whose hits are merged.  ``doc_id`` is handed on and may have any type.  Null texts have no words; items without words or
     without an item_id match nothing.  Rows are returned as often as they come.
     """
-    documents = documents.select("doc_id", "text")
+    documents = short_batches(documents.select("doc_id", "text"))
     windows = stored(items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
                      .mapInArrow(_windows(window), "window binary, item_id long").distinct(), "windows")
     held = windows.agg(F.coalesce(F.sum(F.length("window") + 100), F.lit(0))).first()[0]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import batch, beside, with_first
+from tidemark.llm.common import batch, beside, short_batches, with_first
 
 #: Byte symbols: blank for ASCII other than letters, a to z, and non-ASCII bytes in 37 classes.
 SYMBOLS = 64
@@ -78,8 +78,8 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     All rows count; rows without a language or a text are ignored.  Tasks send
     sums, so the model takes at most 64^3 numbers per language on the driver.
     """
-    sums = (labelled.where("lang is not null and text is not null").select("lang", "text")
-            .mapInArrow(_count, "lang string, gram int, seen long").groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
+    texts = short_batches(labelled.where("lang is not null and text is not null").select("lang", "text"))
+    sums = (texts.mapInArrow(_count, "lang string, gram int, seen long").groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
     tables: dict[str, np.ndarray] = {}
     rows = sums.toPandas()
     for lang, found in rows.groupby("lang"):
@@ -118,7 +118,7 @@ def predict(documents: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
     names = sorted(tables)
     costs = np.stack([tables[n] for n in names], axis=1).astype(np.float32) if names else None
     model = documents.sparkSession.sparkContext.broadcast((names, costs))
-    documents = documents.select("doc_id", "text")
+    documents = short_batches(documents.select("doc_id", "text"))
     return documents.mapInArrow(_predict(model), beside(documents, "lang_pred string, score double"))
 
 

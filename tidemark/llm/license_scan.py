@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import MIX_A, MIX_B, batch, utf8, word_hashes
+from tidemark.llm.common import MIX_A, MIX_B, batch, short_batches, utf8, word_hashes
 from tidemark.llm.decontaminate import words
 
 #: Statements and notices by which texts declare their license.
@@ -127,4 +127,4 @@ def licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, covera
         for mark, at in zip(*fingerprints(word_hashes(template))):
             holders[int(mark)].append((name, int(at)))
     index = documents.sparkSession.sparkContext.broadcast((held, dict(holders)))
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan(index, coverage), MATCHES_DDL)
+    return short_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(_scan(index, coverage), MATCHES_DDL)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import batch, linked_groups, shingles, stored, utf8
+from tidemark.llm.common import batch, linked_groups, shingles, short_batches, stored, utf8
 from tidemark.llm.graph import components
 
 #: Hash functions of a signature; each gives a minimum and a maximum.
@@ -124,7 +124,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     nothing.  Rows without a doc_id are kept and have no component.  Repeated
     rows give repeated results; other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = short_batches(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     signed = stored(documents.mapInArrow(
         _sign(width), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     first = signed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import batch
+from tidemark.llm.common import batch, short_batches
 
 #: Statistics of a document, in order.
 FEATURES = ("log_words", "word_length", "upper", "digits", "symbols", "bars", "lines", "stops",
@@ -57,7 +57,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def measure(documents: DataFrame) -> DataFrame:
     """``doc_id, stats`` for every row of ``documents(doc_id, text)``; a null text counts as empty."""
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_measure, "doc_id long, stats array<double>")
+    return short_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(_measure, "doc_id long, stats array<double>")
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

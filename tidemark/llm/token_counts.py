@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import batch
+from tidemark.llm.common import batch, short_batches
 
 #: Characters of a chunk; texts up to this length are encoded whole.
 CHUNK = 32_768
@@ -106,5 +106,5 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return short_batches(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
         _count(model), "doc_id long, n_bytes long, n_tokens long")
