@@ -44,7 +44,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     found = stored(near_copies(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("found_id"))
                    .agg(F.min("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
     again = found.where("kept")
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti").union(
+    return docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left_anti").union(
         docs.join(again, docs["doc_id"] == again["found_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
@@ -68,7 +68,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     plan = stored(mixed(docs, most=MOST_REPEATS).where("taken > 0")
                   .groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("taken").alias("taken")), "mix")
     rows = docs.select(F.col("doc_id").alias("row_id"), F.struct(*[F.col(c) for c in docs.columns if c != "taken"]).alias("row"))
-    return rows.join(plan, F.col("row_id").eqNullSafe(F.col("mixed_id"))).select("row.*", "taken")
+    return rows.join(plan.hint("merge"), F.col("row_id").eqNullSafe(F.col("mixed_id"))).select("row.*", "taken")
 
 
 STAGES = [

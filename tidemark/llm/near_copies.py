@@ -145,12 +145,13 @@ def _links(documents: DataFrame, groups: DataFrame, width: int, percent: int) ->
     """Links between the members of each candidate group, reduced to spanning forests.
 
     A group of several tiles is compared by pairs of tiles, which also cover the
-    pairs within a tile; a group of one tile is compared once.
+    pairs within a tile; a group of one tile is compared once.  Texts are always
+    joined by sorting, so memory and shuffles follow the input at every size.
     """
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = groups.join(tiles, "component").select(
         "id", "component", "tiles", F.pmod(F.xxhash64("id"), "tiles").cast("int").alias("tile"))
-    return (documents.join(placed, F.col("doc_id") == F.col("id"))
+    return (documents.join(placed.hint("merge"), F.col("doc_id") == F.col("id"))
             .select("id", "text", "component", "tiles", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
             .where("tiles = 1 or other <> tile")
             .select("id", "text", "component", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
