@@ -81,26 +81,18 @@ def test_delete_then_late_update_keeps_the_delete(spark):
     assert ev.malformed(ev.parse(msgs)).count() == 1
 
 
-def test_stateful_stream_reports_resume_from_their_checkpoint(spark, sf001):
-    from tidemark.streaming import reports as rp
-    from tidemark.streaming.sinks import epoch_writer, latest_per_key, read_epochs, run_to_end
+def test_stream_reports_resume_from_their_checkpoint(spark, sf001):
+    from tidemark.plans.stream import deliveries
+    from tidemark.streaming.reports import window_counts
     _, dirs = _split_topic(spark, sf001, 3)
     landing = tempfile.mkdtemp(prefix="tidemark-landing-")
     root = tempfile.mkdtemp(prefix="tidemark-counts-")
-    sink, checkpoint = posixpath.join(root, "changelog"), posixpath.join(root, "checkpoint")
-
-    def run():
-        stream = rp.window_counts(spark.readStream.schema(ev.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-                                  .parquet(landing))
-        run_to_end(stream.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), checkpoint)
-
     for i, d in enumerate(dirs):
         for name in os.listdir(d):
             if name.endswith(".parquet"):
                 shutil.copy(os.path.join(d, name), os.path.join(landing, f"{i}-{name}"))
-        run()
-    schema = rp.window_counts(spark.createDataFrame([], ev.MESSAGE_SCHEMA)).schema
-    result = latest_per_key(read_epochs(spark, sink, schema), ["window_start", "op"])
+        topic = spark.readStream.schema(ev.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        result = window_counts(deliveries(spark, topic, root))
     assert_same_rows(result, reference_sql("stream_change_counts"), sf001)
 
 

@@ -9,8 +9,8 @@ Settings come from the environment:
   batch on rerun and commits the new mark after the data; verify reads only
   committed batches.  Without it, the mark is the greatest version in the log.
 - ``TIDEMARK_LOOKBACK_MS``: lower the mark by this many ms (sync, default 0).
-- ``TIDEMARK_COMPACT_TO``: new folder for the compacted log (compact); the
-  input log is left as it is.
+- ``TIDEMARK_COMPACT_TO``: folder for the compacted log (compact), a new one or
+  the log's own; nothing is deleted.
 
 ``sync`` logs the mark and the number of rows written; ``verify`` prints the
 verification reports.  Both exit non-zero on failure, ``verify`` also when
@@ -24,11 +24,13 @@ import os
 import sys
 
 from tidemark.operators import reports
+from tidemark.operators.marks import committed_mark, read_marks
 from tidemark.operators.state import latest_state
 from tidemark.operators.sync import committed_log, resume_once, sync_once
-from tidemark.session import build_session
+from tidemark.session import build_session, fresh_path
 from tidemark.sources.attempts import path_exists
-from tidemark.sources.logstore import read_log, write_month_partitioned
+from tidemark.sources.logstore import compact, read_log
+from tidemark.spec import VISITS
 
 log = logging.getLogger("tidemark")
 
@@ -60,10 +62,12 @@ def run_verify(spark, env=os.environ) -> int:
         ("Row counts", reports.log_counts(lg, cur)),
         ("Earliest visits", reports.earliest_visits(cur)),
         ("Points by phone", reports.points_by_phone(cur)),
-        ("Ids stored more than once", reports.duplicate_versions(lg)),
     ]:
         print(f"--- {title} ---")
         df.show(20, truncate=False)
+    repeated = fresh_path(spark, "repeated_ids")
+    reports.duplicate_versions(lg).write.parquet(repeated)
+    print(f"--- Ids stored more than once --- {spark.read.parquet(repeated).count()}, all listed in {repeated}")
     summary = reports.verification_summary(lg, cur).first()
     print(f"--- Summary --- total_rows={summary['total_rows']} distinct_ids={summary['distinct_ids']} "
           f"duplicate_ids={summary['duplicate_ids']} passed={summary['passed']}")
@@ -71,11 +75,10 @@ def run_verify(spark, env=os.environ) -> int:
 
 
 def run_compact(spark, env=os.environ) -> int:
-    """Write the log's winning version of every key to a new month-partitioned table."""
-    lg = (committed_log(spark, env["TIDEMARK_LOG"], env["TIDEMARK_MARKS"]) if env.get("TIDEMARK_MARKS")
-          else read_log(spark, env["TIDEMARK_LOG"]))
+    """Write the log's winning version of every key as the base of a log that sync and verify can go on with."""
+    committed = committed_mark(read_marks(spark, env["TIDEMARK_MARKS"]), VISITS.name)[1] if env.get("TIDEMARK_MARKS") else None
     out = env["TIDEMARK_COMPACT_TO"]
-    write_month_partitioned(latest_state(lg), out)
+    compact(spark, env["TIDEMARK_LOG"], out, committed_batch=committed)
     log.info("compacted %s into %s", env["TIDEMARK_LOG"], out)
     return 0
 

@@ -130,9 +130,9 @@ def month_reload(src: DataFrame, months: list[int] | None, batch: int, spec: Tab
 def store_marks(log: DataFrame, stores: list[str], spec: TableSpec = VISITS, group: str = "store_id") -> DataFrame:
     """Per chosen group value, the greatest version in the log (0 if none).
 
-    The result has at most ``len(stores)`` rows, so it is safe to broadcast.
+    A value listed more than once has one mark.
     """
-    seeds = log.sparkSession.createDataFrame([(s,) for s in stores], f"{group} string")
+    seeds = log.sparkSession.createDataFrame([(s,) for s in dict.fromkeys(stores)], f"{group} string")
     marks = log.where(F.col(group).isin(stores)).groupBy(group).agg(F.max(spec.version).alias("_mark"))
     return seeds.join(marks, group, "left").select(group, F.coalesce("_mark", F.lit(0)).cast("bigint").alias("_mark"))
 
@@ -141,7 +141,7 @@ def subset_delta(src: DataFrame, log: DataFrame, stores: list[str], batch: int,
                  group: str = "store_id") -> DataFrame:
     """Delta of the chosen groups only, each against its own mark."""
     marks = store_marks(log, stores, spec, group)
-    rows = src.where(F.col(group).isin(stores)).join(F.broadcast(marks), group, "inner")
+    rows = src.where(F.col(group).isin(stores)).join(marks, group, "inner")
     rows = rows.where(changed_predicate(F.col("_mark"), spec)).drop("_mark")
     return conform(rows, spec).withColumn(BATCH_COL, F.lit(int(batch)).cast("bigint"))
 

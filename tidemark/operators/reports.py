@@ -207,34 +207,17 @@ def versions_histogram(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int]) -> DataFrame:
-    """Exact nearest-rank percentiles per group: the value at rank ceil(p/100 * n).
-
-    No group is ever gathered in one task: rows are range-partitioned and
-    sorted on (group, value) across all tasks (a large group spans many), each
-    row gets its position within its task, and a small table of row counts per
-    (task, group) turns positions into ranks within the group.  Only the rows
-    at the wanted ranks are kept.  Tasks hold contiguous ranges, so the count
-    table has fewer than tasks + groups rows; adaptive execution broadcasts
-    it after measuring it.
+    """Exact nearest-rank percentiles per group: the smallest value that at least p% of the rows do not exceed.
+
+    Rows are counted per distinct value first, so equal values, however many,
+    are one row; running totals of the counts then give the ranks.
     """
-    s = (values.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
-         .withColumn("_task", F.spark_partition_id())
-         .withColumn("_pos", F.monotonically_increasing_id()))
-    per_task = s.groupBy("_task", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(
-        "_task", group, "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
-    )
-    ranked = s.join(offsets, ["_task", group]).select(
-        group, value, "_total", (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).alias("_rank"))
-    targets = {p: (F.col("_total") * F.lit(p) + F.lit(99)) / F.lit(100) for p in percents}
-    hits = ranked.where(reduce(lambda a, b: a | b,
-                               [F.col("_rank") == F.floor(t) for t in targets.values()]))
-    return hits.groupBy(group).agg(*[
-        F.max(F.when(F.col("_rank") == F.floor(t), F.col(value))).alias(f"p{p}") for p, t in targets.items()
-    ])
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(group).orderBy(value)
+    ranked = counts.select(group, value, F.sum("_n").over(upto).alias("_upto"),
+                           F.sum("_n").over(Window.partitionBy(group)).alias("_total"))
+    return ranked.groupBy(group).agg(*[
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_total") * p, F.col(value))).alias(f"p{p}") for p in percents])
 
 
 def update_latency(src: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.incremental import delta_batch, read_mark
+from tidemark.operators.incremental import delta_batch, month_reload, read_mark
 from tidemark.operators.marks import commit_mark, committed_mark, read_marks
 from tidemark.sources.attempts import path_exists
-from tidemark.sources.logstore import read_batch, read_log, write_batch
+from tidemark.sources.logstore import last_batch, read_batch, read_log, write_batch
 from tidemark.spec import BATCH_COL, TableSpec, VISITS
 
 log = logging.getLogger("tidemark.sync")
@@ -40,9 +40,11 @@ def write_observed(delta: DataFrame, root: str, batch: int, spec: TableSpec = VI
     """Write a batch; return (rows written, greatest version written).
 
     Both figures are read back from the written files (two columns of the new
-    batch only), so the source is read once and the count is exactly what
-    reached storage.  An empty delta writes no data files.
+    batch only), so the count is exactly what reached storage.  An empty delta
+    writes nothing, unless it replaces an earlier attempt of the same batch.
     """
+    if delta.isEmpty() and read_batch(delta.sparkSession, root, batch) is None:
+        return 0, None
     path = write_batch(delta, root, batch, spec, max_rows_per_file)
     schema = T.StructType([f for f in delta.schema.fields if f.name != BATCH_COL])
     written = delta.sparkSession.read.schema(schema).parquet(path)
@@ -60,6 +62,7 @@ def sync_once(src: DataFrame, log_df: DataFrame, sink_root: str, spec: TableSpec
     committed after the data.
     """
     mark, batch = (0, 1) if log_df is None else read_mark(log_df, spec)
+    batch = max(batch, last_batch(src.sparkSession, sink_root) + 1) if log_df is not None else batch
     delta = delta_batch(src, mark, batch, spec, lookback_ms)
     rows, top = write_observed(delta, sink_root, batch, spec, max_rows_per_file)
     mark_after = max(mark, top or 0)
@@ -112,6 +115,22 @@ def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec
     return SyncResult(spec.name, mark, batch, rows, after)
 
 
+def backfill_once(src: DataFrame, months: list[int] | None, log_root: str, mark_store: str,
+                  spec: TableSpec = VISITS) -> SyncResult:
+    """Reload creation months of the source as a committed batch that leaves the mark as it is.
+
+    The next :func:`resume_once` starts from the same mark as without the
+    backfill, so changes of other months that no run has copied yet are not
+    skipped, and the reloaded rows stay.
+    """
+    spark = src.sparkSession
+    mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
+        else (0, 0)
+    rows, _ = write_observed(month_reload(src, months, committed + 1, spec), log_root, committed + 1, spec)
+    commit_mark(spark, mark_store, spec.name, mark, committed + 1)
+    return SyncResult(spec.name, mark, committed + 1, rows, mark)
+
+
 def committed_log(spark: SparkSession, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> DataFrame:
     """The stored log without batches newer than the last committed one."""
     _, committed = committed_mark(read_marks(spark, mark_store), spec.name)

@@ -85,7 +85,7 @@ def recluster_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_range(log: DataFrame) -> tuple[int, int]:
-    """Default scan range: the 30 days before the latest creation time."""
+    """Default scan range, for each bound that is not given: the 30 days before the latest creation time."""
     hi = max_of(log, "created_at") or 0
     return hi - 30 * DAY_MS, hi
 
@@ -98,7 +98,8 @@ def scan_month_range(spark: SparkSession, folder: str, lo_ms: int | None = None,
     """
     lg = visit_log(spark, folder)
     if lo_ms is None or hi_ms is None:
-        lo_ms, hi_ms = default_range(lg)
+        lo, hi = default_range(lg)
+        lo_ms, hi_ms = (lo if lo_ms is None else lo_ms), (hi if hi_ms is None else hi_ms)
     laid_out = month_store(spark, lg, "visit_log_by_month")
     return scan_range(spark.read.parquet(laid_out), lo_ms, hi_ms).select(*LOG_COLUMNS)
 

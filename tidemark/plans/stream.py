@@ -107,30 +107,33 @@ def parse_change_events(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col(ev.KIND) == "event").drop(ev.KIND, "_epoch")
 
 
-def _first_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_path(spark, "stream_dedup")
-    stream = rp.first_deliveries(read_topic(spark, folder))
-    schema = rp.first_deliveries(spark.createDataFrame([], ev.MESSAGE_SCHEMA)).schema
-    return latest_per_key(_run_changelog(spark, stream, root, schema), ["_pkey"])
+def deliveries(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """Each distinct valid payload of a topic stream once, as its earliest delivery.
+
+    Micro-batches only append, so no state is held and no event is ever too
+    late; a stopped stream resumes from its checkpoint under ``root``.
+    """
+    root = root or fresh_path(spark, "stream_events")
+    sink = posixpath.join(root, "events")
+    run_to_end(rp.valid_events(messages).writeStream.foreachBatch(epoch_writer(sink)), posixpath.join(root, "checkpoint"))
+    schema = rp.valid_events(spark.createDataFrame([], ev.MESSAGE_SCHEMA)).schema
+    return rp.first_deliveries(read_epochs(spark, sink, schema))
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct valid payload once, as its earliest delivery."""
-    return _first_deliveries(spark, folder).select("partition_no", "log_offset", "published_at", "id", "op", "ts_ms")
+    return deliveries(spark, read_topic(spark, folder)).select("partition_no", "log_offset", "published_at", "id", "op", "ts_ms")
 
 
 def stream_late_events(spark: SparkSession, folder: str, late_ms: int = rp.LATE_MS) -> DataFrame:
     """Kept events published more than ``late_ms`` after they happened."""
-    d = _first_deliveries(spark, folder).where(F.col("delay_ms") > F.lit(late_ms))
+    d = deliveries(spark, read_topic(spark, folder)).where(F.col("delay_ms") > F.lit(late_ms))
     return d.select("partition_no", "log_offset", "id", "op", "ts_ms", "delay_ms")
 
 
 def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts, updates and deletes per 30-minute event-time window, late events left out."""
-    root = fresh_path(spark, "stream_counts")
-    stream = rp.window_counts(read_topic(spark, folder))
-    schema = rp.window_counts(spark.createDataFrame([], ev.MESSAGE_SCHEMA)).schema
-    return latest_per_key(_run_changelog(spark, stream, root, schema), ["window_start", "op"])
+    return rp.window_counts(deliveries(spark, read_topic(spark, folder)))
 
 
 def stream_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +145,6 @@ def stream_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-
 def quarantined_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed change payloads with their partition and offset, for triage."""
     root = fresh_path(spark, "quarantine")

@@ -162,8 +162,8 @@ def parallel_range_extract(spark: SparkSession, folder: str, column: str = "crea
     if lo is None or hi is None:
         r = src.agg(F.min(column), F.max(column)).first()
         span = (r[1] - r[0]) if r[0] is not None else 0
-        lo = r[0] + span // 4 if r[0] is not None else 0
-        hi = r[1] - span // 4 if r[1] is not None else 1
+        lo = lo if lo is not None else r[0] + span // 4 if r[0] is not None else 0
+        hi = hi if hi is not None else r[1] - span // 4 if r[1] is not None else 1
     return range_scan(src, column, int(lo), int(hi), ranges)
 
 
@@ -193,7 +193,7 @@ def store_subset_marks(spark: SparkSession, folder: str, stores: list[str] | Non
     src, lg = visits(spark, folder), visit_log(spark, folder)
     stores = stores if stores is not None else busiest_stores(src)
     marks = inc.store_marks(lg, stores)
-    rows = src.where(F.col("store_id").isin(stores)).join(F.broadcast(marks), "store_id")
+    rows = src.where(F.col("store_id").isin(stores)).join(marks, "store_id")
     copied = rows.where(inc.changed_predicate(F.col("_mark"))).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("rows_copied"), F.max(F.coalesce("updated_at", F.lit(0))).alias("_top"))
     j = marks.join(copied, "store_id", "left")

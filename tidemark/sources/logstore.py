@@ -3,9 +3,14 @@
 Layout: ``<root>/_batch=<n>/_attempt=<id>/created_month=<yyyymm>/part-*.parquet``.
 Every run writes one new attempt of its ``_batch``; readers take the newest
 finished attempt per batch, so a rerun replaces an earlier attempt and a
-retried run never applies its rows twice (see ``attempts``).  Within a month, files hold
-each file sorted by key; a hot month is split over several files by adaptive
+retried run never applies its rows twice (see ``attempts``).  Within a month,
+files are sorted by key; a hot month is split over several files by adaptive
 rebalancing rather than written by one task.
+
+A compacted or purged log is a **base**, ``<root>/_base=<n>/_attempt=<id>/...``, that
+stands for all batches up to ``n``.  Readers take the newest base and the later
+batches, so upkeep leaves a log that syncs and checks go on using, and the
+number of folders to read stays small.
 """
 
 from __future__ import annotations
@@ -17,10 +22,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_key
 from tidemark.operators.state import latest_state
-from tidemark.sources.attempts import latest_attempt, latest_per_partition, new_attempt_path
+from tidemark.sources.attempts import latest_attempt, latest_per_partition, list_dirs, new_attempt_path
 from tidemark.spec import BATCH_COL, MONTH_COL, TableSpec, VISITS
 
 
+BASE = "_base"
+
+
 def with_month(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     """Add the UTC creation month (197001 for NULL) used for partitioning."""
     return df.withColumn(MONTH_COL, month_key(spec.month_source))
@@ -65,22 +73,39 @@ def _empty(spark: SparkSession, spec: TableSpec, with_month_col: bool) -> DataFr
     return spark.range(0).select(*cols)
 
 
+def write_base(df: DataFrame, root: str, upto: int, spec: TableSpec = VISITS) -> None:
+    """Write rows that replace all batches up to ``upto``; they keep their own batch numbers."""
+    write_month_partitioned(df, new_attempt_path(posixpath.join(root, f"{BASE}={int(upto)}")), spec, "errorifexists")
+
+
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The newest batch that a stored log holds or that its base stands for; 0 for a new log."""
+    return max([0, *latest_per_partition(spark, root, BATCH_COL), *latest_per_partition(spark, root, BASE)])
+
+
 def read_log(spark: SparkSession, root: str, spec: TableSpec = VISITS, committed_batch: int | None = None,
              with_month_col: bool = False) -> DataFrame:
     """Read a stored log in the spec's column order; optionally only committed runs.
 
-    Each batch contributes its newest finished attempt; batches above
-    ``committed_batch`` are not read at all.
+    Each batch after the newest base contributes its newest finished attempt;
+    batches and bases above ``committed_batch`` are not read at all.  A folder
+    that holds something else than a log raises an error.
     """
-    attempts = latest_per_partition(spark, root, BATCH_COL)
-    paths = [p for b, p in sorted(attempts.items()) if committed_batch is None or b <= int(committed_batch)]
-    if not paths:
+    limit = float("inf") if committed_batch is None else int(committed_batch)
+    bases = {n: p for n, p in latest_per_partition(spark, root, BASE).items() if n <= limit}
+    covered = max(bases, default=0)
+    later = [p for b, p in sorted(latest_per_partition(spark, root, BATCH_COL).items()) if covered < b <= limit]
+    if not bases and not later:
+        names = [name for name, _ in list_dirs(spark, root)]
+        if names and not any(name.startswith((f"{BATCH_COL}=", f"{BASE}=")) for name in names):
+            raise ValueError(f"{root} holds no version log")
         return _empty(spark, spec, with_month_col)
-    df = spark.read.option("basePath", root).parquet(*paths)
-    cols = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields] + [F.col(BATCH_COL).cast("bigint")]
-    if with_month_col:
-        cols.append(F.col(MONTH_COL).cast("int"))
-    return df.select(*cols)
+    schema = _empty(spark, spec, True).schema
+    reader = spark.read.schema(schema)
+    parts = [reader.parquet(bases[covered])] if bases else []
+    parts += [reader.option("basePath", root).parquet(*later)] if later else []
+    df = parts[0] if len(parts) == 1 else parts[0].select(schema.names).unionByName(parts[1].select(schema.names))
+    return df.select(*[c for c in schema.names if with_month_col or c != MONTH_COL])
 
 
 def read_batch(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
@@ -109,11 +134,13 @@ def insert_rows(spark: SparkSession, rows: list[tuple], schema, path: str, mode:
     spark.createDataFrame(rows, schema).write.mode(mode).parquet(path)
 
 
-def compact(spark: SparkSession, log_root: str, out_path: str, spec: TableSpec = VISITS) -> DataFrame:
-    """Rewrite a stored log keeping each key's winning version, into a new location.
+def compact(spark: SparkSession, log_root: str, out_root: str, spec: TableSpec = VISITS,
+            committed_batch: int | None = None) -> DataFrame:
+    """Rewrite a stored log, keeping each key's winning version, as the base of the log at ``out_root``.
 
-    The input stays untouched until the caller switches readers to the new
-    table; the output is month-partitioned and key-sorted like the log.
+    ``out_root`` may be a new folder or ``log_root`` itself; nothing is deleted.
+    Batches above ``committed_batch`` are left out of the base.
     """
-    write_month_partitioned(latest_state(read_log(spark, log_root, spec), spec), out_path, spec)
-    return spark.read.parquet(out_path).select(*spec.log_columns)
+    upto = last_batch(spark, log_root) if committed_batch is None else int(committed_batch)
+    write_base(latest_state(read_log(spark, log_root, spec, committed_batch), spec), out_root, upto, spec)
+    return read_log(spark, out_root, spec)

@@ -154,7 +154,7 @@ def current_replica(spark: SparkSession, root: str, initial: DataFrame, log_root
 
 def _store_terms(rows: DataFrame, sign: int) -> DataFrame:
     live = rows.where(F.col("is_deleted") == 0)
-    p = F.col("points").try_cast(POINTS_DECIMAL)
+    p = F.col("points").cast(POINTS_DECIMAL)
     return live.select("store_id", F.lit(sign).cast("bigint").alias("d_visits"),
                        (p * F.lit(sign)).cast(POINTS_DECIMAL).alias("d_points"),
                        F.when(p.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("d_points_n"))

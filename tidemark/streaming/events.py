@@ -73,12 +73,17 @@ _JSON_OPTIONS = {
 }
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse(messages: DataFrame) -> DataFrame:
     """Messages with ``env`` (the parsed envelope), ``image`` and ``valid`` columns.
 
     Works on batch and streaming frames alike; all of it is JVM expressions.
     """
     env = F.from_json(F.col("payload"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    # The parser stops after the first object; as the only element of an array, a payload must end there.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), "array<struct<op: string>>", _STRICT)) == 1
     e = messages.withColumn("env", env)
     op = F.col("env.op")
     image = F.when(op == "d", F.col("env.before")).otherwise(F.col("env.after"))
@@ -86,6 +91,7 @@ def parse(messages: DataFrame) -> DataFrame:
         F.col("payload").isNotNull()
         & F.col("env").isNotNull()
         & F.col(f"env.{CORRUPT}").isNull()
+        & alone
         & op.isin("c", "u", "d")
         & image.isNotNull()
     )

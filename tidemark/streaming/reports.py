@@ -1,10 +1,10 @@
 """Streaming reports over the change topic.
 
-Aggregates run in update mode into an epoch changelog (see ``sinks``); the
-final answer is the last value per key.  Deduplication of republished events
-is keyed by the payload's SHA-256 together with the event time, with a
-watermark on the event time so dedup state is dropped once no copy can still
-arrive within the allowed delay.
+Each micro-batch appends its valid events without keeping any stream state, and
+republished copies are resolved when the events are read: an event may arrive
+any time after it happened, and the result does not depend on how the topic
+was split into micro-batches.  Aggregates of whole partitions run in update
+mode into an epoch changelog (see ``sinks``).
 """
 
 from __future__ import annotations
@@ -20,36 +20,27 @@ EVENT_TIME = "event_time"
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
-    """Valid events with payload identity, event time and publishing delay."""
+    """Valid events with payload identity and publishing delay."""
     parsed = ev.parse(messages)
     rows = parsed.where("valid").select(
         "partition_no", "log_offset", "published_at",
         F.col("image.id").alias("id"), F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"),
         ev.payload_key().alias("_pkey"),
     )
-    return rows.withColumn("delay_ms", epoch_ms_of("published_at") - F.col("ts_ms")).withColumn(
-        EVENT_TIME, F.timestamp_millis("ts_ms"))
+    return rows.withColumn("delay_ms", epoch_ms_of("published_at") - F.col("ts_ms"))
 
 
-def first_deliveries(messages: DataFrame, max_redelivery: str = "1 day") -> DataFrame:
-    """Per distinct payload, the copy with the earliest publish time, then offset."""
-    v = valid_events(messages).withWatermark(EVENT_TIME, max_redelivery)
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Per distinct payload, the copy with the earliest publish time, then partition and offset."""
     order = F.struct("published_at", "partition_no", "log_offset")
     kept = F.min_by(F.struct("partition_no", "log_offset", "published_at", "id", "op", "ts_ms", "delay_ms"), order)
-    return v.groupBy("_pkey", EVENT_TIME).agg(kept.alias("k")).select("_pkey", "k.*")
+    return events.groupBy("_pkey").agg(kept.alias("k")).select("k.*")
 
 
-def window_counts(messages: DataFrame, width: str = "30 minutes", max_delay_ms: int = LATE_MS,
-                  max_redelivery: str = "1 day") -> DataFrame:
-    """Events per event-time window and op, each payload once, late events left out.
-
-    An event is late when its earliest copy was published more than
-    ``max_delay_ms`` after it happened; since the earliest copy has the
-    smallest delay, filtering copies by delay before deduplicating is the same.
-    """
-    v = valid_events(messages).where(F.col("delay_ms") <= F.lit(max_delay_ms))
-    once = v.withWatermark(EVENT_TIME, max_redelivery).dropDuplicates(["_pkey", EVENT_TIME])
-    g = once.groupBy(F.window(EVENT_TIME, width), "op").agg(F.count(F.lit(1)).alias("events"))
+def window_counts(deliveries: DataFrame, width: str = "30 minutes", max_delay_ms: int = LATE_MS) -> DataFrame:
+    """First deliveries per event-time window and op, late ones left out."""
+    on_time = deliveries.where(F.col("delay_ms") <= F.lit(max_delay_ms)).withColumn(EVENT_TIME, F.timestamp_millis("ts_ms"))
+    g = on_time.groupBy(F.window(EVENT_TIME, width), "op").agg(F.count(F.lit(1)).alias("events"))
     return g.select(F.col("window.start").alias("window_start"), "op", "events")
 
 
