@@ -43,9 +43,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One document of each group of near copies: the one with the smallest doc_id, once if its row is repeated."""
     found = stored(near_copies(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("found_id"))
                    .agg(F.min("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
+    rest = docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left_anti")
     again = found.where("kept")
-    return docs.join(found.hint("merge"), docs["doc_id"] == found["found_id"], "left_anti").union(
-        docs.join(again, docs["doc_id"] == again["found_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+    if again.isEmpty():
+        return rest
+    return rest.union(docs.join(again, docs["doc_id"] == again["found_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
