@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import customers
 from tidemark.operators import reports as r
 from tidemark.operators.approx import distinct_per_group, heavy_hitters, quantiles_per_group
 from tidemark.plans.common import current, live, max_of, visit_log, visits
@@ -94,3 +95,14 @@ def fraud_score_visits(spark: SparkSession, folder: str) -> DataFrame:
     feats = fraud.features(current(spark, folder)).checkpoint()
     model = fraud.fit(feats)
     return fraud.score(model, feats)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers who first came in a month, how many came again in each later month."""
+    return customers.retention(live(spark, folder, ["customer_id", "created_at"]).where("created_at is not null"))
+
+
+def customer_return_score(spark: SparkSession, folder: str, at_ms: int = 1_756_684_800_000) -> DataFrame:
+    """How likely each customer is to come back within 30 days from ``at_ms``, for choosing whom to remind."""
+    shared_root(spark)  # the features are checkpointed
+    return customers.return_scores(live(spark, folder, ["customer_id", "created_at", "receipt"]).where("created_at is not null"), at_ms)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.operators.marks import latest_marks as latest
+from tidemark.operators.periods import points_ledger, timeline
 from tidemark.operators.state import changes_between, state_as_of, version_history as vh
 from tidemark.plans.common import max_of, visit_log
 from tidemark.sources.tables import read_table
 from tidemark.spec import BATCH_COL, VISITS
+from tidemark.streaming.events import parse
 
 
 def middle_batch(log: DataFrame) -> int:
@@ -80,6 +82,20 @@ def moved_month_ids(spark: SparkSession, folder: str) -> DataFrame:
     return hist.moved_months(visit_log(spark, folder))
 
 
+def visit_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every visit with the period in which it was valid, from the initial load and the change events."""
+    versions = timeline(visit_log(spark, folder), read_table(spark, folder, "visit_changes"))
+    return versions.where(~F.col("deleted")).drop("deleted")
+
+
+def store_points_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and day of the change events: points held at first, added, used or withdrawn, and held at last."""
+    messages = read_table(spark, folder, "visit_changes")
+    versions = timeline(visit_log(spark, folder), messages)
+    span = parse(messages).where("valid").agg(F.min("env.ts_ms"), F.max("env.ts_ms")).first()
+    return points_ledger(versions if span[0] is not None else versions.limit(0), span[0] or 0, span[1] or 0)
+
+
 def version_history(spark: SparkSession, folder: str) -> DataFrame:
     """How points, balance, state and flags changed between stored versions."""
     return vh(visit_log(spark, folder), ["points", "remaining", "state", "is_deleted", "is_fraud"])

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.common import visit_log, visits
 from tidemark.session import fresh_path
-from tidemark.sources.tables import stream_path
+from tidemark.sources.tables import read_table, stream_path
+from tidemark.spec import VISITS
 from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
 from tidemark.streaming import reports as rp
@@ -87,6 +89,47 @@ def stream_batch_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("id", issue.alias("issue"), "stream_version", "source_version").where(F.col("issue").isNotNull())
 
 
+def stream_restart_equivalence(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Apply the change stream without a stop and with one; per id both versions and whether the rows agree.
+
+    The topic is dealt over ``parts`` files by publishing time, one for each
+    micro-batch.  The second run stops after its first micro-batch and is
+    started again from its checkpoint.  A difference raises an error.
+    """
+    topic = fresh_path(spark, "topic")
+    read_table(spark, folder, TOPIC).repartitionByRange(parts, "published_at", "log_offset").write.parquet(topic)
+    initial = ap.initial_load(visit_log(spark, folder))
+
+    def run(root: str, most: float = float("inf")) -> DataFrame:
+        messages = spark.readStream.schema(ev.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
+        applier = ap.StreamApplier(spark, initial, posixpath.join(root, "messages"))
+
+        def apply(rows: DataFrame, epoch: int) -> None:
+            if epoch >= most:
+                raise InterruptedError("stopped with messages left")
+            applier(rows, epoch)
+
+        run_to_end(messages.writeStream.foreachBatch(apply), posixpath.join(root, "checkpoint"))
+        return ap.current_replica(spark, root, initial, posixpath.join(root, "messages"))
+
+    whole = run(fresh_path(spark, "whole_run"))
+    stopped = fresh_path(spark, "stopped_run")
+    try:
+        run(stopped, most=1)
+    except StreamingQueryException as stop:
+        if "stopped with messages left" not in str(stop):
+            raise
+    row = F.struct(*VISITS.columns)
+    a = whole.select("id", F.col("updated_at").alias("version"), row.alias("a"))
+    b = run(stopped).select("id", F.col("updated_at").alias("restarted_version"), row.alias("b"))
+    path = fresh_path(spark, "compared_runs")
+    a.join(b, "id", "full_outer").select("id", "version", "restarted_version", F.col("a").eqNullSafe(F.col("b")).alias("same")).write.parquet(path)
+    compared = spark.read.parquet(path)
+    if not compared.where("not same").isEmpty():
+        raise RuntimeError(f"the restarted stream differs from the uninterrupted one, see {path}")
+    return compared
+
+
 def parse_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed change rows of every valid message; malformed payloads are quarantined.
 
