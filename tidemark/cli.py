@@ -23,11 +23,10 @@ import logging
 import os
 import sys
 
-from tidemark.operators import reports
 from tidemark.operators.marks import committed_mark, read_marks
-from tidemark.operators.state import latest_state
 from tidemark.operators.sync import committed_log, resume_once, sync_once
-from tidemark.session import build_session, fresh_path
+from tidemark.operators.verification import print_reports
+from tidemark.session import build_session
 from tidemark.sources.attempts import path_exists
 from tidemark.sources.logstore import compact, read_log
 from tidemark.spec import VISITS
@@ -57,21 +56,7 @@ def run_verify(spark, env=os.environ) -> int:
     """Print the verification reports of a stored log; exit code 1 when the invariant fails."""
     lg = (committed_log(spark, env["TIDEMARK_LOG"], env["TIDEMARK_MARKS"]) if env.get("TIDEMARK_MARKS")
           else read_log(spark, env["TIDEMARK_LOG"]))
-    cur = latest_state(lg)
-    for title, df in [
-        ("Row counts", reports.log_counts(lg, cur)),
-        ("Earliest visits", reports.earliest_visits(cur)),
-        ("Points by phone", reports.points_by_phone(cur)),
-    ]:
-        print(f"--- {title} ---")
-        df.show(20, truncate=False)
-    repeated = fresh_path(spark, "repeated_ids")
-    reports.duplicate_versions(lg).write.parquet(repeated)
-    print(f"--- Ids stored more than once --- {spark.read.parquet(repeated).count()}, all listed in {repeated}")
-    summary = reports.verification_summary(lg, cur).first()
-    print(f"--- Summary --- total_rows={summary['total_rows']} distinct_ids={summary['distinct_ids']} "
-          f"duplicate_ids={summary['duplicate_ids']} passed={summary['passed']}")
-    return 0 if summary["passed"] else 1
+    return 0 if print_reports(lg)["passed"] else 1
 
 
 def run_compact(spark, env=os.environ) -> int:

@@ -146,6 +146,17 @@ def subset_delta(src: DataFrame, log: DataFrame, stores: list[str], batch: int,
     return conform(rows, spec).withColumn(BATCH_COL, F.lit(int(batch)).cast("bigint"))
 
 
+def marked_delta(src: DataFrame, marks: DataFrame, batch: int, only: list[str] | None = None, spec: TableSpec = VISITS,
+                 group: str = "store_id") -> DataFrame:
+    """Delta of each group against its own mark in ``marks(group, _mark)``, 0 if it has none.
+
+    With ``only``, other groups are left out.
+    """
+    rows = src if only is None else src.where(F.col(group).isin(list(dict.fromkeys(only))))
+    rows = rows.join(marks, group, "left").where(changed_predicate(F.coalesce("_mark", F.lit(0)), spec)).drop("_mark")
+    return conform(rows, spec).withColumn(BATCH_COL, F.lit(int(batch)).cast("bigint"))
+
+
 def apply_update(df: DataFrame, cond: Column, assignments: dict) -> DataFrame:
     """``UPDATE ... SET ... WHERE cond`` as one projection over ``df``."""
     sets = {c: F.when(cond, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c)).cast(df.schema[c].dataType)

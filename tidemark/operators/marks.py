@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.spec import BATCH_COL
+
 MARK_SCHEMA = "table_name string, watermark bigint, updated_at timestamp, _batch bigint"
 
 
@@ -53,6 +55,21 @@ def commit_mark(spark: SparkSession, store_path: str, table: str, watermark: int
     row.coalesce(1).write.mode("append").parquet(store_path)
 
 
+def group_marks(spark: SparkSession, store_path: str, group: str = "store_id") -> DataFrame:
+    """``(group, _mark)``: the mark of each group value in a store of group marks.
+
+    A mark never falls, so it is the greatest one committed.
+    """
+    rows = spark.read.schema(f"{group} string, watermark bigint, {BATCH_COL} bigint").parquet(store_path)
+    return rows.groupBy(group).agg(F.max("watermark").alias("_mark"))
+
+
+def commit_group_marks(written: DataFrame, store_path: str, version: str = "updated_at", group: str = "store_id") -> None:
+    """Append the greatest version of each group in ``written`` to the store of group marks."""
+    tops = written.groupBy(group).agg(F.max(version).alias("watermark"), F.max(BATCH_COL).alias(BATCH_COL))
+    tops.write.mode("append").parquet(store_path)
+
+
 def read_marks(spark: SparkSession, store_path: str) -> DataFrame:
     """The mark store at ``store_path`` with its declared schema."""
     return spark.read.schema(MARK_SCHEMA).parquet(store_path)

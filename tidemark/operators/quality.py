@@ -66,27 +66,28 @@ def reconcile_months(src: DataFrame, current: DataFrame, shared: list[str], key:
     """Per creation month: source and replica rows, unmatched version pairs, checksums.
 
     Source versions are taken with NULL as 0, as they would be stored.  Both
-    sides are unique per key, so the full outer join on (key, version) keeps
-    every row of each side exactly once; each joined row is then counted in
-    its source month and in its replica month.
+    sides are unique per key, so the full outer join on the key, by which the
+    replica is partitioned already, keeps every row of each side exactly once;
+    each joined row is then counted in its source month and in its replica month.
     """
     def side(df: DataFrame, tag: str) -> DataFrame:
         v = F.coalesce(F.col(version), F.lit(0).cast("bigint"))
         cols = [v.alias(version) if c == version else F.col(c) for c in shared]
-        return df.select(F.col(key), v.alias("_v"), month_key("created_at").alias(f"{tag}_m"),
+        return df.select(F.col(key), v.alias(f"{tag}_v"), month_key("created_at").alias(f"{tag}_m"),
                          row_checksum_of(cols).alias(f"{tag}_ck"))
 
-    j = side(src, "s").join(side(current, "t"), [key, "_v"], "full_outer")
+    j = side(src, "s").join(side(current, "t"), key, "full_outer")
+    same = F.coalesce(F.col("s_v") == F.col("t_v"), F.lit(False))
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
     no_sum = F.lit(0).cast("decimal(38,0)")
     s_part = F.when(F.col("s_m").isNotNull(), F.struct(
         F.col("s_m").alias("m"), one.alias("sr"), zero.alias("tr"),
-        F.when(F.col("t_m").isNull(), one).otherwise(zero).alias("mi"), zero.alias("ex"),
+        F.when(same, zero).otherwise(one).alias("mi"), zero.alias("ex"),
         F.col("s_ck").alias("sck"), no_sum.alias("tck")))
     t_part = F.when(F.col("t_m").isNotNull(), F.struct(
         F.col("t_m").alias("m"), zero.alias("sr"), one.alias("tr"), zero.alias("mi"),
-        F.when(F.col("s_m").isNull(), one).otherwise(zero).alias("ex"),
+        F.when(same, zero).otherwise(one).alias("ex"),
         no_sum.alias("sck"), F.col("t_ck").alias("tck")))
     recs = j.select(F.explode(F.array(s_part, t_part)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
     g = recs.groupBy(F.col("m").alias("created_month")).agg(

@@ -88,15 +88,17 @@ def state_as_of(log: DataFrame, batch: int, spec: TableSpec = VISITS) -> DataFra
     return latest_state(log.where(F.col(BATCH_COL) <= F.lit(batch)), spec)
 
 
-def versions(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """One row per (key, version): replays of a version collapse to the last batch."""
-    return top_per_key(log, [spec.key, spec.version], [F.col(BATCH_COL).desc_nulls_last()])
-
-
 def version_history(log: DataFrame, cols: list[str], spec: TableSpec = VISITS) -> DataFrame:
-    """Each stored version with the previous version's values of ``cols``."""
+    """Each stored version with the previous version's values of ``cols``.
+
+    Replays of a version collapse to the last batch.  Both windows group by the
+    key alone, so the log is shuffled once, with the needed columns only.
+    """
+    log = log.select(spec.key, spec.version, BATCH_COL, *cols)
     w = Window.partitionBy(spec.key).orderBy(spec.version)
-    v = versions(log, spec)
+    last = Window.partitionBy(spec.key).orderBy(
+        spec.version, F.col(BATCH_COL).desc_nulls_last(), F.xxhash64(*[F.col(c) for c in log.columns]).desc())
+    v = log.withColumn(_TIE, F.lag(spec.version).over(last)).where(~F.col(_TIE).eqNullSafe(F.col(spec.version))).drop(_TIE)
     out = [F.col(spec.key), F.col(spec.version), F.lag(spec.version).over(w).alias(f"prev_{spec.version}")]
     for c in cols:
         out += [F.col(c), F.lag(c).over(w).alias(f"prev_{c}")]

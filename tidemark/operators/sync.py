@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.incremental import delta_batch, month_reload, read_mark
-from tidemark.operators.marks import commit_mark, committed_mark, read_marks
+from tidemark.operators.incremental import delta_batch, marked_delta, month_reload, read_mark
+from tidemark.operators.marks import commit_group_marks, commit_mark, committed_mark, group_marks, read_marks
 from tidemark.sources.attempts import path_exists
 from tidemark.sources.logstore import last_batch, read_batch, read_log, write_batch
 from tidemark.spec import BATCH_COL, TableSpec, VISITS
@@ -131,6 +131,40 @@ def backfill_once(src: DataFrame, months: list[int] | None, log_root: str, mark_
     return SyncResult(spec.name, mark, committed + 1, rows, mark)
 
 
+def sync_groups(src: DataFrame, log_root: str, mark_store: str, batch: int, only: list[str] | None = None,
+                spec: TableSpec = VISITS, group: str = "store_id") -> DataFrame:
+    """Sync each group (or only those named) from its own kept mark; the rows written, read back.
+
+    The groups' new marks are committed after the data, so one group's newer
+    versions never hide changes of another, nor does a stopped run.
+    """
+    spark = src.sparkSession
+    delta = marked_delta(src, group_marks(spark, mark_store, group), batch, only, spec, group)
+    if write_observed(delta, log_root, batch, spec)[0] == 0:
+        return empty_log(spark, spec)
+    written = batch_rows(spark, log_root, batch, spec)
+    commit_group_marks(written, mark_store, spec.version, group)
+    return written
+
+
+def feed_targets(src: DataFrame, targets: dict[str, DataFrame], spec: TableSpec = VISITS) -> tuple[int, int]:
+    """Write one new batch to several targets, from one read of the source.
+
+    ``targets`` maps each target's log folder to its log as it stands.  The
+    delta starts at the lowest of their marks and gets a number above all their
+    batches.  The first target is written from the source and the others from
+    its files, so all hold the same rows even if the source changes meanwhile.
+    Returns (batch, rows written).
+    """
+    marks = [read_mark(log_df, spec) for log_df in targets.values()]
+    mark, batch = min(m for m, _ in marks), max(b for _, b in marks)
+    first, *others = targets
+    rows, _ = write_observed(delta_batch(src, mark, batch, spec), first, batch, spec)
+    for root in others if rows else ():
+        write_observed(batch_rows(src.sparkSession, first, batch, spec), root, batch, spec)
+    return batch, rows
+
+
 def committed_log(spark: SparkSession, log_root: str, mark_store: str, spec: TableSpec = VISITS) -> DataFrame:
     """The stored log without batches newer than the last committed one."""
     _, committed = committed_mark(read_marks(spark, mark_store), spec.name)

@@ -12,14 +12,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import DAY_MS
+from tidemark.functions import DAY_MS, month_key
 from tidemark.operators.maintenance import scan_range
 from tidemark.operators.quality import kept_in_source
 from tidemark.operators.state import latest_state
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
 from tidemark.sources.logstore import read_month_partitioned, write_month_partitioned as write_by_month
-from tidemark.spec import MONTH_COL, VISITS
+from tidemark.spec import VISITS
 
 log = logging.getLogger("tidemark.jobs")
 LOG_COLUMNS = VISITS.log_columns
@@ -58,18 +58,12 @@ def default_min_month(log: DataFrame) -> int:
 def retain_months(spark: SparkSession, folder: str, min_month: int | None = None) -> DataFrame:
     """Drop month partitions older than ``min_month`` from a month-partitioned log.
 
-    The dataset's log is one flat table, so it is first laid out by month as
-    the sync jobs store it.  The month layout is then read with a partition
-    filter, so older months are not even listed, and the kept months are
-    written as the new table.
+    The kept months are written once, as the new month-partitioned table.
     """
     lg = visit_log(spark, folder)
     min_month = default_min_month(lg) if min_month is None else min_month
-    laid_out = month_store(spark, lg, "visit_log_by_month")
-    kept = spark.read.parquet(laid_out).where(F.col(MONTH_COL) >= F.lit(int(min_month)))
-    out = fresh_path(spark, "visit_log_retained")
-    kept.write.partitionBy(MONTH_COL).parquet(out)
-    return spark.read.parquet(out).select(*LOG_COLUMNS)
+    out = month_store(spark, lg.where(month_key("created_at") >= F.lit(int(min_month))), "visit_log_retained")
+    return spark.read.schema(lg.schema).parquet(out).select(*LOG_COLUMNS)
 
 
 def recluster_by_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +109,7 @@ def purge_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
     kept = kept_in_source(lg, src)
     path = month_store(spark, kept, "visit_log_purged")
     purged_log = spark.read.parquet(path).select(*LOG_COLUMNS)
-    purged = lg.select("id").distinct().join(src.select("id"), "id", "left_anti").count()
+    before, after = (df.agg(F.count_distinct("id")).first()[0] for df in (lg, purged_log))
+    purged = before - after
     log.info("purged %d ids hard-deleted at the source", purged)
     return latest_state(purged_log)

@@ -12,6 +12,7 @@ from tidemark.operators.incremental import read_mark
 from tidemark.operators.quality import reconcile_months
 from tidemark.operators.state import latest_state
 from tidemark.plans.common import current, max_of, visit_log, visits
+from tidemark.session import fresh_path
 from tidemark.sources.tables import read_table
 
 log = logging.getLogger("tidemark.jobs")
@@ -45,14 +46,17 @@ def apply_delete_log(spark: SparkSession, folder: str) -> DataFrame:
 def compare_source_target(spark: SparkSession, folder: str, verify_checksums: bool = True) -> DataFrame:
     """Per creation month: row counts, missing and extra versions, and whether in sync.
 
-    One full outer join of source pairs (id, version) with current-state pairs
+    One full outer join of the source with the current state by id
     does all the matching; each row carries a checksum of the shared columns,
     so per-month checksums come out of the same aggregate and are compared on
     the small per-month result.
     """
     src, lg = visits(spark, folder), visit_log(spark, folder)
-    months = reconcile_months(src, latest_state(lg), [c for c in src.columns if c in lg.columns]).persist()
+    months = reconcile_months(src, latest_state(lg), [c for c in src.columns if c in lg.columns])
     if verify_checksums:
+        path = fresh_path(spark, "months")
+        months.write.parquet(path)
+        months = spark.read.parquet(path)
         differing = [r["created_month"] for r in months.where(~F.col("checksums_equal")).select("created_month").collect()]
         if differing:
             log.warning("months whose shared-column checksums differ: %s", sorted(differing))

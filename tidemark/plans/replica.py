@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import reports
 from tidemark.operators.incremental import high_water_mark as hwm
 from tidemark.operators.state import current_where, latest_state
+from tidemark.operators.verification import print_reports
 from tidemark.plans.common import current, live, visit_log, visits
 from tidemark.functions import month_key
 
@@ -79,6 +80,8 @@ def visit_month_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_replica(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row invariant check: current rows must equal distinct ids."""
-    log = visit_log(spark, folder)
-    return reports.verification_summary(log, latest_state(log, columns=[]))
+    """Print the verification reports; one row with the verdict, or an error if current rows differ from distinct ids."""
+    summary = print_reports(visit_log(spark, folder))
+    if not summary["passed"]:
+        raise RuntimeError(f"the replica is not sound: {summary}")
+    return spark.createDataFrame([summary], "total_rows long, distinct_ids long, duplicate_ids long, passed boolean")

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import incremental as inc
+from tidemark.operators.marks import commit_group_marks, committed_mark, read_marks
 from tidemark.operators.multi import SourceTable, sync_tables
 from tidemark.operators.quality import constraint_violations as check_constraints
 from tidemark.operators.quality import month_checksums
-from tidemark.operators.sync import batch_rows, empty_log, resume_once, sync_once, write_observed, written_or_empty
+from tidemark.operators.sync import batch_rows, empty_log, feed_targets, resume_once, sync_groups, sync_once, write_observed, written_or_empty
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
+from tidemark.sources.logstore import read_log, write_base
 from tidemark.sources.ranges import range_scan
 from tidemark.sources.tables import read_table
 from tidemark.spec import BATCH_COL, VISITS, VISITS_NOT_NULL
@@ -84,26 +86,22 @@ def sync_store_subset(spark: SparkSession, folder: str, stores: list[str] | None
     src, lg = visits(spark, folder), visit_log(spark, folder)
     stores = stores if stores is not None else busiest_stores(src)
     _, batch = inc.read_mark(lg)
-    root = fresh_path(spark, "visit_log")
-    rows, _ = write_observed(inc.subset_delta(src, lg, stores, batch), root, batch)
-    return batch_rows(spark, root, batch) if rows else empty_log(spark)
+    marks = fresh_path(spark, "store_marks")
+    commit_group_marks(lg.where(F.col("store_id").isin(stores)), marks)
+    return sync_groups(src, fresh_path(spark, "visit_log"), marks, batch, stores)
 
 
 def dual_write_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Feed an old and a new target from one source read, then validate both.
 
-    The delta is written to the old target; the new target is fed from that
-    written batch, so the source is read once and a lost executor recomputes
-    from storage rather than from a changed source.
+    Both targets start as the dataset's log; the delta starts at the lower of
+    their marks.
     """
     lg = visit_log(spark, folder)
-    mark, batch = inc.read_mark(lg)
     old_root, new_root = fresh_path(spark, "old_target"), fresh_path(spark, "new_target")
-    rows, _ = write_observed(inc.delta_batch(visits(spark, folder), mark, batch), old_root, batch)
+    batch, rows = feed_targets(visits(spark, folder), {old_root: lg, new_root: lg})
     if rows == 0:
         return empty_log(spark)
-    written = batch_rows(spark, old_root, batch)
-    write_observed(written, new_root, batch)
     a = month_checksums(batch_rows(spark, old_root, batch), VISITS.log_columns)
     b = month_checksums(batch_rows(spark, new_root, batch), VISITS.log_columns)
     diff = a.join(b, "created_month", "full_outer").where(
@@ -116,13 +114,16 @@ def dual_write_targets(spark: SparkSession, folder: str) -> DataFrame:
 def resume_visit_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Resume after a stop between data write and mark commit.
 
-    The dataset's mark store says which run was committed last; the new run
+    The dataset's mark store says which run was committed last.  The stored log
+    keeps the batches up to that one and discards newer ones; the new run
     (committed batch + 1) is written so that a rerun replaces it, and its mark
     is committed after the data, into a copy of the mark store.
     """
     store = fresh_path(spark, "sync_marks")
     read_table(spark, folder, "sync_marks").write.parquet(store)
     root = fresh_path(spark, "visit_log")
+    _, committed = committed_mark(read_marks(spark, store), VISITS.name)
+    write_base(visit_log(spark, folder).where(F.col(BATCH_COL) <= committed), root, committed)
     result = resume_once(visits(spark, folder), root, store)
     return written_or_empty(spark, root, result)
 
@@ -137,17 +138,16 @@ def apply_bulk_update(spark: SparkSession, folder: str, as_of_ms: int | None = N
 def evolve_log_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Sync a source that gained columns; the log adopts them, older rows read NULL.
 
-    The new batch is written with the extra columns; the log is read back with
-    the union of both schemas, so earlier batches read NULL for them.
+    The log is stored under a spec that has the new columns; later syncs under
+    that spec write them, and files from before read NULL for them.
     """
     src, lg = visits(spark, folder), visit_log(spark, folder)
     added = inc.new_columns(src, lg)
-    mark, batch = inc.read_mark(lg)
-    delta = inc.conform(src.where(inc.changed_predicate(mark)), extra=added)
+    wide = VISITS.widened([src.schema[c] for c in added])
     root = fresh_path(spark, "visit_log")
-    delta.withColumn(BATCH_COL, F.lit(batch).cast("bigint")).write.parquet(root)
-    new_rows = spark.read.parquet(root)
-    return lg.unionByName(new_rows, allowMissingColumns=True).select(*lg.columns, *added)
+    write_base(lg, root, inc.read_mark(lg)[1] - 1)
+    sync_once(src, lg, root, wide)
+    return read_log(spark, root, wide).select(*lg.columns, *added)
 
 
 def parallel_range_extract(spark: SparkSession, folder: str, column: str = "created_at", ranges: int = 8,

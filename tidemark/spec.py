@@ -7,7 +7,7 @@ for partitioning, and the soft-delete flag.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -35,6 +35,10 @@ class TableSpec:
     def log_columns(self) -> list[str]:
         return self.columns + [BATCH_COL]
 
+    def widened(self, fields: list[T.StructField]) -> TableSpec:
+        """The spec of the same table after it adopted further columns, at the end."""
+        return replace(self, schema=T.StructType([*self.schema.fields, *fields]))
+
 
 # The replicated visit table: target column order and types.
 VISITS_SCHEMA = T.StructType(
