@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored
+
 START, END, LINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
 RANGES = "array<struct<start: long, end: long>>"
 
@@ -75,7 +77,7 @@ def chat_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     places are summed within stretches of that order before they are added up,
     so a first turn that very many conversations share is spread over tasks.
     """
-    turns = _turns(conversations)
+    turns = stored(_turns(conversations), "turns")
     ways = turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("depth", "turn_key", "chars"))).alias("way")).select(
         "conv_id", F.transform("way", lambda t: t["turn_key"]).alias("path"), F.transform("way", lambda t: t["chars"]).alias("sizes"))
@@ -94,8 +96,8 @@ def chat_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     offsets = owned.groupBy("tree", "stretch").agg(F.sum("own").alias("all")).select(
         "tree", "stretch", (F.sum("all").over(Window.partitionBy("tree").orderBy("stretch")) - F.col("all")).alias("offset"))
     place = F.sum("own").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("own")
-    placed = (owned.withColumn("place", place).join(offsets, ["tree", "stretch"])
-              .select("conv_id", "tree", "shared", (F.col("offset") + F.col("place")).alias("at")))
+    placed = stored(owned.withColumn("place", place).join(offsets, ["tree", "stretch"])
+                    .select("conv_id", "tree", "shared", (F.col("offset") + F.col("place")).alias("at")), "places")
     steps = turns.join(placed, turns.conv_id.eqNullSafe(placed.conv_id)).drop(placed.conv_id)
     skipped = F.coalesce(F.max(F.when(F.col("depth") <= F.col("shared"), F.col("position") + F.col("chars"))).over(
         Window.partitionBy("conv_id")), F.lit(0))
