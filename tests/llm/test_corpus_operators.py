@@ -247,3 +247,18 @@ def test_licenses_with_changed_words_and_their_places(spark):
              6: "This work is licensed under the new GNU General Public License, version 3", 7: "a license for the public"}
     got = {r.doc_id: [(m.license, m.start, m.end) for m in r.licenses] for r in license_scan.licenses(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
     assert got == {1: [("Apache-2.0", 2, 10)], 2: [("CC-BY-NC-4.0", 0, 7)], 3: [], 4: [], 5: [], 6: [("GPL-3.0", 0, 13)], 7: []}
+
+
+def test_licenses_are_told_from_their_neighbours(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {"GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", notice.format("General Public License", 2)],
+             "AGPL-3.0": [notice.format("Affero General Public License", 3)], "LGPL-2.1": [notice.format("Lesser General Public License", "2.1")],
+             "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."], "EPL-2.0": ["SPDX-License-Identifier: EPL-2.0"], None: ["This work is licensed under the BSD License"]}
+    for path in license_scan.TEXTS.glob("*.txt"):
+        whole = path.read_text(encoding="utf-8").split()
+        texts.setdefault(path.stem, []).append(" ".join(["Some", "words", *("changed" if k % 40 == 39 else w for k, w in enumerate(whole))]))
+    rows = [(name, text) for name, some in texts.items() for text in some]
+    got = license_scan.licenses(spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], DOCS)).collect()
+    assert {"ISC", "MIT", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0", "EPL-1.0"} <= set(texts)
+    assert [(rows[r.doc_id][0], [m.license for m in r.licenses]) for r in got] == [(rows[r.doc_id][0], [rows[r.doc_id][0]] if rows[r.doc_id][0] else []) for r in got]
