@@ -232,6 +232,19 @@ def test_mix_keeps_targets_and_limits(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix(spark):
+    rows = [(k, "w " * 5000, "ab"[k % 2]) for k in range(100)] + [(200, "only five words in here", "c"), (201, "w " * 90, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for shards in (1, 4):
+        got = mixing.mixed(docs, blocks=100, shards=shards).collect()
+        for source in "abcd":
+            own = [r for r in got if r.source == source]
+            assert sum(r.taken for r in own) == round(own[0].target) > 0
+        assert all(len(r.by_shard) == shards and sum(r.by_shard) == r.taken and min(r.by_shard) >= 0 for r in got)
+        whole = [sum(r.by_shard[s] for r in got) for s in range(shards)]
+        assert max(whole) - min(whole) <= 0.02 * sum(whole)
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     targets = {1: 53.0, 2: 24.0, 3: 23.0, 4: 0.0}
     seats = dict.fromkeys(targets, 0)

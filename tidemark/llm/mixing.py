@@ -62,15 +62,19 @@ def quotas(wanted: DataFrame, blocks: int = BLOCKS, shards: int = 1) -> DataFram
 
 
 def mixed(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
-          blocks: int = BLOCKS) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken`` for every row of ``documents(doc_id, text, source)``.
+          blocks: int = BLOCKS, shards: int = 1) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken, by_shard`` for every row of ``documents(doc_id, text, source)``.
 
     ``size`` counts the text's words (0 if null), ``target`` is what the mix wants
     from the document's source, and ``taken`` the words that the mix takes from the
-    document, repeats counted.  A source's documents stand in a seeded order; its
-    blocks are cut from that order, from the start again when it ends, up to
-    ``most`` times in all.  The same rows and seed give the same mix.  A source
-    whose target is under half a block may get none.
+    document, repeats counted; ``by_shard`` lists them for each shard of the mix.
+    A source's documents stand in a seeded order; its blocks are cut from that
+    order, from the start again when it ends, up to ``most`` times in all.  The
+    same rows and seed give the same mix.
+
+    Every source gives its target, rounded to a word.  Its blocks are as many as
+    its quotas and share the target evenly, so they may differ a little from other
+    sources' blocks; a source too small for a block is taken whole by one shard.
 
     Places in the order are sums over stretches of it, so a source with a large
     share of all documents is spread over many tasks.  Only one row per source
@@ -81,18 +85,23 @@ def mixed(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2,
                   .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "source", "size"))
                   .withColumn("stretch", F.pmod(F.shiftrightunsigned("order", 52), F.lit(STRETCHES)).cast("int")), "sizes")
     wanted = stored(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
-    block = F.sum("target").over(Window.partitionBy()) / blocks
-    shares = quotas(wanted, blocks).groupBy("rank").agg(F.sum("blocks").alias("blocks"))
-    plan = wanted.withColumn("block", block).join(shares, "rank", "left").withColumn("source_taken", F.least(
-        F.round(F.coalesce("blocks", F.lit(0)) * F.col("block")).cast("long"), F.col("source_size") * most))
+    shares = quotas(wanted, blocks, shards).groupBy("rank").agg(
+        F.map_from_entries(F.collect_list(F.struct("shard", "blocks"))).alias("quotas"), F.sum("blocks").alias("blocks"))
+    alone = F.create_map(F.pmod("rank", F.lit(shards)).cast("int"), F.lit(1).cast("long"))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(shards)), lambda s: F.aggregate(
+        F.map_values(F.map_filter("quotas", lambda shard, _: shard < s)), F.lit(0).cast("long"), lambda a, b: a + b))
+    plan = (wanted.join(shares, "rank", "left").withColumn("quotas", F.coalesce("quotas", alone))
+            .withColumn("cuts", F.transform(parts, lambda n: F.round(F.col("target") * n / F.coalesce("blocks", F.lit(1))).cast("long"))))
     before = (rows.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")))
     place = F.sum("size").over(Window.partitionBy("source", "stretch").orderBy("order", "doc_id")
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     r, b, p = rows.withColumn("place", place).alias("r"), before.alias("b"), plan.alias("p")
     start, size, turn = F.col("place") + F.col("before"), F.col("size"), F.col("source_size")
-    rest = F.least(F.greatest(F.col("source_taken") % turn - start, F.lit(0)), size)
+    first = F.transform("cuts", lambda cut: F.when(turn > 0, F.floor(cut / turn) * size + F.least(
+        F.greatest(cut % turn - start, F.lit(0)), size)).otherwise(F.lit(0)).cast("long"))
     return (r.join(b, F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.stretch") == F.col("b.stretch")))
             .join(p, F.col("r.source").eqNullSafe(F.col("p.source")))
-            .select("doc_id", "r.source", "size", "source_size", "target", F.when(
-                turn > 0, F.floor(F.col("source_taken") / turn) * size + rest).otherwise(F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "r.source", "size", "source_size", "target", first.alias("first"))
+            .select("doc_id", "source", "size", "source_size", "target", F.element_at("first", -1).alias("taken"), F.transform(
+                F.sequence(F.lit(1), F.lit(shards)), lambda s: F.get("first", s) - F.get("first", s - 1)).alias("by_shard")))
