@@ -180,6 +180,15 @@ def test_secrets_have_exact_places_and_can_be_cut_out(spark):
     assert got[1].clean == "é x [secret]' [secret] [secret]" and got[3].clean is None and got[6].clean == "[secret] AKIAshort [secret]"
 
 
+def test_keys_of_letters_alone_and_beside_allowed_words(spark):
+    # Made-up keys.
+    letters, key, small = "qXvTzKpWmRbYcLdHsNgJ", "aB3dE5fG7hI9jK1lM2nO", "qzvkxwpjmrbycldhsngtfoau"
+    texts = [letters, f"example/{key}", f"my_example_key={key}", small, f"dir/{small}"]
+    plain = ["example_of_a_long_name_1", "aVeryLongNameOfSomeFunction", "some/path/to_a/file-of-words", "internationalisationally", f"{key}Example", "=" * 40]
+    got = secret_scan.secrets(spark.createDataFrame(list(enumerate(texts + plain)), DOCS)).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.secret_spans] for r in got] == [[("entropy", 0, len(t))] for t in texts] + [[] for _ in plain]
+
+
 def test_entropy_of_windows_matches_a_direct_sum(spark):
     values = ["a" * 30, "abcdefghijklmnopqrst", "aab" * 9 + "xyz123", "Zz9" * 20 + "qwertyuiop"]
     def direct(v):

@@ -16,19 +16,23 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
-#: Strings whose entropy is measured: 20 and more characters with a digit and a letter among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Strings whose entropy is measured: 20 and more characters with a letter among them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 
 #: Character classes of a candidate, each with the entropy in bits a character that a secret reaches.
 #: A window of 20 random hexadecimal digits has about 3.4 bits, one of random letters and digits about 4.
-CLASSES = ((r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Z]+$", 3.4), (r"^[0-9a-z]+$", 3.4), (r"", 3.6))
+#: Without a digit, a string may be of words, so more is asked: least where capitals stand as in no word,
+#: more of long runs of one case, and most of words in regular case or between separators.
+CLASSES = ((r"^[^0-9]*[a-z][A-Z](?![a-z]{2}|[a-z][A-Z][a-z]{2})[^0-9]*$", 3.7), (r"^(?:[^0-9]*[^A-Za-z0-9])?(?:[a-z]{20,}|[A-Z]{20,})(?:[^A-Za-z0-9][^0-9]*)?$", 3.5),
+           (r"^[^0-9]+$", 4.1), (r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Z]+$", 3.4), (r"^[0-9a-z]+$", 3.4), (r"", 3.6))
 
 #: Characters of an entropy window.
 WINDOW = 20
 
-#: Strings that look random but are not secret: identifiers in UUID form, counted-up alphabets, placeholders.
-ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-           r"|0123456789|abcdefghij|example|placeholder|changeme|x{6}")
+#: Strings that look random but are not secret: identifiers in UUID form.
+IDENTIFIER = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+#: Counted-up alphabets and placeholders; the part between separators that holds one is not secret.
+ALLOWED = r"0123456789|abcdefghij|example|placeholder|changeme|x{6}"
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -100,13 +104,16 @@ def secrets(documents: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     characters), ``access`` (an access key id), ``hex`` (24 and more hexadecimal
     digits) and ``entropy`` (other strings with a window as random as a key, unless
     they lie within one of the former).
-    Strings that match ``allowed`` are no entropy finds; patterns always count.
+    Parts of a string, between separators, that hold a match of ``allowed`` do not
+    count for its entropy; patterns always count.
     A null text is treated as empty and has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(_located(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 6)
     known = F.concat(_spans(assign, "assign"), _spans(_located(text, ACCESS), "access"), _spans(_located(text, HEX), "hex"))
-    odd = F.filter(_located(text, CANDIDATE), lambda m: ~m["value"].rlike(allowed) & _random(m["value"]) & ~F.exists(
+    part = rf"(?i)(?<![A-Za-z0-9])[A-Za-z0-9]*?(?:{allowed})[A-Za-z0-9]*"
+    rest = lambda m: F.regexp_replace(m["value"], part, "")
+    odd = F.filter(_located(text, CANDIDATE), lambda m: ~m["value"].rlike(IDENTIFIER) & (F.length(rest(m)) >= WINDOW) & _random(rest(m)) & ~F.exists(
         "known", lambda k: (k["start"] <= m["start"]) & (m["end"] <= k["end"])))
     return (documents.withColumn("known", known)
             .withColumn("secret_spans", F.array_sort(F.concat("known", _spans(odd, "entropy")))).drop("known"))
