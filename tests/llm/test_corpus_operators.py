@@ -14,7 +14,7 @@ from tidemark.llm import chat_tree, decontaminate, language, license_scan, mixin
 from tidemark.llm.common import shingles
 from tidemark.llm.embedding_copies import embedding_copies, linked_pairs
 from tidemark.llm.graph import components
-from tidemark.llm.near_copies import band_keys, near_copies
+from tidemark.llm.near_copies import band_keys, layout, near_copies
 
 DOCS = "doc_id long, text string"
 
@@ -71,6 +71,14 @@ def test_signature_bands_agree_for_similar_sets():
     assert missed <= 1
 
 
+def test_bands_follow_the_threshold():
+    for percent in (50, 70, 80, 85, 90, 95):
+        count, band = layout(percent)
+        assert (1 - (percent / 100) ** band) ** count < 1 / 20_000
+    assert layout(80) == (43, 6) and layout(85) == (32, 8)
+    assert len(band_keys(np.arange(9, dtype=np.uint64), 80)) == 43
+
+
 def embedded(spark):
     rng = np.random.default_rng(4)
     rows = [(i, (rng.normal(size=8) + (i % 3) * 4).tolist(), i % 2) for i in range(80)]

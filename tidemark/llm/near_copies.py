@@ -22,8 +22,8 @@ from tidemark.llm.graph import components
 
 #: Hash functions of a signature; each gives a minimum and a maximum.
 HASHES = 128
-#: Signature values of one band. 32 bands of 8 miss a pair of similarity 0.85 once in 26,000 times.
-BAND = 8
+#: Share of pairs at the threshold that may agree on no band.
+MISSED = 1 / 20_000
 #: Documents of one tile of a large candidate group.
 TILE = 800
 #: Shingles compared at once within a tile pair.
@@ -49,14 +49,28 @@ def signature(items: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     return np.concatenate([low, high])
 
 
-def band_keys(items: np.ndarray, band: int = BAND) -> np.ndarray:
+def layout(percent: int) -> tuple[int, int]:
+    """Bands, and values of one, for a threshold: the widest bands that miss few enough pairs.
+
+    32 bands of 8 miss a pair of similarity 0.85 once in 26,000 times, 43 bands
+    of 6 one of similarity 0.80 once in 480,000 times.
+    """
+    for band in range(HASHES // 8, 1, -1):
+        count = -(-2 * HASHES // band)
+        if (1 - (percent / 100) ** band) ** count <= MISSED:
+            return count, band
+    return 2 * HASHES, 1
+
+
+def band_keys(items: np.ndarray, percent: int = 85) -> np.ndarray:
     """One key for each band of the set's signature; keys of different bands differ."""
-    bands = signature(items).reshape(-1, band)
+    count, band = layout(percent)
+    bands = signature(items, -(-count * band // 2))[:count * band].reshape(count, band)
     return np.array([xxhash.xxh64_intdigest(row.tobytes(), seed=k) for k, row in enumerate(bands)],
                     np.uint64).view(np.int64)
 
 
-def _sign(width: int):
+def _sign(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, out = rows.column(0).to_pylist(), []
@@ -67,7 +81,7 @@ def _sign(width: int):
                 elif not len(items):
                     out.append((doc_id, 0, doc_id.to_bytes(8, "big", signed=True), None))
                 else:
-                    out.append((doc_id, len(items), xxhash.xxh128_digest(items.tobytes()), band_keys(items)))
+                    out.append((doc_id, len(items), xxhash.xxh128_digest(items.tobytes()), band_keys(items, percent)))
             yield batch(SIGNED, zip(*out)) if out else batch(SIGNED, [[]] * 4)
     return run
 
@@ -126,7 +140,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     documents = short_batches(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     signed = stored(documents.mapInArrow(
-        _sign(width), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+        _sign(width, percent), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     first = signed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     bands = (signed.join(first, (signed.set_key == first.set_key) & (signed.doc_id == first.first_id), "left_semi")
              .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
