@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.llm import chat_tree, decontaminate, language, license_scan, mixing, quality, secret_scan
 from tidemark.llm.common import stored
 from tidemark.llm.embedding_copies import embedding_copies as find_embedding_copies
+from tidemark.llm.exact_copies import exact_copies as find_exact_copies
 from tidemark.llm.near_copies import near_copies as find_near_copies
+from tidemark.llm.phrases import collocations
 from tidemark.llm.token_counts import token_counts as count_tokens
+from tidemark.llm.token_links import token_links
 from tidemark.sources.tables import read_table
 
 
@@ -83,3 +86,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License statements in every document, with their coverage and place."""
     return license_scan.licenses(read_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by equal text, white space aside, with the one of each group that stays."""
+    return find_exact_copies(read_table(spark, folder, "documents"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in every document."""
+    path = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_links(read_table(spark, folder, "documents"), os.path.join(path, "byte_bpe_50k.json"),
+                       os.path.join(path, "piece_bpe_32k.model"))
