@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )

@@ -10,9 +10,10 @@ from tests import rows
 from tidemark import cli
 from tidemark.operators.reports import nearest_rank
 from tidemark.operators.state import latest_state
-from tidemark.operators.sync import backfill_once, committed_log, resume_once, sync_once
+from tidemark.operators.sync import backfill_once, committed_log, resume_once, sync_once, write_observed
 from tidemark.plans.stream import deliveries
-from tidemark.sources.logstore import last_batch, read_log
+from tidemark.sources.logstore import compact, last_batch, read_log
+from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
 
 JAN, FEB = 1_736_000_000_000, 1_739_000_000_000
@@ -88,3 +89,25 @@ def test_percentiles_with_many_equal_values_and_several_partitions(spark):
     ordered = sorted(values)
     got = {r.g: (r.p50, r.p90) for r in nearest_rank(table, "g", "v", [50, 90]).collect()}
     assert got == {1: (ordered[-(-101 * 50 // 100) - 1], ordered[-(-101 * 90 // 100) - 1]), 2: (5, 5)}
+
+
+@pytest.mark.parametrize("forced", [None, 2])
+def test_upkeep_with_an_open_sync_costs_no_visit(spark, tmp_path, forced):
+    log, marks = f"{tmp_path}/log", f"{tmp_path}/marks"
+    resume_once(rows.source(spark, [{"id": "a", "updated_at": 10}]), log, marks)
+    # Stopped after its data and before its commit.
+    write_observed(rows.log(spark, [{"id": "a", "updated_at": 20}, {"id": "gone", "updated_at": 15}]), log, 2)
+    compact(spark, log, log, committed_batch=forced)
+    source = rows.source(spark, [{"id": "a", "updated_at": 20}, {"id": "late", "updated_at": 12}])
+    resume_once(source, log, marks)
+    want = {"a": 20, "late": 12} | ({"gone": 15} if forced else {})
+    assert state(committed_log(spark, log, marks)) == want and state(read_log(spark, log)) == want
+
+
+def test_a_delete_wins_ties_whatever_the_other_values(spark):
+    base = rows.log(spark, [{"id": "a", "updated_at": 5}]).drop("_batch")
+    for points in range(12):
+        sent = [json.dumps({"before": {"id": "a"}, "op": "d", "ts_ms": 9}),
+                json.dumps({"after": {"id": "a", "updated_at": 9, "points": points}, "op": "u", "ts_ms": 9})]
+        events = ap.event_rows(spark.createDataFrame([message(k, p, 0) for k, p in enumerate(sent)], ev.MESSAGE_SCHEMA))
+        assert ap.resolve(base, events).isEmpty()

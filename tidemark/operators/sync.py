@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemark.operators.incremental import delta_batch, marked_delta, month_reload, read_mark
 from tidemark.operators.marks import commit_group_marks, commit_mark, committed_mark, group_marks, read_marks
 from tidemark.sources.attempts import path_exists
-from tidemark.sources.logstore import last_batch, read_batch, read_log, write_batch
+from tidemark.sources.logstore import last_batch, next_batch, note_commit, noted_commit, read_batch, read_log, write_batch
 from tidemark.spec import BATCH_COL, TableSpec, VISITS
 
 log = logging.getLogger("tidemark.sync")
@@ -63,12 +63,16 @@ def sync_once(src: DataFrame, log_df: DataFrame, sink_root: str, spec: TableSpec
     """
     mark, batch = (0, 1) if log_df is None else read_mark(log_df, spec)
     batch = max(batch, last_batch(src.sparkSession, sink_root) + 1) if log_df is not None else batch
+    if mark_store is not None:
+        note_commit(src.sparkSession, sink_root, batch - 1)
     delta = delta_batch(src, mark, batch, spec, lookback_ms)
     rows, top = write_observed(delta, sink_root, batch, spec, max_rows_per_file)
     mark_after = max(mark, top or 0)
     log.info("sync %s: mark %d, batch %d, %d rows written", spec.name, mark, batch, rows)
     if mark_store is not None and rows > 0:
         commit_mark(src.sparkSession, mark_store, spec.name, mark_after, batch)
+    if rows > 0 and noted_commit(src.sparkSession, sink_root) is not None:
+        note_commit(src.sparkSession, sink_root, batch)
     return SyncResult(spec.name, mark, batch, rows, mark_after)
 
 
@@ -99,18 +103,20 @@ def resume_once(src: DataFrame, log_root: str, mark_store: str, spec: TableSpec
     """A sync run that is safe after a stop between data write and mark commit.
 
     The committed mark W and batch B come from the mark store (exact table
-    name).  Batches above B in the log are uncommitted: readers ignore them
-    and this run's batch B + 1 replaces whatever an earlier attempt wrote.
+    name).  Batches above B in the log are uncommitted: readers and upkeep leave
+    them out, and this run's batch B + 1 replaces whatever an earlier attempt wrote.
     The new mark is committed only after the data is written, so a rerun
     after any stop yields the same rows exactly once.
     """
     spark = src.sparkSession
     mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
         else (0, 0)
-    batch = committed + 1
+    batch = next_batch(spark, log_root, committed)
+    note_commit(spark, log_root, committed)
     rows, top = write_observed(delta_batch(src, mark, batch, spec, lookback_ms), log_root, batch, spec)
     after = max(mark, top or 0)
     commit_mark(spark, mark_store, spec.name, after, batch)
+    note_commit(spark, log_root, batch)
     log.info("resumed sync %s: mark %d, batch %d, %d rows written", spec.name, mark, batch, rows)
     return SyncResult(spec.name, mark, batch, rows, after)
 
@@ -126,9 +132,12 @@ def backfill_once(src: DataFrame, months: list[int] | None, log_root: str, mark_
     spark = src.sparkSession
     mark, committed = committed_mark(read_marks(spark, mark_store), spec.name) if path_exists(spark, mark_store) \
         else (0, 0)
-    rows, _ = write_observed(month_reload(src, months, committed + 1, spec), log_root, committed + 1, spec)
-    commit_mark(spark, mark_store, spec.name, mark, committed + 1)
-    return SyncResult(spec.name, mark, committed + 1, rows, mark)
+    batch = next_batch(spark, log_root, committed)
+    note_commit(spark, log_root, committed)
+    rows, _ = write_observed(month_reload(src, months, batch, spec), log_root, batch, spec)
+    commit_mark(spark, mark_store, spec.name, mark, batch)
+    note_commit(spark, log_root, batch)
+    return SyncResult(spec.name, mark, batch, rows, mark)
 
 
 def sync_groups(src: DataFrame, log_root: str, mark_store: str, batch: int, only: list[str] | None = None,

@@ -44,6 +44,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, if it is absent."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def finish_attempt(spark: SparkSession, path: str) -> None:
+    """Mark an attempt folder as finished, which makes all tables under it visible at once."""
+    fs, p = _fs(spark, posixpath.join(path, "_SUCCESS"))
+    fs.create(p, True).close()
+
+
 def latest_attempt(spark: SparkSession, parent: str) -> str | None:
     """The newest finished attempt under ``parent``, or None."""
     done = []

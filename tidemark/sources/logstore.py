@@ -11,6 +11,10 @@ A compacted or purged log is a **base**, ``<root>/_base=<n>/_attempt=<id>/...``,
 stands for all batches up to ``n``.  Readers take the newest base and the later
 batches, so upkeep leaves a log that syncs and checks go on using, and the
 number of folders to read stays small.
+
+Syncs with a mark store also note beside the log which batch was committed last
+(an empty folder ``<root>/_committed=<n>``).  Upkeep folds no later batch into a
+base, so a sync that stopped before its commit can be resumed after it.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_key
 from tidemark.operators.state import latest_state
-from tidemark.sources.attempts import latest_attempt, latest_per_partition, list_dirs, new_attempt_path
+from tidemark.sources.attempts import latest_attempt, latest_per_partition, list_dirs, make_dir, new_attempt_path
 from tidemark.spec import BATCH_COL, MONTH_COL, TableSpec, VISITS
 
 
 BASE = "_base"
+COMMITTED = "_committed"
 
 
 def with_month(df: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
@@ -83,6 +88,25 @@ def last_batch(spark: SparkSession, root: str) -> int:
     return max([0, *latest_per_partition(spark, root, BATCH_COL), *latest_per_partition(spark, root, BASE)])
 
 
+def _numbers(spark: SparkSession, root: str, column: str) -> list[int]:
+    return [int(name.split("=", 1)[1]) for name, _ in list_dirs(spark, root) if name.startswith(f"{column}=")]
+
+
+def noted_commit(spark: SparkSession, root: str) -> int | None:
+    """The last committed batch noted beside the log, or None if its syncs keep no marks."""
+    return max(_numbers(spark, root, COMMITTED), default=None)
+
+
+def note_commit(spark: SparkSession, root: str, batch: int) -> None:
+    """Note beside the log that all batches up to ``batch`` are committed."""
+    make_dir(spark, posixpath.join(root, f"{COMMITTED}={int(batch)}"))
+
+
+def next_batch(spark: SparkSession, root: str, committed: int) -> int:
+    """The number of the batch that follows ``committed``, above every base so that none hides it."""
+    return max([committed, *latest_per_partition(spark, root, BASE)]) + 1
+
+
 def read_log(spark: SparkSession, root: str, spec: TableSpec = VISITS, committed_batch: int | None = None,
              with_month_col: bool = False) -> DataFrame:
     """Read a stored log in the spec's column order; optionally only committed runs.
@@ -97,7 +121,7 @@ def read_log(spark: SparkSession, root: str, spec: TableSpec = VISITS, committed
     later = [p for b, p in sorted(latest_per_partition(spark, root, BATCH_COL).items()) if covered < b <= limit]
     if not bases and not later:
         names = [name for name, _ in list_dirs(spark, root)]
-        if names and not any(name.startswith((f"{BATCH_COL}=", f"{BASE}=")) for name in names):
+        if names and not any(name.startswith((f"{BATCH_COL}=", f"{BASE}=", f"{COMMITTED}=")) for name in names):
             raise ValueError(f"{root} holds no version log")
         return _empty(spark, spec, with_month_col)
     schema = _empty(spark, spec, True).schema
@@ -139,8 +163,13 @@ def compact(spark: SparkSession, log_root: str, out_root: str, spec: TableSpec =
     """Rewrite a stored log, keeping each key's winning version, as the base of the log at ``out_root``.
 
     ``out_root`` may be a new folder or ``log_root`` itself; nothing is deleted.
-    Batches above ``committed_batch`` are left out of the base.
+    Batches above ``committed_batch`` (by default the commit noted beside the
+    log) are left out of the base, so an open sync can still be resumed.
     """
-    upto = last_batch(spark, log_root) if committed_batch is None else int(committed_batch)
+    noted = noted_commit(spark, log_root)
+    committed_batch = noted if committed_batch is None else int(committed_batch)
+    upto = last_batch(spark, log_root) if committed_batch is None else committed_batch
     write_base(latest_state(read_log(spark, log_root, spec, committed_batch), spec), out_root, upto, spec)
+    if noted is not None:
+        note_commit(spark, out_root, upto)
     return read_log(spark, out_root, spec)

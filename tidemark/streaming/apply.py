@@ -3,7 +3,7 @@
 Events are appended per micro-batch to a stream log (deletes as tombstone
 rows) and the replica is resolved from the initial load plus that log: per id,
 the row with the greatest version, then ``ts_ms``, the loaded row ranking
-lowest; ids whose winner is a tombstone are absent.  No stream state is kept:
+lowest and a delete winning remaining ties; ids whose winner is a tombstone are absent.  No stream state is kept:
 republished events and replays collapse in the resolution, so arrival order,
 duplicates and restarts do not change the result.
 
@@ -105,9 +105,9 @@ def _candidates(df: DataFrame) -> DataFrame:
 
 
 def latest_images(base: DataFrame, event_log: DataFrame) -> DataFrame:
-    """Per id, the winning image by version, then ts_ms; tombstones included."""
+    """Per id, the winning image by version, then ts_ms, then deletes first; tombstones included."""
     both = _candidates(base).unionByName(_candidates(event_log))
-    return top_per_key(both, "id", [F.col(VERSION).desc(), F.col("ts_ms").desc_nulls_last()])
+    return top_per_key(both, "id", [F.col(VERSION).desc(), F.col("ts_ms").desc_nulls_last(), F.col(DELETED).desc()])
 
 
 def resolve(initial: DataFrame, event_log: DataFrame) -> DataFrame:
