@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import customers
+from tidemark.functions import month_key
+from tidemark.operators import customers, intervals, sketches
 from tidemark.operators import reports as r
 from tidemark.operators.approx import distinct_per_group, heavy_hitters, quantiles_per_group
 from tidemark.plans.common import current, live, max_of, visit_log, visits
-from tidemark.session import shared_root
+from tidemark.session import fresh_path, shared_root
 
 
 def window_totals(spark: SparkSession, folder: str, width_ms: int = 86_400_000) -> DataFrame:
@@ -106,3 +107,28 @@ def customer_return_score(spark: SparkSession, folder: str, at_ms: int = 1_756_6
     """How likely each customer is to come back within 30 days from ``at_ms``, for choosing whom to remind."""
     shared_root(spark)  # the features are checkpointed
     return customers.return_scores(live(spark, folder, ["customer_id", "created_at", "receipt"]).where("created_at is not null"), at_ms)
+
+
+def visits_in_two_stores(spark: SparkSession, folder: str, within_ms: int = 1_800_000) -> DataFrame:
+    """Pairs of one customer's visits in different stores within minutes of each other, as a sign of fraud."""
+    rows = live(spark, folder, ["customer_id", "store_id", "created_at"]).where("created_at is not null")
+    return intervals.close_pairs(rows, within_ms)
+
+
+def customer_sessions(spark: SparkSession, folder: str, pause_ms: int = 1_800_000) -> DataFrame:
+    """Each customer's visits grouped into sessions, separated by pauses of 30 minutes or more."""
+    rows = live(spark, folder, ["customer_id", "store_id", "created_at", "receipt"]).where("created_at is not null")
+    return intervals.sessions(rows, pause_ms)
+
+
+def receipt_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts per cashier with subtotals per branch and store and a grand total."""
+    return intervals.receipt_subtotals(live(spark, folder, ["store_id", "branch_id", "cashier_id", "receipt"]))
+
+
+def store_customers_by_month_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per store for every span of months, from stored monthly summaries alone."""
+    rows = live(spark, folder, ["customer_id", "store_id", "created_at"]).where("created_at is not null")
+    path = fresh_path(spark, "monthly_customers")
+    sketches.monthly_summaries(rows, month_key("created_at")).write.parquet(path)
+    return sketches.month_spans(spark.read.parquet(path))

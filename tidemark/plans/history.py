@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
+from tidemark.operators.intervals import known_at, known_by_time
 from tidemark.operators.marks import latest_marks as latest
 from tidemark.operators.periods import points_ledger, timeline
 from tidemark.operators.state import changes_between, state_as_of, version_history as vh
 from tidemark.plans.common import max_of, visit_log
 from tidemark.sources.tables import read_table
 from tidemark.spec import BATCH_COL, VISITS
-from tidemark.streaming.events import parse
+from tidemark.streaming.events import event_version, parse, typed_events
 
 
 def middle_batch(log: DataFrame) -> int:
@@ -99,3 +100,19 @@ def store_points_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def version_history(spark: SparkSession, folder: str) -> DataFrame:
     """How points, balance, state and flags changed between stored versions."""
     return vh(visit_log(spark, folder), ["points", "remaining", "state", "is_deleted", "is_fraud"])
+
+
+def replica_version_at_event(spark: SparkSession, folder: str) -> DataFrame:
+    """For each change event, the version of the visit that the replica held when the event was published.
+
+    The event finds the last run committed by then, and that run the greatest
+    version copied so far.
+    """
+    commits = (read_table(spark, folder, "sync_marks").where((F.col("table_name") == VISITS.name) & F.col(BATCH_COL).isNotNull())
+               .groupBy(F.col(BATCH_COL).alias("replica_batch")).agg(F.min(F.unix_micros("updated_at")).alias("_at")).where("_at is not null"))
+    events = event_version(typed_events(parse(read_table(spark, folder, "visit_changes")))).select(
+        "partition_no", "log_offset", "id", F.col("_version").alias("event_version"), F.unix_micros("published_at").alias("_at"))
+    held = known_by_time(events, commits, "_at", "replica_batch", width=86_400_000_000).drop("_at")
+    versions = visit_log(spark, folder).select("id", F.col(BATCH_COL).alias("replica_batch"), F.col("updated_at").alias("replica_version"))
+    return known_at(held, versions, ["id"], "replica_batch", "replica_version").select(
+        "partition_no", "log_offset", "id", "event_version", "replica_batch", "replica_version")

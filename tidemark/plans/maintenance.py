@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import DAY_MS, month_key
+from tidemark.operators.layout import opened_share, write_clustered
 from tidemark.operators.maintenance import scan_range
 from tidemark.operators.quality import kept_in_source
 from tidemark.operators.state import latest_state
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
-from tidemark.sources.logstore import read_month_partitioned, write_month_partitioned as write_by_month
-from tidemark.spec import VISITS
+from tidemark.sources.attempts import remove_own
+from tidemark.sources.logstore import last_batch, read_log, read_month_partitioned, write_base, write_month_partitioned as write_by_month
+from tidemark.spec import BATCH_COL, VISITS
 
 log = logging.getLogger("tidemark.jobs")
 LOG_COLUMNS = VISITS.log_columns
@@ -113,3 +115,40 @@ def purge_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
     purged = before - after
     log.info("purged %d ids hard-deleted at the source", purged)
     return latest_state(purged_log)
+
+
+def cluster_log_for_lookups(spark: SparkSession, folder: str, files: int = 256) -> DataFrame:
+    """Rewrite the log so that lookups by store, customer or creation day each open a small share of its files.
+
+    The share is measured for some stores, customers and days, and logged.  It
+    falls with the number of files, so a large log needs a file per gigabyte or so.
+    """
+    path, columns = fresh_path(spark, "visit_log_clustered"), ["store_id", "customer_id", "created_at"]
+    bounds = write_clustered(visit_log(spark, folder), path, columns, files)
+    out = spark.read.parquet(path).select(*LOG_COLUMNS)
+    looked_up = {c: [(v, v + DAY_MS if c == "created_at" else v) for v in cuts[::4]] for c, cuts in bounds.items()}
+    for column, share in opened_share(out, looked_up).items():
+        log.info("a lookup by %s opens %.0f%% of the files", column, 100 * share)
+    return out
+
+
+def expire_history(spark: SparkSession, root: str, oldest: int, superseded: list[str]) -> None:
+    """Keep of each id one version up to run ``oldest`` and all later ones, then free the storage of the rest.
+
+    The kept rows are stored as a new base before anything is removed, and
+    readers take the newest finished base, so the log stays readable if this
+    stops midway.  ``superseded`` are folders that the caller wrote in this run.
+    """
+    lg = read_log(spark, root)
+    kept = lg.where(F.col(BATCH_COL) > oldest).union(latest_state(lg.where(F.col(BATCH_COL) <= oldest)).select(lg.columns))
+    write_base(kept, root, last_batch(spark, root))
+    for path in superseded:
+        remove_own(spark, path)
+
+
+def expire_log_history(spark: SparkSession, folder: str, oldest: int = 289) -> DataFrame:
+    """Free the storage of versions that no reader needs, keeping time travel to every run from ``oldest`` on."""
+    lg, root = visit_log(spark, folder), fresh_path(spark, "visit_log")
+    stored = write_base(lg, root, max_of(lg, BATCH_COL) or 0)
+    expire_history(spark, root, oldest, [stored])
+    return read_log(spark, root)

@@ -19,6 +19,7 @@ from tidemark.sources.tables import read_table, stream_path
 from tidemark.spec import VISITS
 from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
+from tidemark.streaming import losses
 from tidemark.streaming import reports as rp
 from tidemark.streaming.sinks import epoch_writer, latest_per_key, read_epochs, run_to_end, write_epoch
 
@@ -199,3 +200,27 @@ def quarantined_change_events(spark: SparkSession, folder: str) -> DataFrame:
     run_to_end(read_topic(spark, folder).writeStream.foreachBatch(keep_malformed), posixpath.join(root, "checkpoint"))
     schema = ev.malformed(ev.parse(spark.createDataFrame([], ev.MESSAGE_SCHEMA))).schema
     return read_epochs(spark, q_root, schema).drop("_epoch")
+
+
+def lost_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes lost from the topic, as ranges of offsets, with the time span to repair from the source."""
+    return losses.lost_ranges(read_table(spark, folder, TOPIC))
+
+
+def quick_deletes(messages: DataFrame, root: str) -> DataFrame:
+    """Visits deleted within a day of their creation, matched while the stream runs.
+
+    Matches are written per micro-batch under ``root``, where a stopped stream
+    resumes; events that were published again match once in the result.
+    """
+    sink = posixpath.join(root, "matches")
+    matches = rp.quick_deletes(messages)
+    run_to_end(matches.writeStream.foreachBatch(epoch_writer(sink)), posixpath.join(root, "checkpoint"))
+    found = read_epochs(messages.sparkSession, sink, matches.schema)
+    return found.groupBy("id", "created_ms", "deleted_ms").agg(F.min(F.struct("store_id", "cashier_id")).alias("at")).select(
+        "id", "created_ms", "deleted_ms", "at.*")
+
+
+def stream_quick_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits deleted at the source within a day of their creation."""
+    return quick_deletes(read_topic(spark, folder), fresh_path(spark, "quick_deletes"))

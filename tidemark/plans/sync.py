@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import incremental as inc
 from tidemark.operators.marks import commit_group_marks, committed_mark, read_marks
+from tidemark.functions.columns import epoch_ms_utc
 from tidemark.operators.multi import SourceTable, sync_tables
 from tidemark.operators.quality import constraint_violations as check_constraints
 from tidemark.operators.quality import month_checksums
 from tidemark.operators.sync import batch_rows, empty_log, feed_targets, resume_once, sync_groups, sync_once, write_observed, written_or_empty
+from tidemark.operators.together import Dependency, read_together, sync_together
 from tidemark.plans.common import max_of, visit_log, visits
 from tidemark.session import fresh_path
 from tidemark.sources.logstore import read_log, write_base
@@ -202,3 +204,21 @@ def store_subset_marks(spark: SparkSession, folder: str, stores: list[str] | Non
         F.coalesce("rows_copied", F.lit(0)).cast("bigint").alias("rows_copied"),
         F.greatest(F.col("_mark"), F.coalesce("_top", F.lit(0))).cast("bigint").alias("mark_after"),
     )
+
+
+ORDERS = Dependency("orders", key="o_orderkey", version="version", child_key="l_orderkey")
+
+
+def sync_orders_with_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync orders together with their lines up to one cut-off; per copied order its lines and their total price."""
+    orders, kept = read_table(spark, folder, "orders"), read_table(spark, folder, "sync_marks")
+    orders = orders.withColumn("version", epoch_ms_utc("o_orderdate", orders.schema["o_orderdate"].dataType))
+    row = kept.where(F.col("table_name") == ORDERS.name).orderBy(F.desc_nulls_last("updated_at"), F.desc("watermark")).first()
+    batch = (kept.where(F.col("table_name") == ORDERS.name).agg(F.max(BATCH_COL)).first()[0] or 0) + 1
+    root, marks = fresh_path(spark, "orders_with_lines"), fresh_path(spark, "sync_marks")
+    sync_together(orders, read_table(spark, folder, "lineitem"), ORDERS, row["watermark"] if row else 0, batch, root, marks)
+    copied, lines = read_together(spark, root, batch)
+    sums = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("l_extendedprice").cast("double").alias("total_price"))
+    return copied.select("o_orderkey", "version").join(sums, "o_orderkey", "left").select(
+        F.col("o_orderkey").cast("bigint"), "version", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "total_price")

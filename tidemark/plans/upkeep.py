@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_key, row_checksum
-from tidemark.operators.incremental import new_columns, read_mark
+from tidemark.operators import checksum_tree as ct
+from tidemark.operators.incremental import conform, new_columns, read_mark
 from tidemark.operators.marks import commit_group_marks, commit_mark
 from tidemark.operators.quality import kept_in_source
 from tidemark.operators.state import latest_state, top_per_key
-from tidemark.operators.sync import backfill_once, batch_rows, committed_log, feed_targets, resume_once, sync_groups
+from tidemark.operators.sync import backfill_once, batch_rows, committed_log, feed_targets, resume_once, sync_groups, sync_once
 from tidemark.operators.verification import print_reports
 from tidemark.plans.common import visit_log, visits
 from tidemark.plans.sync import busiest_stores
 from tidemark.session import fresh_path
-from tidemark.sources.logstore import read_log, write_base
+from tidemark.sources.logstore import compact, note_commit, read_log, write_base, write_batch
 from tidemark.spec import BATCH_COL, VISITS
 
 log = logging.getLogger("tidemark.jobs")
@@ -125,3 +126,83 @@ def lift_store_filter(spark: SparkSession, folder: str, stores: list[str] | None
     commit_group_marks(lg, marks)
     first = sync_groups(src, root, marks, batch, stores)
     return first.unionByName(sync_groups(src, root, marks, batch + 1))
+
+
+def upkeep_with_open_sync(spark: SparkSession, folder: str, committed: int = 300) -> DataFrame:
+    """Compact the log while the sync after run ``committed`` is written but not committed, then resume that sync."""
+    lg = visit_log(spark, folder)
+    done = lg.where(F.col(BATCH_COL) <= committed)
+    root, marks = fresh_path(spark, "visit_log"), fresh_path(spark, "marks")
+    write_base(done, root, committed)
+    commit_mark(spark, marks, VISITS.name, read_mark(done)[0], committed)
+    note_commit(spark, root, committed)
+    write_batch(lg.where(F.col(BATCH_COL) == committed + 1), root, committed + 1)
+    compact(spark, root, root)
+    resume_once(visits(spark, folder), root, marks)
+    return latest_state(committed_log(spark, root, marks)).select(VISITS.columns)
+
+
+def repair_drift(src: DataFrame, root: str, batch: int) -> DataFrame:
+    """Make a stored, measured state equal to the source; returns the ids that differed.
+
+    Only leaves whose checksums differ are read in full and written again.  A
+    difference that remains raises an error.
+    """
+    spark = src.sparkSession
+    source = ct.measured(conform(src))
+    sums = fresh_path(spark, "source_checksums")
+    ct.tree(source).write.parquet(sums)
+    leaves = ct.differing_leaves(spark.read.parquet(sums), ct.read_tree(spark, root))
+    log.info("%d of %d groups of visits differ", len(leaves), ct.LEAVES)
+    side = lambda rows, name: rows.select(F.col("id"), F.struct("*").alias(name))
+    both = side(source.where(F.col(ct.LEAF).isin(leaves)), "s").join(side(ct.read_state(spark, root, leaves), "r"), "id", "full_outer")
+    same = F.col(f"s.{ct.SUM}").eqNullSafe(F.col(f"r.{ct.SUM}"))
+    issue = F.when(F.col("r").isNull(), "missing").when(F.col("s").isNull(), "extra").when(~same, "changed")
+    path = fresh_path(spark, "drifted_visits")
+    both.withColumn("issue", issue).write.parquet(path)
+    compared = spark.read.parquet(path)
+    if leaves:
+        number = F.when(F.col("issue").isNull(), F.col(f"r.{BATCH_COL}")).otherwise(F.lit(int(batch)))
+        ct.write_state(compared.where("s is not null").select(
+            *[F.col(f"s.{c}") for c in VISITS.columns], number.cast("bigint").alias(BATCH_COL), f"s.{ct.LEAF}", f"s.{ct.SUM}"), root, leaves)
+        if ct.differing_leaves(spark.read.parquet(sums), ct.read_tree(spark, root)):
+            raise RuntimeError("the repaired replica still differs from the source")
+    return compared.where("issue is not null").select(
+        "id", "issue", F.col("s.updated_at").alias("source_version"), F.col("r.updated_at").alias("replica_version"))
+
+
+def repair_replica_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every visit whose content differs between source and replica, and repair the stored replica.
+
+    The mark of the next sync is kept apart, so the repair does not move it.
+    """
+    lg = visit_log(spark, folder)
+    _, last = kept_mark(spark, lg)
+    root = fresh_path(spark, "visit_state")
+    ct.write_state(ct.measured_state(lg), root)
+    return repair_drift(visits(spark, folder), root, last + 1)
+
+
+def undo_bulk_update(spark: SparkSession, folder: str, accident: int = 1758765600017, version: int = 1759212000000) -> DataFrame:
+    """Give the visits that a bulk UPDATE touched their previous values back as a new version, and sync them.
+
+    The touched visits are those whose version is still ``accident``; their
+    values come from the log.  The corrected source is stored and synced.
+    Touched visits without an earlier version are listed as a table.
+    """
+    lg, src = visit_log(spark, folder), visits(spark, folder)
+    added = new_columns(src, lg)
+    touched = src.where(F.col("updated_at") == accident).select("id", *added)
+    earlier = latest_state(lg.where(F.col("updated_at") < accident).join(touched, "id", "left_semi"))
+    path = fresh_path(spark, "restored_visits")
+    (earlier.withColumn("updated_at", F.lit(version).cast("bigint")).join(touched, "id")
+     .select(*VISITS.columns, *added).write.parquet(path))
+    restored = spark.read.parquet(path)
+    lost = fresh_path(spark, "visits_without_earlier_version")
+    touched.select("id").join(restored, "id", "left_anti").write.parquet(lost)
+    log.info("touched visits without an earlier version are listed in %s", lost)
+    corrected = fresh_path(spark, "corrected_visits")
+    src.join(restored.select("id"), "id", "left_anti").select(restored.columns).union(restored).write.parquet(corrected)
+    synced = sync_once(spark.read.parquet(corrected), lg, fresh_path(spark, "visit_log"))
+    log.info("the next sync copied %d rows", synced.rows_written)
+    return restored

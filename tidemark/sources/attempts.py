@@ -89,3 +89,9 @@ def latest_per_partition(spark: SparkSession, root: str, column: str) -> dict[in
         if key not in best or cand > best[key]:
             best[key] = cand
     return {k: v[1] for k, v in best.items()}
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete an attempt folder that the calling job itself wrote in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

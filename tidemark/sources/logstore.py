@@ -78,9 +78,11 @@ def _empty(spark: SparkSession, spec: TableSpec, with_month_col: bool) -> DataFr
     return spark.range(0).select(*cols)
 
 
-def write_base(df: DataFrame, root: str, upto: int, spec: TableSpec = VISITS) -> None:
-    """Write rows that replace all batches up to ``upto``; they keep their own batch numbers."""
-    write_month_partitioned(df, new_attempt_path(posixpath.join(root, f"{BASE}={int(upto)}")), spec, "errorifexists")
+def write_base(df: DataFrame, root: str, upto: int, spec: TableSpec = VISITS) -> str:
+    """Write rows that replace all batches up to ``upto``; they keep their own batch numbers.  Returns their folder."""
+    path = new_attempt_path(posixpath.join(root, f"{BASE}={int(upto)}"))
+    write_month_partitioned(df, path, spec, "errorifexists")
+    return path
 
 
 def last_batch(spark: SparkSession, root: str) -> int:

@@ -55,3 +55,30 @@ def partition_health(messages: DataFrame) -> DataFrame:
         F.max("log_offset").alias("last_offset"),
         F.max(delay).alias("max_delay_ms"),
     )
+
+
+#: Events published later than this after they happened are left out of the matches.
+LATEST_MS = 3_600_000
+#: A creation and a deletion match up to this far apart.
+QUICK_MS = 86_400_000
+#: How far apart in event time the topic's partitions may be read.
+DISORDER = "7 days"
+
+
+def quick_deletes(messages: DataFrame) -> DataFrame:
+    """``id, created_ms, deleted_ms, store_id, cashier_id``: creations joined with deletions of the same id within a day.
+
+    A creation is kept as state until no deletion within a day of it can still
+    arrive, a deletion until its creation can't.
+    """
+    events = ev.parse(messages).where("valid").where(
+        F.unix_millis("published_at") - F.col("env.ts_ms") <= LATEST_MS).withColumn("happened", F.timestamp_millis("env.ts_ms"))
+
+    def side(op: str, name: str, *more: str) -> DataFrame:
+        return events.where(F.col("env.op") == op).select(
+            F.col("image.id").alias(f"{name}_id"), F.col("env.ts_ms").alias(f"{name}_ms"), F.col("happened").alias(f"{name}_at"),
+            *[F.col(f"image.{c}").alias(c) for c in more]).withWatermark(f"{name}_at", DISORDER)
+
+    span = F.expr(f"deleted_id = created_id and deleted_at >= created_at and deleted_at <= created_at + interval {QUICK_MS // 1000} seconds")
+    return side("c", "created", "store_id", "cashier_id").join(side("d", "deleted"), span).select(
+        F.col("created_id").alias("id"), "created_ms", "deleted_ms", "store_id", "cashier_id")
