@@ -27,12 +27,18 @@ from tidemark.llm.common import short_batches, stored
 
 #: A space that begins a token in both tokenizers.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Characters of text aligned at once; longer texts are aligned in parts.
-SLAB = 1 << 20
-#: Characters of text whose results are stored together.
-BLOCK = 1 << 22
+#: Marks texts in which other spaces occur: beside white space or at an end.
+ODD_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]|\A | \z"
+#: Bytes of text aligned at once; longer texts are aligned in parts.
+SLAB = 1 << 19
+#: Bytes of text whose results are stored together.
+BLOCK = 1 << 20
 #: Distinct chunks that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+#: Chunks that are encoded as one text.
+JOINED = 500
+#: Tokens of a group from which on equal ones are counted before they are paired.
+LONG = 8
 #: Bits of a token id of the second tokenizer within a pair.
 SECOND_BITS = 24
 
@@ -95,25 +101,66 @@ class Chunks:
 
     def forget(self) -> None:
         """Drop what is remembered."""
-        self.places: dict[str, int] = {}
+        self.names = pa.array([], pa.string())
         self.tokens = [pa.array([], pa.list_(pa.int32()))] * 2
-        self.whole, self.chars = np.zeros(0, bool), np.zeros(0, np.int64)
+        self.whole, self.bytes = np.zeros(0, bool), np.zeros(0, np.int64)
 
-    def find(self, chunks: list[str]) -> np.ndarray:
+    def find(self, chunks: pa.Array) -> np.ndarray:
         """The place of each chunk; new ones are encoded together."""
-        if len(self.places) > REMEMBERED:
+        if len(self.names) > REMEMBERED:
             self.forget()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.places]
-        if new:
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            want, whole = [b" " + c.encode() for c in new], np.ones(len(new), bool)
-            for k, (encode, pieces) in enumerate(self.sides):
-                found = encode(new)
-                whole &= np.fromiter((b"".join(map(pieces.__getitem__, ids)) == text for ids, text in zip(found, want)), bool, len(new))
-                self.tokens[k] = pa.concat_arrays([self.tokens[k], pa.array(found, pa.list_(pa.int32()))])
-            self.whole = np.concatenate((self.whole, whole))
-            self.chars = np.concatenate((self.chars, [len(c) + 1 for c in new]))
-        return np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
+        distinct = chunks.dictionary_encode()
+        names = distinct.dictionary
+        place = pc.fill_null(pc.index_in(names, value_set=self.names), -1).to_numpy().copy()
+        # White space at the end of a chunk comes from the end of a text; such chunks are not joined with others.
+        inner = pc.equal(pc.utf8_trim_whitespace(names), names).to_numpy(zero_copy_only=False)
+        for joined, wanted in ((JOINED, inner), (1, ~inner)):
+            new = np.flatnonzero((place < 0) & wanted)
+            if len(new):
+                place[new] = len(self.names) + np.arange(len(new))
+                self.add(names.take(pa.array(new)), joined)
+        return place[distinct.indices.to_numpy()]
+
+    def add(self, new: pa.Array, joined: int) -> None:
+        """Encode further chunks and remember them."""
+        found = [encoded(new, joined, encode, pieces, sizes.to_numpy()) for (encode, pieces), sizes in zip(self.sides, self.sizes)]
+        self.names = pa.concat_arrays([self.names, new])
+        self.tokens = [pa.concat_arrays([old, tokens]) for old, (tokens, _) in zip(self.tokens, found)]
+        self.whole = np.concatenate((self.whole, found[0][1] & found[1][1]))
+        self.bytes = np.concatenate((self.bytes, pc.binary_length(new).to_numpy() + 1))
+
+
+def encoded(chunks: pa.Array, joined: int, encode: Callable, pieces: list[bytes], sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of each chunk, and whether they give it back byte for byte.
+
+    ``joined`` chunks at a time are encoded as one text and told apart by their
+    lengths; if that text does not come back whole, each chunk is encoded alone.
+    """
+    lists, whole = [], []
+    parts = [chunks[k:k + joined] for k in range(0, len(chunks), joined)]
+    texts = [" ".join(part.to_pylist()) for part in parts]
+    for part, text, ids in zip(parts, texts, encode(texts)):
+        same = b"".join(map(pieces.__getitem__, ids)) == b" " + text.encode()
+        ids, stops = np.array(ids, np.int32), np.cumsum(pc.binary_length(part).to_numpy().astype(np.int64) + 1)
+        cuts = np.searchsorted(np.cumsum(sizes[ids]), stops) + 1 if same else np.array([len(ids)])
+        same = same and bool((np.cumsum(sizes[ids])[cuts - 1] == stops).all())
+        if not same and len(part) > 1:
+            tokens, alone = encoded(part, 1, encode, pieces, sizes)
+        else:
+            tokens, alone = pa.ListArray.from_arrays(pa.array([0, *cuts], pa.int32()), pa.array(ids)), np.full(len(part), same)
+        lists.append(tokens)
+        whole.append(alone)
+    return pa.concat_arrays(lists), np.concatenate(whole)
+
+
+def cut(texts: pa.Array) -> pa.Array:
+    """The chunks of each text; null and empty texts have none."""
+    texts = pc.fill_null(texts, "")
+    odd = pc.or_(pc.match_substring_regex(texts, ODD_SPACE), pc.equal(texts, ""))
+    rest = pa.array([CUT.split(t) if t else [] for t in texts.filter(odd).to_pylist()], pa.list_(pa.string()))
+    odd = odd.to_numpy(zero_copy_only=False)
+    order = np.argsort(np.concatenate((np.flatnonzero(~odd), np.flatnonzero(odd))))
+    return pa.concat_arrays([pc.split_pattern(texts.filter(pa.array(~odd)), " "), rest]).take(pa.array(order))
 
 
 def flattened(lists: pa.Array, owners: np.ndarray, sizes: pa.Array) -> pa.Table:
@@ -135,16 +182,24 @@ def grouped(first: pa.Table, second: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tuple(out)
 
 
-def pair_counts(first: pa.Table, second: pa.Table) -> pa.Table:
-    """``owner, pair, times``: how often two ids share a group, per owner.
+def counted(tokens: pa.Table) -> pa.Table:
+    """``group, id, owner, n``, where equal ids of a long group are counted together.
 
-    Equal ids of a group are counted before they are paired, so a long group costs its distinct ids only.
+    A long group then costs its distinct ids only when it is paired.
     """
-    many = [t.group_by(["group", "id"]).aggregate([([], "count_all"), ("owner", "min")]) for t in (first, second)]
-    both = many[0].join(many[1].select(["group", "id", "count_all"]), "group", join_type="inner", right_suffix="_b")
+    group = tokens["group"].to_numpy()
+    long = pa.array(np.bincount(group)[group] > LONG)
+    few = tokens.filter(pc.invert(long)).select(["group", "id", "owner"])
+    many = tokens.filter(long).group_by(["group", "id"]).aggregate([("owner", "min"), ([], "count_all")])
+    return pa.concat_tables([few.append_column("n", pa.array(np.ones(len(few), np.int64))),
+                             many.select(["group", "id", "owner_min", "count_all"]).rename_columns(["group", "id", "owner", "n"])])
+
+
+def pair_counts(first: pa.Table, second: pa.Table) -> pa.Table:
+    """``owner, pair, times``: how often two ids share a group, per owner."""
+    both = counted(first).join(counted(second).select(["group", "id", "n"]), "group", join_type="inner", right_suffix="_b")
     pair = pc.bit_wise_or(pc.shift_left(both["id"].cast(pa.int64()), SECOND_BITS), both["id_b"].cast(pa.int64()))
-    times = pc.multiply(both["count_all"], both["count_all_b"])
-    return summed(pa.table({"owner": both["owner_min"], "pair": pair, "times": times}))
+    return summed(pa.table({"owner": both["owner"], "pair": pair, "times": pc.multiply(both["n"], both["n_b"])}))
 
 
 def summed(links: pa.Table) -> pa.Table:
@@ -164,7 +219,7 @@ class Block:
     """The results of one block of documents, gathered slab by slab."""
 
     def __init__(self):
-        self.doc_ids, self.digests, self.links, self.chars = [], [], [], 0
+        self.doc_ids, self.digests, self.links, self.bytes = [], [], [], 0
         self.sums = {name: [] for name in ("n_a", "n_b", "n_groups")}
 
     def add(self, doc_id: int) -> int:
@@ -199,7 +254,9 @@ class Block:
     def row(self, number: int) -> pa.RecordBatch:
         """The block as one row, with the number of its documents that hold each pair."""
         empty = pa.table({"owner": pa.array([], pa.int64()), "pair": pa.array([], pa.int64()), "times": pa.array([], pa.int64())})
-        links = summed(pa.concat_tables(self.links)) if self.links else empty
+        links = pa.concat_tables(self.links or [empty])
+        if len(self.links) > 1:  # a document may lie in several slabs
+            links = summed(links)
         own = links.group_by("pair").aggregate([([], "count_all")])
         values = [[number], [self.doc_ids], *([self.sums[n]] for n in ("n_a", "n_b", "n_groups")), [[d.name() for d in self.digests]]]
         lists = [links["owner"].cast(pa.int32()), links["pair"], links["times"], own["pair"], own["count_all"]]
@@ -229,21 +286,21 @@ def _align(first, second, slab: int, most: int):
         chunks = Chunks(first_tokenizer(first.value), second_tokenizer(second.value))
         number, block = TaskContext.get().partitionId() << 32, Block()
         for rows in batches:
-            cut = [CUT.split(text) if text else [] for text in rows.column(1).to_pylist()]
-            found = np.split(chunks.find([c for parts in cut for c in parts]), np.cumsum([len(parts) for parts in cut])[:-1])
+            parts = cut(rows.column(1))
+            found = np.split(chunks.find(parts.flatten()), np.cumsum(pc.list_value_length(parts).to_numpy())[:-1])
             waiting, size = [], 0
             for doc_id, at in zip(rows.column(0).to_pylist(), found):
                 doc = block.add(doc_id)
-                chars = np.cumsum(chunks.chars[at])
-                block.chars += int(chars[-1]) if len(at) else 0
+                ends = np.cumsum(chunks.bytes[at])
+                block.bytes += int(ends[-1]) if len(at) else 0
                 if len(at) and chunks.whole[at].all():
-                    for part in np.split(at, np.flatnonzero(np.diff(chars // slab)) + 1):
+                    for part in np.split(at, np.flatnonzero(np.diff(ends // slab)) + 1):
                         waiting.append((doc, part))
-                        size += int(chunks.chars[part].sum())
+                        size += int(chunks.bytes[part].sum())
                         if size >= slab:
                             block.align(chunks, waiting)
                             waiting, size = [], 0
-                if block.chars >= most:
+                if block.bytes >= most:
                     block.align(chunks, waiting)
                     yield block.row(number)
                     number, block, waiting, size = number + 1, Block(), [], 0
