@@ -34,10 +34,14 @@ UNKNOWN = "und"
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 #: Bytes of a text split into words at once.
 BLOCK = 1 << 20
-#: Word ids stored together, and entries that a task holds before it passes them on.
-TOGETHER = 1 << 20
+#: Word ids stored together.
+TOGETHER = 1 << 16
+#: Words that a task remembers.
+REMEMBERED = 1 << 18
+#: Entries that a task holds before it passes them on.
+HELD = 1 << 18
 #: Entries of all shards that one slice holds on average at most.
-SLICE = 1 << 21
+SLICE = 1 << 20
 #: Places of the bitmap of frequent phrases, as a power of two (4 MB).
 BITMAP_BITS = 25
 
@@ -102,7 +106,7 @@ def _encode(seed: int, block: int):
                     if size >= TOGETHER and not part[-1:].any():
                         yield from written()
                         held, size = {}, 0
-                        if len(ids) > TOGETHER:
+                        if len(ids) > REMEMBERED:
                             ids = Ids(seed)
                             ids[b"."] = 0
                         known = len(ids)
@@ -133,7 +137,7 @@ def phrases_of(ids: np.ndarray, lang: str, k: int, frequent: np.ndarray | None)
     inside = gaps[k:] == gaps[:-k] if len(ids) >= k else np.zeros(0, bool)
     if frequent is not None and len(inside):
         at = places(pf.permuted(windows(ids, k - 1)), lang)
-        likely = (frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 != 0
+        likely = is_marked(frequent, at)
         inside &= likely[1:] & likely[:-1]
     return pf.permuted(windows(ids, k)[:, inside])
 
@@ -141,24 +145,32 @@ def phrases_of(ids: np.ndarray, lang: str, k: int, frequent: np.ndarray | None)
 def _count(k: int, bits: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
-        held: dict[str, tuple] = {}
+        held: dict[str, list] = {}
+
+        def compact() -> int:
+            """Add up equal entries; returns how many are left."""
+            for lang, parts in held.items():
+                held[lang] = [pf.combined(np.concatenate([e for e, _ in parts], axis=1), np.concatenate([c for _, c in parts]))]
+            return sum(len(c) for ((_, c),) in held.values())
 
         def written() -> Iterator[pa.RecordBatch]:
-            for lang, (entries, counts) in held.items():
+            for lang, ((entries, counts),) in held.items():
                 if len(counts):
                     rows = pf.packed(entries, counts, bits)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(rows["slice"]), **rows}, FILTERS)
 
+        waiting = 0
         for rows in batches:
             for lang, ids in zip(rows.column(0).to_pylist(), rows.column(1)):
                 found = phrases_of(np.frombuffer(ids.as_buffer(), np.uint64), lang, k, bitmap)
-                entries, counts = pf.combined(found, np.ones(found.shape[1], np.int64))
-                if lang in held:
-                    entries, counts = pf.combined(np.concatenate((held[lang][0], entries), axis=1), np.concatenate((held[lang][1], counts)))
-                held[lang] = entries, counts
-                if sum(len(c) for _, c in held.values()) > TOGETHER:
-                    yield from written()
-                    held = {}
+                held.setdefault(lang, []).append((found, np.ones(found.shape[1], np.int64)))
+                waiting += found.shape[1]
+                if waiting > HELD // 2:
+                    waiting = 0
+                    if compact() > HELD:
+                        yield from written()
+                        held = {}
+        compact()
         yield from written()
     return run
 
@@ -176,27 +188,76 @@ def _merge(k: int, bits: int, least: int):
     return run
 
 
+def marked(places_of: DataFrame):
+    """A bitmap of fixed size with the places in ``places_of(place)``, sent to all tasks."""
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    pages = places_of.groupBy(F.shiftright("place", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits"))
+    for page, held in pages.toLocalIterator():
+        bitmap[page << 12:(page + 1) << 12] = np.frombuffer(held, np.uint8)
+    return places_of.sparkSession.sparkContext.broadcast(bitmap.tobytes())
+
+
+def is_marked(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a bitmap holds each place."""
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 != 0
+
+
 def frequent_phrases(texts: DataFrame, k: int, bits: int, shorter: DataFrame | None, least: int) -> DataFrame:
     """``lang, words, n, place`` of the phrases of ``k`` words that occur ``least`` times, stored.
 
     ``shorter`` holds those of ``k - 1`` words.
     """
-    marked = None
-    if shorter is not None:
-        bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-        pages = shorter.groupBy(F.shiftright("place", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits"))
-        for page, held in pages.toLocalIterator():
-            bitmap[page << 12:(page + 1) << 12] = np.frombuffer(held, np.uint8)
-        marked = texts.sparkSession.sparkContext.broadcast(bitmap.tobytes())
-    filters = texts.select("lang", "ids").mapInArrow(_count(k, bits, marked), ddl(FILTERS))
+    likely = None if shorter is None else marked(shorter.select("place"))
+    filters = texts.select("lang", "ids").mapInArrow(_count(k, bits, likely), ddl(FILTERS))
     return stored(filters.groupBy("lang", "slice").applyInArrow(_merge(k, bits, least), ddl(COUNTED)), f"phrases_{k}")
 
 
-def vocabulary(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``id, word, other``: the first and the last word behind the id of each frequent word."""
-    words = texts.where("words is not null").select(F.explode(F.arrays_zip("word_ids", "words")).alias("w")).select("w.*")
-    ids = frequent.select(F.col("words")[0].alias("word_ids")).distinct()
-    return words.join(ids, "word_ids").groupBy(F.col("word_ids").alias("id")).agg(F.min("words").alias("word"), F.max("words").alias("other"))
+def _likely(rows: pa.RecordBatch, bitmap: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The ids and words of a batch whose ids a bitmap holds."""
+    ids, words = rows.column(0).flatten(), rows.column(1).flatten()
+    held = pa.array(is_marked(bitmap, ids.to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)))
+    return ids.filter(held), words.filter(held)
+
+
+def _check(marks, bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            ids, words = _likely(rows, np.frombuffer(marks.value, np.uint8))
+            second = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in utf8(words)), np.uint64, len(words))
+            pairs = pf.combined(pf.permuted(np.array([ids.to_numpy().view(np.uint64), second])), np.ones(len(ids), np.int64))
+            if len(ids):
+                found = pf.packed(*pairs, bits)
+                yield pa.RecordBatch.from_pydict({"lang": [UNKNOWN] * len(found["slice"]), **found}, FILTERS)
+    return run
+
+
+def _name(marks):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield pa.RecordBatch.from_arrays(list(_likely(rows, np.frombuffer(marks.value, np.uint8))), names=["id", "word"])
+    return run
+
+
+def id_places(ids: DataFrame) -> DataFrame:
+    """The places in a bitmap of ``ids(id)``."""
+    return ids.select(F.shiftrightunsigned("id", 64 - BITMAP_BITS).alias("place"))
+
+
+def ids_are_unique(texts: DataFrame, frequent: DataFrame, bits: int) -> bool:
+    """Whether no frequent word shares its id with another word.
+
+    Each word's id is paired with a second hash; the pairs travel in filters, and an id may have one only.
+    """
+    marks = marked(id_places(frequent.select(F.col("words")[0].alias("id"))))
+    pairs = (texts.where("words is not null").select("word_ids", "words").mapInArrow(_check(marks, bits), ddl(FILTERS))
+             .groupBy("lang", "slice").applyInArrow(_merge(2, bits, 1), ddl(COUNTED)))
+    return pairs.groupBy(F.col("words")[0].alias("id")).count().where("count > 1 or id = 0").isEmpty()
+
+
+def vocabulary(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, word`` for each of ``ids(id)``, and for a few others."""
+    words = texts.where("words is not null").select("word_ids", "words")
+    return words.mapInArrow(_name(marked(id_places(ids))), "id long, word string").groupBy("id").agg(F.min("word").alias("word"))
 
 
 def scored(phrases: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -236,8 +297,7 @@ def collocations(documents: DataFrame, least: int = LEAST, reported: int = REPOR
         total = spoken.agg(F.sum("n")).first()[0] or 0
         bits = max(5, (total // SLICE).bit_length())
         levels = [frequent_phrases(spoken, 1, bits, None, least)]
-        known = stored(vocabulary(texts, levels[0]), "vocabulary")
-        if known.where("word <> other or id = 0").isEmpty():
+        if ids_are_unique(texts, levels[0], bits):
             break
     for k in range(2, LONGEST + 1):
         levels.append(frequent_phrases(spoken, k, bits, levels[-1], least))
@@ -248,6 +308,7 @@ def collocations(documents: DataFrame, least: int = LEAST, reported: int = REPOR
     top = (scored(phrases, spoken.groupBy("lang").agg(F.sum("n").alias("n")))
            .withColumn("rank", F.rank().over(best)).where(F.col("rank") <= reported))
     top = stored(top.drop("rank"), "best_phrases")
+    known = vocabulary(texts, top.select(F.explode("words").alias("id")))
     named = (top.select("lang", "words", F.posexplode("words").alias("at", "id")).join(known, "id")
              .groupBy("lang", "words").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("named"))
              .select("lang", "words", F.array_join("named.word", " ").alias("phrase")))
