@@ -11,8 +11,9 @@ from tidemark import cli
 from tidemark.operators.reports import nearest_rank
 from tidemark.operators.state import latest_state
 from tidemark.operators.sync import backfill_once, committed_log, resume_once, sync_once, write_observed
+from tidemark.plans.maintenance import expire_history
 from tidemark.plans.stream import deliveries
-from tidemark.sources.logstore import compact, last_batch, read_log
+from tidemark.sources.logstore import compact, last_batch, read_log, write_base
 from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
 
@@ -111,3 +112,17 @@ def test_a_delete_wins_ties_whatever_the_other_values(spark):
                 json.dumps({"after": {"id": "a", "updated_at": 9, "points": points}, "op": "u", "ts_ms": 9})]
         events = ap.event_rows(spark.createDataFrame([message(k, p, 0) for k, p in enumerate(sent)], ev.MESSAGE_SCHEMA))
         assert ap.resolve(base, events).isEmpty()
+
+
+def test_expired_history_frees_storage_and_keeps_time_travel(spark, tmp_path):
+    log = rows.log(spark, [{"id": "a", "updated_at": v, "_batch": v} for v in (1, 2, 3, 4)] + [{"id": "b", "updated_at": 1, "_batch": 1}] * 2)
+    root = f"{tmp_path}/log"
+    stored = write_base(log, root, 4)
+    before = {k: state(log.where(F.col("_batch") <= k)) for k in (3, 4)}
+    expire_history(spark, root, 3, [stored])
+    kept = read_log(spark, root)
+    assert sorted((r.id, r.updated_at) for r in kept.collect()) == [("a", 3), ("a", 4), ("b", 1)]
+    assert {k: state(kept.where(F.col("_batch") <= k)) for k in (3, 4)} == before
+    assert len(list((tmp_path / "log" / "_base=4").iterdir())) == 1
+    expire_history(spark, root, 0, [])
+    assert read_log(spark, root).count() == 3

@@ -130,6 +130,8 @@ def test_store_totals_survive_restarts_and_compaction(spark, sf001):
             if name.endswith(".parquet"):
                 shutil.copy(os.path.join(d, name), os.path.join(landing, f"{i}-{name}"))
         initial, _, deltas = apply_stream(spark, stream(), log, root, with_store_deltas=True)
+        totals = ap.current_totals(spark, posixpath.join(root, "store_totals")).collect()
+        assert {tuple(r) for r in totals} == {tuple(r) for r in ap.store_totals(initial, deltas).collect()}
         if i == 0:
             ap.compact_stream(spark, root, initial, posixpath.join(root, "messages"), 0)
     assert_same_rows(ap.store_totals(initial, deltas), reference_sql("stream_store_points"), sf001)

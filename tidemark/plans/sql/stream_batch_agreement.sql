@@ -11,7 +11,7 @@ allr AS (SELECT id, phone_number, seen, state, points, receipt, countryCode, rem
          SELECT id, phone_number, seen, state, points, receipt, countryCode, remaining, customer_id, branch_id, store_id, cashier_id, created_at,
                 coalesce(updated_at, 0), expired, expires_at, order_id, coalesce(is_deleted, 0), coalesce(is_fraud, 0), sync_mechanism, is_bulk_points,
                 CASE WHEN op = 'd' THEN ts_ms ELSE coalesce(updated_at, 0) END, ts_ms, op = 'd' FROM ev),
-top AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ver DESC, ts_ms DESC NULLS LAST) AS rn FROM allr),
+top AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ver DESC, ts_ms DESC NULLS LAST, del DESC) AS rn FROM allr),
 state AS (SELECT id, phone_number, seen, state, points, receipt, countryCode, remaining, customer_id, branch_id, store_id, cashier_id, created_at, updated_at, expired, expires_at, order_id, is_deleted, is_fraud, sync_mechanism, is_bulk_points FROM top WHERE rn = 1 AND NOT del),
 s AS (SELECT id, coalesce(updated_at, 0) AS source_version FROM visits)
 SELECT coalesce(state.id, s.id) AS id,

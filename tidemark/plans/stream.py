@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.common import visit_log, visits
 from tidemark.session import fresh_path
+from tidemark.sources.attempts import latest_per_partition
 from tidemark.sources.tables import read_table, stream_path
 from tidemark.spec import VISITS
 from tidemark.streaming import apply as ap
 from tidemark.streaming import events as ev
 from tidemark.streaming import losses
 from tidemark.streaming import reports as rp
-from tidemark.streaming.sinks import epoch_writer, latest_per_key, read_epochs, run_to_end, write_epoch
+from tidemark.streaming.sinks import EPOCH, epoch_writer, latest_per_key, read_epochs, run_to_end, write_epoch
 
 TOPIC = "visit_changes"
+#: Folder of the totals per store, under the folder of a stream.
+STORE_TOTALS = "store_totals"
 
 
 def read_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,7 +61,10 @@ def apply_stream(spark: SparkSession, messages: DataFrame, log: DataFrame, root:
         initial = spark.read.parquet(init_path)
     log_root = posixpath.join(root, "messages")
     d_root = posixpath.join(root, "store_deltas") if with_store_deltas else None
-    applier = ap.StreamApplier(spark, initial, log_root, d_root, root)
+    totals = posixpath.join(root, STORE_TOTALS) if with_store_deltas else None
+    if totals and not latest_per_partition(spark, totals, EPOCH):
+        write_epoch(ap.store_sums(initial), totals, -1)
+    applier = ap.StreamApplier(spark, initial, log_root, d_root, root, totals)
     run_to_end(messages.writeStream.foreachBatch(applier), posixpath.join(root, "checkpoint"))
     events = ap.read_events(spark, log_root).drop("_epoch")
     deltas = read_epochs(spark, d_root, ap.DELTA_SCHEMA).drop("_epoch") if d_root else None
@@ -73,10 +79,10 @@ def stream_sync_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_store_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-store live visits and points over the stream-applied replica."""
+    """Per-store live visits and points over the stream-applied replica, kept up to date by every micro-batch."""
     root = fresh_path(spark, "stream_store_points")
-    initial, _, deltas = apply_stream(spark, read_topic(spark, folder), visit_log(spark, folder), root, True)
-    return ap.store_totals(initial, deltas)
+    apply_stream(spark, read_topic(spark, folder), visit_log(spark, folder), root, True)
+    return ap.current_totals(spark, posixpath.join(root, STORE_TOTALS))
 
 
 def stream_batch_agreement(spark: SparkSession, folder: str) -> DataFrame:

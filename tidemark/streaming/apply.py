@@ -26,7 +26,7 @@ from tidemark.operators.state import latest_state, top_per_key
 from tidemark.spec import BATCH_COL, VISITS
 from tidemark.streaming import events as ev
 from tidemark.sources.attempts import latest_per_partition, new_attempt_path
-from tidemark.streaming.sinks import EPOCH, read_epochs, write_epoch
+from tidemark.streaming.sinks import EPOCH, latest_per_key, read_epochs, write_epoch
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -184,17 +184,39 @@ def store_totals(initial: DataFrame, deltas: DataFrame) -> DataFrame:
         F.when(F.col("n") > 0, F.col("p").cast("double")).alias("total_points"))
 
 
+def store_sums(state: DataFrame) -> DataFrame:
+    """The totals of a resolved state per store, in the columns of a delta."""
+    return _store_terms(state, 1).groupBy("store_id").agg(
+        F.sum("d_visits").alias("d_visits"), F.sum("d_points").cast(POINTS_DECIMAL).alias("d_points"), F.sum("d_points_n").alias("d_points_n"))
+
+
+def emit_totals(spark: SparkSession, totals_root: str, delta: DataFrame, epoch_id: int) -> None:
+    """Write the new totals of the stores that a micro-batch changed: their last ones plus its delta."""
+    before = read_epochs(spark, totals_root, DELTA_SCHEMA).where(F.col(EPOCH) < epoch_id)
+    touched = latest_per_key(before.join(delta.select("store_id"), "store_id", "left_semi"), ["store_id"])
+    both = touched.select(DELTA_SCHEMA.names).union(delta.select(DELTA_SCHEMA.names)).groupBy("store_id")
+    write_epoch(both.agg(*[F.sum(c).cast(DELTA_SCHEMA[c].dataType).alias(c) for c in DELTA_SCHEMA.names[1:]]), totals_root, epoch_id)
+
+
+def current_totals(spark: SparkSession, totals_root: str) -> DataFrame:
+    """Visits and points per store as of the last finished micro-batch; readable while the stream runs."""
+    last = latest_per_key(read_epochs(spark, totals_root, DELTA_SCHEMA), ["store_id"])
+    return last.where("d_visits > 0").select("store_id", F.col("d_visits").alias("visits"),
+                                             F.when(F.col("d_points_n") > 0, F.col("d_points").cast("double")).alias("total_points"))
+
+
 class StreamApplier:
     """``foreachBatch`` target: appends each micro-batch's events and quarantined
-    payloads in one write, and optionally its per-store deltas.
+    payloads in one write, and optionally its per-store deltas and the new
+    totals of the stores it changed.
 
     With ``root``, the old state of touched ids is read from the newest
     compacted base and the epochs after it, not from the whole stream log.
     """
 
     def __init__(self, spark: SparkSession, initial: DataFrame, log_root: str, delta_root: str | None = None,
-                 root: str | None = None):
-        self.spark, self.initial = spark, initial
+                 root: str | None = None, totals_root: str | None = None):
+        self.spark, self.initial, self.totals_root = spark, initial, totals_root
         self.log_root, self.delta_root, self.root = log_root, delta_root, root
 
     def __call__(self, messages: DataFrame, epoch_id: int) -> None:
@@ -210,6 +232,9 @@ class StreamApplier:
             prior = read_events(self.spark, self.log_root).where(
                 (F.col(EPOCH) > covered) & (F.col(EPOCH) < epoch_id)).drop(EPOCH)
             write_epoch(store_delta(base, prior, batch), self.delta_root, epoch_id)
+            if self.totals_root is not None:
+                delta = read_epochs(self.spark, self.delta_root, DELTA_SCHEMA).where(F.col(EPOCH) == epoch_id)
+                emit_totals(self.spark, self.totals_root, delta, epoch_id)
             write_epoch(rows, self.log_root, epoch_id, partition_by=KIND)
         finally:
             rows.unpersist()
