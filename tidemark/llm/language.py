@@ -9,7 +9,6 @@ a text codes shortest is its prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ SYMBOL = np.array([ord(chr(b).lower()) - 96 if b < 128 and chr(b).isalpha() else
                    for b in range(256)], np.int64)
 #: Bytes costed at once.
 PIECE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 #: Prediction for texts without a letter.
 UNDETERMINED = "und"
 
@@ -95,7 +93,7 @@ def _predict(model):
         for rows in batches:
             best, score = [], []
             for text in rows.column(1).to_pylist():
-                if not names or not text or not LETTER.search(text):
+                if not names or not text or not any(map(str.isalpha, text)):
                     best.append(UNDETERMINED)
                     score.append(0.0)
                     continue
