@@ -197,6 +197,16 @@ def test_keys_of_letters_alone_and_beside_allowed_words(spark):
     assert [[(s.kind, s.start, s.end) for s in r.secret_spans] for r in got] == [[("entropy", 0, len(t))] for t in texts] + [[] for _ in plain]
 
 
+def test_texts_of_thousands_of_secrets(spark):
+    # Made-up identifiers and keys.
+    rng = random.Random(9)
+    parts = ["é %032x" % rng.getrandbits(128) if k % 3 else "aB3dE5fG7hI9jK1lM2nO" for k in range(3000)]
+    text = " ".join(parts)
+    want = [("hex" if m[0].islower() else "entropy", m.start(), m.end()) for m in re.finditer("[0-9A-Za-z]{20,}", text)]
+    row = secret_scan.secrets(spark.createDataFrame([(1, text, "x")], DOCS + ", known string")).first()
+    assert row.known == "x" and len(want) == 3000 and [(s.kind, s.start, s.end) for s in row.secret_spans] == want
+
+
 def test_entropy_of_windows_matches_a_direct_sum(spark):
     values = ["a" * 30, "abcdefghijklmnopqrst", "aab" * 9 + "xyz123", "Zz9" * 20 + "qwertyuiop"]
     def direct(v):
