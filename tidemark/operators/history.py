@@ -78,14 +78,19 @@ def commit_audit(log: DataFrame, marks: DataFrame, table: str, spec: TableSpec =
 
 
 def replays(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """(key, version) pairs stored more than once, with runs and exact copies."""
-    g = log.groupBy(spec.key, spec.version).agg(
+    """(key, version) pairs stored more than once, with runs and exact copies.
+
+    The pairs are found from their two columns; whole rows are compared only for them.
+    """
+    pairs = (log.groupBy(F.col(spec.key).alias("_key"), F.col(spec.version).alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+             .where("_n > 1"))
+    again = log.join(pairs, F.col(spec.key).eqNullSafe(F.col("_key")) & F.col(spec.version).eqNullSafe(F.col("_at")), "left_semi")
+    g = again.groupBy(spec.key, spec.version).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(BATCH_COL).alias("batches"),
         F.count_distinct(F.struct(*[F.col(c) for c in log.columns])).alias("_rows"),
     )
-    return g.where(F.col("copies") > 1).select(
-        spec.key, spec.version, "copies", "batches", (F.col("copies") - F.col("_rows")).alias("exact_copies"))
+    return g.select(spec.key, spec.version, "copies", "batches", (F.col("copies") - F.col("_rows")).alias("exact_copies"))
 
 
 def moved_months(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:

@@ -206,16 +206,23 @@ def versions_histogram(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
     return per_key.groupBy("versions").agg(F.count(F.lit(1)).alias("ids"))
 
 
-def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int]) -> DataFrame:
+def nearest_rank(values: DataFrame, group: str, value: str, percents: list[int], bits: int = 20) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest value that at least p% of the rows do not exceed.
 
-    Rows are counted per distinct value first, so equal values, however many,
-    are one row; running totals of the counts then give the ranks.
+    Whole-numbered values are first counted in ranges of ``2 ** bits``, whose
+    running totals tell which ranges hold a percentile; only the distinct values
+    of those are ranked.  No task thus orders all distinct values of a group.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy(group).orderBy(value)
-    ranked = counts.select(group, value, F.sum("_n").over(upto).alias("_upto"),
-                           F.sum("_n").over(Window.partitionBy(group)).alias("_total"))
+    counts = values.groupBy(group, F.shiftright(value, bits).alias("_range"), value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("_group").orderBy("_at")
+    ranges = (values.groupBy(F.col(group).alias("_group"), F.shiftright(value, bits).alias("_at")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_group", "_at", "_rows", F.sum("_rows").over(upto).alias("_last"), F.sum("_rows").over(Window.partitionBy("_group")).alias("_total"))
+              .withColumn("_before", F.col("_last") - F.col("_rows")))
+    holds = [(F.col("_before") * 100 < F.col("_total") * p) & (F.col("_last") * 100 >= F.col("_total") * p) for p in percents]
+    held = ranges.where(reduce(Column.__or__, holds)).select("_group", "_at", "_before", "_total")
+    inside = Window.partitionBy(group, "_range").orderBy(value)
+    ranked = (counts.join(held, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_at")))
+              .select(group, value, "_total", (F.col("_before") + F.sum("_n").over(inside)).alias("_upto")))
     return ranked.groupBy(group).agg(*[
         F.min(F.when(F.col("_upto") * 100 >= F.col("_total") * p, F.col(value))).alias(f"p{p}") for p in percents])
 

@@ -107,34 +107,20 @@ def version_history(log: DataFrame, cols: list[str], spec: TableSpec = VISITS) -
 
 def changes_between(log: DataFrame, b1: int, b2: int | None = None, spec: TableSpec = VISITS,
                     keep_old: tuple[str, ...] = ("points", "is_deleted")) -> DataFrame:
-    """Keys whose state after run ``b2`` (default: the last) differs from after ``b1``.
+    """Keys whose state after run ``b2`` (default: the last) differs in version from after ``b1``, or is new.
 
-    Only keys with a row written in runs (b1, b2] can differ, so both states
-    are resolved for those keys alone; a feed since a recent run touches a
-    small share of the log.  Columns as in :func:`state_changes`.
+    Returns the later rows with ``old_<key>``, ``old_<version>`` and ``old_<c>``
+    for ``c`` in ``keep_old``, NULL for inserted keys.  Only keys with a row
+    written in runs (b1, b2] can differ, so only their rows are resolved: one
+    grouping keeps the latest row of either run.
     """
-    later = F.col(BATCH_COL) > F.lit(b1)
-    if b2 is not None:
-        later = later & (F.col(BATCH_COL) <= F.lit(b2))
-    touched = log.where(later).select(spec.key).distinct()
-    scoped = log.join(touched, spec.key, "left_semi")
-    new = latest_state(scoped, spec) if b2 is None else state_as_of(scoped, b2, spec)
-    return state_changes(state_as_of(scoped, b1, spec), new, spec, keep_old)
-
-
-def state_changes(old: DataFrame, new: DataFrame, spec: TableSpec = VISITS,
-                  keep_old: tuple[str, ...] = ("points", "is_deleted")) -> DataFrame:
-    """Keys whose state row in ``new`` differs in version from ``old``, or is new.
-
-    Both inputs are resolved states (one row per key).  Returns ``new``'s rows
-    with ``old_<key>``, ``old_<version>`` and ``old_<c>`` for ``c`` in
-    ``keep_old``; they are NULL for inserted keys.  Only the old columns asked
-    for are carried (fewer aliases also keep the optimizer's constraint
-    inference small).  Both sides are hash-partitioned on the key already, so
-    the left join adds no shuffle beyond the state resolutions.
-    """
-    o = old.select([F.col(c).alias(f"old_{c}") for c in dict.fromkeys([spec.key, spec.version, *keep_old])])
-    j = new.join(o, new[spec.key] == o[f"old_{spec.key}"], "left")
-    return j.where(
-        F.col(f"old_{spec.key}").isNull() | (F.col(spec.version) != F.col(f"old_{spec.version}"))
-    )
+    upto = log if b2 is None else log.where(F.col(BATCH_COL) <= F.lit(b2))
+    touched = upto.where(F.col(BATCH_COL) > F.lit(b1)).select(F.col(spec.key).alias("_key")).distinct()
+    scoped = upto.join(touched, F.col(spec.key).eqNullSafe(F.col("_key")), "left_semi")
+    order = F.struct(F.col(spec.version), F.col(BATCH_COL), F.xxhash64(*[F.col(c) for c in log.columns]))
+    old = list(dict.fromkeys([spec.key, spec.version, *keep_old]))
+    both = scoped.groupBy(F.col(spec.key).alias("_key")).agg(
+        F.max_by(F.struct(*log.columns), order).alias("_new"),
+        F.max_by(F.struct(*old), F.when(F.col(BATCH_COL) <= F.lit(b1), order)).alias("_old"))
+    changed = F.col("_old").isNull() | (F.col(f"_new.{spec.version}") != F.col(f"_old.{spec.version}"))
+    return both.where(changed).select("_new.*", *[F.col(f"_old.{c}").alias(f"old_{c}") for c in old])

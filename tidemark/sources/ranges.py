@@ -2,8 +2,8 @@
 
 The same split a partitioned JDBC read uses: ``k`` ranges between ``lo`` and
 ``hi``; the first range also takes NULLs and values below ``lo``, the last
-takes values at or above ``hi``, so no row is lost.  Each range is its own
-scan with its predicate pushed into the source.
+takes values at or above ``hi``, so no row is lost.  A database reads each
+range by its own query; stored files hold all ranges, so they are read once.
 """
 
 from __future__ import annotations
@@ -35,6 +35,6 @@ def range_predicates(column: str, lo: int, hi: int, k: int) -> list[Column]:
 
 
 def range_scan(df: DataFrame, column: str, lo: int, hi: int, k: int) -> DataFrame:
-    """Union of one pushed-down scan per range: every row exactly once."""
-    parts = [df.where(p) for p in range_predicates(column, lo, hi, k)]
-    return reduce(lambda a, b: a.unionAll(b), parts)
+    """Every row exactly once, dealt to tasks by range after a single scan; a range with very many rows is split further."""
+    number = reduce(lambda n, p: F.when(p[1], F.lit(p[0])).otherwise(n), enumerate(range_predicates(column, lo, hi, k)), F.lit(0))
+    return df.withColumn("_range", number).hint("rebalance", "_range").drop("_range")
