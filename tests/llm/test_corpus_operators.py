@@ -272,6 +272,29 @@ def test_small_sources_meet_their_targets_in_a_large_mix(spark):
         assert max(whole) - min(whole) <= 0.02 * sum(whole)
 
 
+@pytest.mark.parametrize("blocks, shards", [(7, 1), (40, 3), (5000, 2)])
+def test_mix_takes_seeded_blocks_by_quota(spark, blocks, shards):
+    rows = [(k, "w " * (k * 7 % 23), "aaab"[k % 4]) for k in range(120)] + [(200, "w " * 150, "b"), (201, "w " * 11, "c"), (202, None, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in mixing.mixed(docs, blocks=blocks, shards=shards).collect()}
+    total = sum(r.size for r in got.values())
+    width = -(-total // blocks)
+    wanted = spark.createDataFrame(sorted({(r.source, r.source_size) for r in got.values()}), "source string, source_size long")
+    plan = mixing.targets(wanted).collect()
+    quota = {(q.shard, q["rank"]): q.blocks for q in mixing.quotas(mixing.targets(wanted), total // width, shards).collect()}
+    order = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "source", F.coalesce(
+        F.regexp_count("text", F.lit("w")), F.lit(0)).cast("long")).alias("h")).collect()}
+    for source in plan:
+        own = sorted((d for d, r in got.items() if r.source == source.source), key=lambda d: ((order[d] % 2**64) >> 52, order[d]))
+        words = [d for d in own for _ in range(got[d].size)]
+        cut = [words[k:k + width] for k in range(0, len(words), width)]
+        keys = spark.range(len(cut)).select("id", F.xxhash64(F.lit(0), F.lit(source["rank"]), "id").alias("h")).collect()
+        line = [d for k in sorted(keys, key=lambda k: (len(cut[k.id]) < width, k.h)) for d in cut[k.id]] * 3
+        ends = [0, *[min(width * sum(quota.get((t, source["rank"]), 0) for t in range(s + 1)), round(source.target)) for s in range(shards - 1)], round(source.target)]
+        for d in own:
+            assert got[d].by_shard == [line[a:b].count(d) for a, b in zip(ends, ends[1:])]
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     targets = {1: 53.0, 2: 24.0, 3: 23.0, 4: 0.0}
     seats = dict.fromkeys(targets, 0)

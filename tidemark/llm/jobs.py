@@ -17,6 +17,9 @@ from tidemark.llm.token_counts import token_counts as count_tokens
 from tidemark.llm.token_links import token_links
 from tidemark.sources.tables import read_table
 
+#: Shards of the mix.
+SHARDS = 8
+
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the words and benchmark items that they share in runs of ten words."""
@@ -79,8 +82,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix of all sources by weights 1, 2, 3 takes from each document."""
-    return mixing.mixed(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """What a mix of all sources by weights 1, 2, 3 takes from each document, in all and for each of its shards."""
+    return mixing.mixed(read_table(spark, folder, "documents"), shards=SHARDS).select(
+        "doc_id", "size", "source_size", "target", "taken", "by_shard")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,13 @@
 The mix consists of blocks of equally many words.  Blocks go one by one to the
 source with the highest quotient target / (2 * blocks so far + 1), so every
 stretch of the sequence is close to the targets; cut into shards, it gives
-each shard an integer quota of blocks from each source.
+each shard an integer quota of blocks from each source.  Each source is cut into
+such blocks, too, and its quotas are filled with them in a seeded order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
@@ -61,6 +62,37 @@ def quotas(wanted: DataFrame, blocks: int = BLOCKS, shards: int = 1) -> DataFram
             .agg(F.count("*").alias("blocks")))
 
 
+def picked(wanted: DataFrame, width: int, shares: DataFrame, seed: int, shards: int) -> DataFrame:
+    """``rank, block`` and, for each shard s, what it and the ones before it take of the block.
+
+    ``turns_s`` is how often they take it whole, ``held_s`` how many of its first
+    words they take once more, and ``before_s`` what they take of the source's
+    earlier blocks.  A source's blocks go to the shards in a seeded order, by
+    quota, and from the first again when all are taken.  The last shard ends with
+    a part of a block, at the source's target; it also gets a source too small
+    for a quota.  A source's last block, which may be short, ends the order.
+    """
+    quota = lambda s: F.coalesce(F.aggregate(F.map_values(F.map_filter("quotas", lambda shard, _: shard <= s)),
+                                             F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0))
+    whole = F.round("target").cast("long")
+    cut = [F.least(quota(s) * width, whole) for s in range(shards - 1)] + [whole]
+    blocks = (wanted.where("source_size > 0").join(shares, "rank", "left")
+              .select("rank", "source_size", *[c.alias(f"cut_{s}") for s, c in enumerate(cut)],
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("source_size") - 1) / width))).alias("block"))
+              .withColumn("words", F.least(F.lit(width), F.col("source_size") - F.col("block") * width)))
+    order = Window.partitionBy("rank").orderBy(F.col("words") < width, F.xxhash64(F.lit(seed), "rank", "block"), "block")
+    ahead = (F.row_number().over(order) - 1) * F.lit(width).cast("long")
+    earlier = Window.partitionBy("rank").orderBy("block")
+    placed = blocks.withColumn("ahead", ahead)
+    for s in range(shards):
+        turns, rest = F.floor(F.col(f"cut_{s}") / F.col("source_size")), F.col(f"cut_{s}") % F.col("source_size")
+        held = F.least(F.greatest(rest - F.col("ahead"), F.lit(0)), F.col("words"))
+        placed = placed.withColumn(f"turns_{s}", turns).withColumn(f"held_{s}", held)
+    taken = lambda s: F.col(f"turns_{s}") * F.col("words") + F.col(f"held_{s}")
+    return placed.select("rank", "block", *[c for s in range(shards) for c in (
+        F.col(f"turns_{s}"), F.col(f"held_{s}"), (F.sum(taken(s)).over(earlier) - taken(s)).alias(f"before_{s}"))])
+
+
 def mixed(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
           blocks: int = BLOCKS, shards: int = 1) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken, by_shard`` for every row of ``documents(doc_id, text, source)``.
@@ -68,40 +100,49 @@ def mixed(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2,
     ``size`` counts the text's words (0 if null), ``target`` is what the mix wants
     from the document's source, and ``taken`` the words that the mix takes from the
     document, repeats counted; ``by_shard`` lists them for each shard of the mix.
-    A source's documents stand in a seeded order; its blocks are cut from that
-    order, from the start again when it ends, up to ``most`` times in all.  The
-    same rows and seed give the same mix.
-
-    Every source gives its target, rounded to a word.  Its blocks are as many as
-    its quotas and share the target evenly, so they may differ a little from other
-    sources' blocks; a source too small for a block is taken whole by one shard.
+    A source's documents stand in a seeded order, which is cut into blocks of
+    equally many words; the quotas say how many of them each shard takes.  Every
+    source gives its target, rounded to a word, and no document more than
+    ``most`` times its size.  The same rows and seed give the same mix.
 
     Places in the order are sums over stretches of it, so a source with a large
     share of all documents is spread over many tasks.  Only one row per source
-    and one per block meet in a single task.
+    and one per block meet in a single task.  What a document gives is the
+    difference between what is taken before its end and before its start, so long
+    documents need no row per block.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = stored(documents.select("doc_id", "source", words.alias("size"))
                   .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "source", "size"))
                   .withColumn("stretch", F.pmod(F.shiftrightunsigned("order", 52), F.lit(STRETCHES)).cast("int")), "sizes")
     wanted = stored(targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
-    shares = quotas(wanted, blocks, shards).groupBy("rank").agg(
-        F.map_from_entries(F.collect_list(F.struct("shard", "blocks"))).alias("quotas"), F.sum("blocks").alias("blocks"))
-    alone = F.create_map(F.pmod("rank", F.lit(shards)).cast("int"), F.lit(1).cast("long"))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(shards)), lambda s: F.aggregate(
-        F.map_values(F.map_filter("quotas", lambda shard, _: shard < s)), F.lit(0).cast("long"), lambda a, b: a + b))
-    plan = (wanted.join(shares, "rank", "left").withColumn("quotas", F.coalesce("quotas", alone))
-            .withColumn("cuts", F.transform(parts, lambda n: F.round(F.col("target") * n / F.coalesce("blocks", F.lit(1))).cast("long"))))
+    total = wanted.agg(F.sum("source_size")).first()[0] or 0
+    width = max(1, -(-total // blocks))
+    shares = quotas(wanted, max(1, total // width), shards).groupBy("rank").agg(
+        F.map_from_entries(F.collect_list(F.struct("shard", "blocks"))).alias("quotas"))
+    picks = stored(picked(wanted, width, shares, seed, shards), "blocks")
+
     before = (rows.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")))
+    w, b = wanted.alias("w"), before.alias("b")
+    plan = b.join(w, F.col("b.source").eqNullSafe(F.col("w.source"))).select("b.source", "stretch", "before", "rank", "source_size", "target").alias("p")
     place = F.sum("size").over(Window.partitionBy("source", "stretch").orderBy("order", "doc_id")
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    r, b, p = rows.withColumn("place", place).alias("r"), before.alias("b"), plan.alias("p")
-    start, size, turn = F.col("place") + F.col("before"), F.col("size"), F.col("source_size")
-    first = F.transform("cuts", lambda cut: F.when(turn > 0, F.floor(cut / turn) * size + F.least(
-        F.greatest(cut % turn - start, F.lit(0)), size)).otherwise(F.lit(0)).cast("long"))
-    return (r.join(b, F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.stretch") == F.col("b.stretch")))
-            .join(p, F.col("r.source").eqNullSafe(F.col("p.source")))
-            .select("doc_id", "r.source", "size", "source_size", "target", first.alias("first"))
-            .select("doc_id", "source", "size", "source_size", "target", F.element_at("first", -1).alias("taken"), F.transform(
-                F.sequence(F.lit(1), F.lit(shards)), lambda s: F.get("first", s) - F.get("first", s - 1)).alias("by_shard")))
+    start = F.col("place") + F.col("before")
+    end = start + F.col("size")
+    placed = (rows.withColumn("place", place).alias("r")
+              .join(plan, F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.stretch") == F.col("p.stretch")))
+              .select("doc_id", "r.source", "size", "source_size", "target", "rank", start.alias("start"), end.alias("end"),
+                      F.floor(start / width).alias("first"), F.floor((end - 1) / width).alias("last")))
+    for side in ("first", "last"):
+        side_picks = picks.select([F.col(c).alias(f"{side}_{c}") for c in picks.columns])
+        placed = placed.join(side_picks, (F.col("rank") == F.col(f"{side}_rank")) & (F.col(side) == F.col(f"{side}_block")), "left")
+
+    def upto(side: str, at: str, s: int) -> Column:
+        """Words that the shards up to ``s`` take of the source's words before a place."""
+        inside = F.col(at) - F.col(side) * width
+        return F.col(f"{side}_before_{s}") + F.col(f"{side}_turns_{s}") * inside + F.least(inside, F.col(f"{side}_held_{s}"))
+
+    given = [F.when(F.col("size") > 0, upto("last", "end", s) - upto("first", "start", s)).otherwise(F.lit(0)).cast("long") for s in range(shards)]
+    return placed.select("doc_id", "source", "size", "source_size", "target", given[-1].alias("taken"),
+                         F.array(given[0], *[b - a for a, b in zip(given, given[1:])]).alias("by_shard"))
