@@ -312,6 +312,16 @@ def test_licenses_with_changed_words_and_their_places(spark):
     assert got == {1: [("Apache-2.0", 2, 10)], 2: [("CC-BY-NC-4.0", 0, 7)], 3: [], 4: [], 5: [], 6: [("GPL-3.0", 0, 13)], 7: []}
 
 
+def test_neighbouring_statements_of_one_license_are_all_reported(spark):
+    texts = ["file 0 SPDX-License-Identifier: MIT file 1 SPDX-License-Identifier: MIT", "SPDX-License-Identifier: MIT " * 50,
+             " ".join(f"file {k} Licensed under the MIT License" for k in range(3000))]
+    got = license_scan.licenses(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    want = [[(2, 6), (8, 12)], [(4 * k, 4 * k + 4) for k in range(50)], [(7 * k + 2, 7 * k + 7) for k in range(3000)]]
+    assert [[(m.start, m.end) for m in r.licenses] for r in got] == want
+    assert {m.license for r in got for m in r.licenses} == {"MIT"}
+    assert license_scan.licenses(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_licenses_are_told_from_their_neighbours(spark):
     notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
               "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")

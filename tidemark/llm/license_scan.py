@@ -8,6 +8,7 @@ template it holds, and where.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -196,13 +197,19 @@ def diagonals(hits: list[tuple[int, int]], least: int, band: int) -> Iterator[in
     """
     count = Counter(j - i for j, i in set(hits))
     order = np.array(sorted(count))
-    sums = np.concatenate([[0], np.cumsum([count[d] for d in order.tolist()])])
-    near = sums[np.searchsorted(order, order + band, "right")] - sums[np.searchsorted(order, order - band)]
-    taken: list[int] = []
-    for k in np.lexsort((order, [-count[d] for d in order.tolist()], -near)):
-        if near[k] >= least and all(abs(order[k] - d) > band for d in taken):
-            taken.append(int(order[k]))
-            yield taken[-1]
+    single = np.array([count[d] for d in order.tolist()])
+    sums = np.concatenate([[0], np.cumsum(single)])
+    low, high = np.searchsorted(order, order - band), np.searchsorted(order, order + band, "right")
+    near, free = sums[high] - sums[low], np.ones(len(order), bool)
+    for k in np.lexsort((order, -single, -near)):
+        if near[k] >= least and free[k]:
+            free[low[k]:high[k]] = False
+            yield int(order[k])
+
+
+def stray(size: int) -> int:
+    """Words by which the alignment of a template may leave its diagonal: never so many that it meets a neighbouring copy."""
+    return min(BAND + size // 100, (size - 1) // 2)
 
 
 def _scan(index, coverage: float):
@@ -224,7 +231,7 @@ def _scan(index, coverage: float):
                                 hits[key].append((int(at[k]), place))
                 for key, shared in hits.items():
                     template = templates[key]
-                    size, band = len(template), BAND + len(template) // 100
+                    size, band = len(template), stray(len(template))
                     for diagonal in diagonals(shared, max(1, size // 30 if size >= LONG else 1), band):
                         held, start, end = aligned(template, document, diagonal, 2 * band)
                         if held >= coverage * size and same_license(template, document[start:end]):
@@ -238,9 +245,10 @@ def best(found: set[tuple[int, int, int, float, str]]) -> list[tuple[int, int, i
     """Matches (start, end, words held, coverage, name) by start; of overlapping ones that with most words held beyond those missing."""
     kept: list[tuple[int, int, int, float, str]] = []
     for match in sorted(found, key=lambda m: (m[2] / m[3] - 2 * m[2], -m[3], m)):
-        if all(match[1] <= other[0] or other[1] <= match[0] for other in kept):
-            kept.append(match)
-    return sorted(kept)
+        k = bisect(kept, match)
+        if (k == 0 or kept[k - 1][1] <= match[0]) and (k == len(kept) or match[1] <= kept[k][0]):
+            kept.insert(k, match)
+    return kept
 
 
 def licenses(documents: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, coverage: float = COVERAGE) -> DataFrame:
@@ -252,7 +260,8 @@ def licenses(documents: DataFrame, templates: dict[str, tuple[str, ...]] | None
     ``templates`` gives each license its templates, of two words at least; without
     it, those of the common licenses are used.  Words that tell neighbouring
     licenses apart, such as version numbers, must be the template's.  Null and
-    empty texts have none.
+    empty texts have none; very long texts are read whole, in time that grows with
+    their length.
     """
     held = {(name, k): words(text.encode()) for name, texts in (templates or common_templates()).items() for k, text in enumerate(texts)}
     needs = {key: frozenset(w for w in t if w in TELLING) if len(t) < WHOLE else told(t[:TITLE], True) for key, t in held.items()}
