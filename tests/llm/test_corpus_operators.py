@@ -165,14 +165,13 @@ def test_languages_of_held_out_texts_and_texts_without_letters(spark):
     parts = {"aa": ["the", "ing", "tion", "er"], "bb": ["sch", "ung", "lich", "ein"]}
     text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(8))
     labelled = spark.createDataFrame([(lang, text(lang)) for lang in parts for _ in range(30)] + [(None, "x"), ("aa", None)], "lang string, text string")
-    tables = language.learn(labelled)
+    model = language.learn(labelled)
     docs = [(k, text("ab"[k % 2] * 2)) for k in range(40)] + [(50, None), (51, ""), (52, "12 !!"), (None, text("aa"))]
-    got = {r.doc_id: r for r in language.predict(spark.createDataFrame(docs, DOCS), tables).collect()}
+    got = {r.doc_id: r for r in language.predict(spark.createDataFrame(docs, DOCS), model).collect()}
     assert all(got[k].lang_pred == "ab"[k % 2] * 2 and 0.5 < got[k].score <= 1 for k in range(40))
     assert [got[k].lang_pred for k in (50, 51, 52, None)] == ["und", "und", "und", "aa"]
-    for costs in tables.values():
-        assert np.allclose(np.exp2(-costs).reshape(-1, language.SYMBOLS).sum(axis=1), 1)
-    assert {r.lang_pred for r in language.predict(spark.createDataFrame(docs, DOCS), {}).collect()} == {"und"}
+    nothing = language.learn(labelled.where("false"))
+    assert {r.lang_pred for r in language.predict(spark.createDataFrame(docs, DOCS), nothing).collect()} == {"und"}
 
 
 def test_secrets_have_exact_places_and_can_be_cut_out(spark):
