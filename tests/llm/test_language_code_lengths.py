@@ -42,14 +42,14 @@ def bits(text: bytes, after: dict[bytes, Counter], runs: Counter) -> float:
     return total
 
 
-@pytest.mark.parametrize("runs, piece", [(1 << 18, 1 << 20), (300, 1 << 20), (1 << 18, 7)])
+@pytest.mark.parametrize("runs, piece", [(1 << 17, 1 << 16), (300, 1 << 16), (1 << 17, 7)])
 def test_code_lengths_equal_those_of_plain_context_trees(spark, monkeypatch, runs, piece):
     rng = random.Random(3)
     words = {"pl": "żółw gęś łąka się był jest nie", "sk": "žaba ľad som bol je nie sa", "en": "the cat is not a dog it was"}
     speak = lambda lang, n: " ".join(rng.choices(words[lang].split(), k=n))
     known = [(lang, speak(lang, rng.randint(1, 12))) for lang in words for _ in range(12)] + [("en", "a\0b"), ("en", "")]
     monkeypatch.setattr(language, "RUNS", runs)
-    monkeypatch.setattr(language, "PIECE", piece)
+    monkeypatch.setattr(language, "LOOKED_UP", piece)
     model = language.learn(spark.createDataFrame(known, "lang string, text string"))
     assert model.names == ["en", "pl", "sk"]
     texts = [language.plain_bytes(t) for t in [*(speak(lang, 9) for lang in words for _ in range(4)), "x", "zażółć € \0\0 ü", "tHE", "a" * 50]]
@@ -67,7 +67,7 @@ def test_close_languages_are_told_apart_and_samples_suffice(spark):
     known = [(k, lang, speak(lang)) for k in range(400) for lang in own]
     asked = [(k, ("cs", "sk")[k % 2]) for k in range(100)]
     docs = spark.createDataFrame([(k, speak(lang)) for k, lang in asked], "doc_id long, text string")
-    for learnt in (1 << 23, 4000):
+    for learnt in (1 << 22, 4000):
         model = language.learn(spark.createDataFrame(known, "doc_id long, lang string, text string"), learnt)
         got = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
         assert sum(got[k] == lang for k, lang in asked) >= 97

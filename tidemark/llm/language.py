@@ -28,13 +28,13 @@ from tidemark.llm.common import batch, beside, short_batches, stored, with_first
 #: Bytes of the longest run that is counted: a context of five and what follows it.
 LONGEST = 6
 #: Characters learnt per language; of languages with more, a sample of about this size.
-LEARNT = 1 << 23
+LEARNT = 1 << 22
 #: A language is learnt if it has at least one in so many of all labelled characters.
 RAREST = 1000
 #: Runs of all languages in the merged tree, and table entries for all runs and languages.
-RUNS, ENTRIES = 1 << 18, 1 << 26
-#: Bytes looked up at once.
-PIECE = 1 << 20
+RUNS, ENTRIES = 1 << 17, 1 << 26
+#: Bytes counted at once, and bytes looked up at once.
+PIECE, LOOKED_UP = 1 << 20, 1 << 16
 #: Bytes that stand between texts; no run holds them.
 GAP = b"\0" * (LONGEST - 1)
 #: Prediction for texts without a letter.
@@ -45,10 +45,18 @@ PREDICTED = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 class Model(NamedTuple):
-    """The merged context tree; run 0 is the empty one, and the last stands for gaps."""
+    """The merged context tree.
+
+    A run is a place in ``costs``; run 0 is the empty one, and the last stands for
+    gaps.  While a run may still grow to the left it has a number below ``inner``,
+    which rises with its length; a run found is ``inner`` plus its place.
+    """
     names: list[str]
-    #: The longer run by the next byte to the left, or -1; 256 for each of the first runs, which have longer ones.
-    longer: np.ndarray
+    inner: int
+    #: What a growing run becomes with each of 256 bytes to its left; the last row keeps those found.
+    grown: np.ndarray
+    #: Where a place stands after its last two bytes.
+    pairs: np.ndarray
     #: Per language, what a run adds to a text's code length, and what of it falls to the byte after it.
     costs: np.ndarray
     escapes: np.ndarray
@@ -148,32 +156,35 @@ def merged(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
             own[with_own] = -np.log2(seen[with_own] / space[head[with_own]]) - escape[head[with_own]]
         costs[k, :-1], escapes[k, :-1] = own + escape, escape
 
-    # Runs that have longer ones come first, so that their numbers are rows of a table.
-    inner = np.zeros(len(runs), bool)
-    inner[0] = True
-    inner[tail] = True
-    order = np.argsort(~inner, kind="stable")
-    number = np.empty(len(runs), np.int32)
-    number[order] = np.arange(len(runs))
+    # Growing runs by length, so that a step never leads to a lower number.
+    growing = np.unique(tail)
+    growing = growing[np.argsort(length[growing], kind="stable")]
+    inner = len(growing)
+    number = np.arange(inner, inner + len(runs), dtype=np.int32)
+    number[growing] = np.arange(inner)
     left = (runs >> unused % np.uint64(64) & np.uint64(255)).astype(np.int64)
-    longer = np.full((int(inner.sum()), 256), -1, np.int32)
-    longer[number[tail[1:]], left[1:]] = number[1:]
-    longer[0, 0] = len(runs)
-    order = np.append(order, len(runs))
-    return Model(names, longer.ravel(), costs[:, order], escapes[:, order])
+    grown = np.zeros((inner + 1, 256), np.int32)
+    grown[:inner] = growing[:, None] + inner
+    grown[number[tail[1:]], left[1:]] = number[1:]
+    grown[0, 0] = inner + len(runs)
+    last, before = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
+    pairs = grow(grown.ravel(), inner, grown[0, last], before)
+    return Model(names, inner, grown.ravel(), pairs, costs, escapes)
+
+
+def grow(grown: np.ndarray, inner: int, runs: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The runs after one more byte to the left; those found stay."""
+    return np.maximum(runs, grown.take((np.minimum(runs, inner) << 8) + left))
 
 
 def longest_runs(model: Model, data: np.ndarray) -> np.ndarray:
     """The longest known run that ends at each place after the first gap."""
-    found = np.zeros(len(data) - len(GAP), np.int32)
-    at = np.arange(len(found))
-    for back in range(LONGEST):
-        following = model.longer[found[at] * 256 + data[at + (len(GAP) - back)]]
-        known = following >= 0
-        at, following = at[known], following[known]
-        found[at] = following
-        at = at[following < len(model.longer) // 256]
-    return found
+    data = data.astype(np.int32)
+    left = lambda back: data[len(GAP) - back:len(data) - back]
+    found = model.pairs.take((left(1) << 8) + left(0))
+    for back in range(2, LONGEST):
+        found = grow(model.grown, model.inner, found, left(back))
+    return found - model.inner
 
 
 def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
@@ -182,8 +193,8 @@ def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
     ends = np.cumsum([len(t) + len(GAP) for t in texts])
     starts = np.concatenate(([0], ends[:-1]))
     bits = np.zeros((len(texts), len(model.names)))
-    for start in range(0, int(ends[-1]), PIECE):
-        runs = longest_runs(model, data[start:start + PIECE + len(GAP)])
+    for start in range(0, int(ends[-1]), LOOKED_UP):
+        runs = longest_runs(model, data[start:start + LOOKED_UP + len(GAP)])
         lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(starts, start + len(runs))
         cuts = np.maximum(starts[lo:hi] - start, 0)
         last = ends[lo:hi] - len(GAP) - 1 - start
@@ -208,7 +219,7 @@ def learn(labelled: DataFrame, learnt: int = LEARNT) -> Model:
     sizes = stored(labelled.groupBy("lang").agg(F.sum(F.length("text").cast("long")).alias("size")), "languages")
     total = sizes.agg(F.sum("size")).first()[0]
     if not total:
-        return Model([], *np.zeros((3, 0)))
+        return Model([], 0, *np.zeros((4, 0)))
     share = {r.lang: min(1.0, learnt / r.size) for r in sizes.where(F.col("size") >= total / RAREST).collect()}
     shares = labelled.sparkSession.createDataFrame(list(share.items()), "known string, share double")
     plain = [F.col(f"`{f.name}`") for f in labelled.schema if isinstance(f.dataType, AtomicType)]
