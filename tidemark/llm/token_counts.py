@@ -51,8 +51,8 @@ def spliced_count(encode: Callable, text: str, chunk: int = CHUNK, overlap: int
         starts, shared = word_starts(left, start), overlap
         while True:
             begin = max(end - shared, start)
-            if begin == start:  # no common place in the whole chunk: encode it with the next one
-                end = min(end + chunk, len(text))
+            if begin == start:  # no common place in the whole chunk: double its length
+                end = min(2 * end - start, len(text))
                 left = encode(text[start:end])
                 break
             stop = min(begin + chunk + shared, len(text))
