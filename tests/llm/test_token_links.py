@@ -4,9 +4,12 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import token_links as tl
+from tidemark.llm.common import stored
 
 TEXTS = ["The quick brown fox.", "  two  spaces ", "a", " ", "\n", "naïve café ☃ 漢字かな交じり文", "x y   z", "<|endoftext|> <s> </s> <unk> <0x41>",
          "it's we'll 12345 1,000 --- ...", "tab\tand\r\nline \n next", "😀😀 👩‍👩‍👧 é", "\x00 \x1c b", "The quick brown fox.", "▁ a▁b", "word " * 400,
@@ -72,3 +75,21 @@ def test_links_match_a_plain_loop(spark, models, monkeypatch):
 
 def test_no_rows_give_no_rows(spark, models):
     assert tl.token_links(spark.createDataFrame([], "doc_id long, text string"), *models).count() == 0
+
+
+def test_files_hold_few_blocks(spark, models, monkeypatch):
+    kept = []
+    monkeypatch.setattr(tl, "BLOCK", 16)
+    monkeypatch.setattr(tl, "stored", lambda *args: kept.append(stored(*args)) or kept[-1])
+    table = spark.createDataFrame([(k, f"some words of text {k}") for k in range(40)], "doc_id long, text string").coalesce(1)
+    assert tl.token_links(table, *models).count() == 40
+    sizes = [r["count"] for r in kept[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 40 and max(sizes) <= tl.BLOCKS_PER_FILE
+
+
+def test_long_chunks_are_forgotten_by_their_bytes(models, monkeypatch):
+    monkeypatch.setattr(tl, "REMEMBERED_BYTES", 2000)
+    sides = [load(open(path, "rb").read()) for load, path in zip((tl.first_tokenizer, tl.second_tokenizer), models)]
+    chunks = tl.Chunks(*sides)
+    for k in range(5):
+        assert chunks.find(pa.array([f"{k}" * 1500])).tolist() == [0]

@@ -19,14 +19,15 @@ MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
 BATCH_ROWS = 500
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """The rows written as Parquet to shared storage and read back.
 
     Later steps then survive the loss of the executors that computed them, and
-    do not compute them again.
+    do not compute them again.  Readers and writers hold up to some thousand rows
+    of a file at once; ``rows_per_file`` bounds them where single rows are large.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

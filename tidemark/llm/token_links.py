@@ -33,8 +33,10 @@ ODD_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]|\A | \
 SLAB = 1 << 19
 #: Bytes of text whose results are stored together.
 BLOCK = 1 << 20
-#: Distinct chunks that a task remembers.
-REMEMBERED = 500_000
+#: Blocks stored in one file, which a task reads at once.
+BLOCKS_PER_FILE = 8
+#: Distinct chunks that a task remembers, and their bytes with those of their tokens.
+REMEMBERED, REMEMBERED_BYTES = 500_000, 1 << 26
 #: Chunks that are encoded as one text.
 JOINED = 500
 #: Tokens of a group from which on equal ones are counted before they are paired.
@@ -107,7 +109,7 @@ class Chunks:
 
     def find(self, chunks: pa.Array) -> np.ndarray:
         """The place of each chunk; new ones are encoded together."""
-        if len(self.names) > REMEMBERED:
+        if len(self.names) > REMEMBERED or sum(a.nbytes for a in (self.names, *self.tokens)) > REMEMBERED_BYTES:
             self.forget()
         distinct = chunks.dictionary_encode()
         names = distinct.dictionary
@@ -347,7 +349,7 @@ def token_links(documents: DataFrame, first: str, second: str) -> DataFrame:
     for path in (first, second):
         with open(path, "rb") as file:
             models.append(documents.sparkSession.sparkContext.broadcast(file.read()))
-    blocks = stored(texts.mapInArrow(_align(*models, SLAB, BLOCK), ALIGNED_DDL), "aligned")
+    blocks = stored(texts.mapInArrow(_align(*models, SLAB, BLOCK), ALIGNED_DDL), "aligned", BLOCKS_PER_FILE)
     own = blocks.select("block", F.explode(F.arrays_zip("own_pair", "own_docs")).alias("own")).select(
         "block", F.col("own.own_pair").alias("pair"), F.col("own.own_docs").alias("docs"))
     side = F.shiftright("pair", SECOND_BITS)
