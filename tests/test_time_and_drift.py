@@ -143,3 +143,15 @@ def test_drift_repair_reads_only_differing_groups(spark, tmp_path, caplog):
     assert upkeep.repair_drift(rows.source(spark, source), root, 3).isEmpty()
     plan = ct.read_state(spark, root, [3, 8])._jdf.queryExecution().executedPlan().toString()
     assert "In(_leaf, [3,8])" in plan
+
+
+def test_drift_repair_moves_rows_once(spark, tmp_path):
+    log = rows.log(spark, [{"id": "a", "updated_at": 1}, {"id": "a", "updated_at": 2}, {"id": "b", "updated_at": 1}])
+    state = ct.measured_state(log)
+    source = ct.measured(rows.source(spark, [{"id": "a", "updated_at": 2}] * 2 + [{"id": "c", "updated_at": 1}]))
+    both = upkeep.paired(source, state.select("id", "updated_at", "_batch", ct.LEAF, ct.SUM).localCheckpoint())
+    for table in (state, both):
+        plan = table.sortWithinPartitions(ct.LEAF)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning(_leaf") == plan.count("Exchange ") == 1
+    assert sorted((r.id, r.s is None, r.r is None) for r in both.collect()) == [
+        ("a", False, False), ("a", False, False), ("b", True, False), ("c", False, True)]

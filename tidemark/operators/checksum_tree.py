@@ -30,10 +30,13 @@ def measured(rows: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
 
 
 def measured_state(log: DataFrame, spec: TableSpec = VISITS) -> DataFrame:
-    """The current rows of a log, measured; a key whose latest rows differ gets a checksum that equals no other."""
-    key = Window.partitionBy(spec.key)
+    """The current rows of a log, measured; a key whose latest rows differ gets a checksum that equals no other.
+
+    Rows move once, to the range of leaves that holds their key.
+    """
+    key = Window.partitionBy(LEAF, spec.key)
     latest = key.orderBy(F.desc(spec.version), F.desc_nulls_last(BATCH_COL))
-    top = measured(log, spec).withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank")
+    top = measured(log, spec).repartitionByRange(LEAF).withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank")
     tied = F.min(SUM).over(key) != F.max(SUM).over(key)
     first = F.row_number().over(key.orderBy(SUM))
     return (top.withColumn("_tied", tied).withColumn("_first", first).where("_first = 1")
@@ -71,11 +74,15 @@ def differing_leaves(a: DataFrame, b: DataFrame) -> list[int]:
 
 
 def write_state(rows: DataFrame, root: str, leaves: list[int] | None = None) -> None:
-    """Store measured rows and their tree; with ``leaves``, they replace what is stored in those leaves."""
+    """Store measured rows and their tree; with ``leaves``, they replace what is stored in those leaves.
+
+    Rows stay in their partitions, which should be ranges of leaves.
+    """
     spark = rows.sparkSession
     path = new_attempt_path(posixpath.join(root, f"{WRITE}={max(latest_per_partition(spark, root, WRITE), default=-1) + 1}"))
-    tree(rows, leaves).write.parquet(posixpath.join(path, "tree"))
-    rows.repartitionByRange(LEAF).sortWithinPartitions(LEAF).write.parquet(posixpath.join(path, "rows"))
+    stored = posixpath.join(path, "rows")
+    rows.sortWithinPartitions(LEAF).write.parquet(stored)
+    tree(spark.read.schema(rows.schema).parquet(stored), leaves).write.parquet(posixpath.join(path, "tree"))
     finish_attempt(spark, path)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_key, row_checksum
@@ -142,6 +142,19 @@ def upkeep_with_open_sync(spark: SparkSession, folder: str, committed: int = 300
     return latest_state(committed_log(spark, root, marks)).select(VISITS.columns)
 
 
+def paired(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """``id, _leaf, s, r``: each measured source row with the replica's row of its id, and replica rows without one.
+
+    Both tables meet in ranges of leaves, in which the repaired rows are stored.  A NULL id has no counterpart.
+    """
+    side = lambda rows, name: rows.select("id", ct.LEAF, F.struct("*").alias(name))
+    together = side(source, "s").unionByName(side(replica, "r"), allowMissingColumns=True).repartitionByRange(ct.LEAF)
+    of_id = Window.partitionBy(ct.LEAF, "id")
+    other = F.when(F.col("s").isNull(), F.col("r")).when(F.col("id").isNotNull(), F.max("r").over(of_id))
+    return (together.select("id", ct.LEAF, "s", other.alias("r"), F.count("s").over(of_id).alias("_sources"))
+            .where("s is not null or id is null or _sources = 0").drop("_sources"))
+
+
 def repair_drift(src: DataFrame, root: str, batch: int) -> DataFrame:
     """Make a stored, measured state equal to the source; returns the ids that differed.
 
@@ -154,8 +167,7 @@ def repair_drift(src: DataFrame, root: str, batch: int) -> DataFrame:
     ct.tree(source).write.parquet(sums)
     leaves = ct.differing_leaves(spark.read.parquet(sums), ct.read_tree(spark, root))
     log.info("%d of %d groups of visits differ", len(leaves), ct.LEAVES)
-    side = lambda rows, name: rows.select(F.col("id"), F.struct("*").alias(name))
-    both = side(source.where(F.col(ct.LEAF).isin(leaves)), "s").join(side(ct.read_state(spark, root, leaves), "r"), "id", "full_outer")
+    both = paired(source.where(F.col(ct.LEAF).isin(leaves)), ct.read_state(spark, root, leaves).select("id", BATCH_COL, "updated_at", ct.LEAF, ct.SUM))
     same = F.col(f"s.{ct.SUM}").eqNullSafe(F.col(f"r.{ct.SUM}"))
     issue = F.when(F.col("r").isNull(), "missing").when(F.col("s").isNull(), "extra").when(~same, "changed")
     path = fresh_path(spark, "drifted_visits")
