@@ -73,3 +73,25 @@ def test_phrases_that_share_a_head_stay_apart():
     entries = np.array([[7, 7, 7, 7, 1], [1, 2, 1, 2, 3]], np.uint64)
     got, counts = pf.combined(entries, np.array([1, 10, 100, 1000, 5]))
     assert dict(zip(map(tuple, got.T.tolist()), counts.tolist())) == {(1, 3): 5, (7, 1): 101, (7, 2): 1010}
+
+
+def test_totals_of_places_lose_nothing():
+    drawn = np.random.default_rng(3).integers(0, 2**32, 3000, np.uint32)[np.random.default_rng(4).integers(0, 3000, 9000)]
+    found, counts = pf.totals(drawn, np.ones(9000, np.int64))
+    assert dict(zip(found.tolist(), counts.tolist())) == Counter(drawn.tolist())
+    for bits in (5, 11, 16):
+        rows = pf.packed_totals(found, counts, bits)
+        parts = [pf.unpacked_totals(bits, *row) for row in zip(*(rows[c] for c in ("slice", "fill", "rest", "counts")))]
+        assert np.concatenate([p for p, _ in parts]).tolist() == found.tolist()
+        assert np.concatenate([c for _, c in parts]).tolist() == counts.tolist()
+
+
+def test_rare_pairs_are_not_counted_in_full(spark, monkeypatch):
+    draw = random.Random(2)
+    words = [f"w{k}" for k in range(200)]
+    rows = [(" ".join(["red fox", *draw.choices(words, k=200)]), "en") for _ in range(100)]
+    ids = phrases.encoded(spark.createDataFrame(rows, "text string, lang string"), 0).where("lang is not null")
+    single = phrases.frequent_phrases(ids, 1, 5, None, 50)
+    monkeypatch.setattr(phrases, "HELD_PLACES", 500)
+    marks = phrases.likely_phrases(ids, 2, 5, phrases.marked(single.select("place")), 50)
+    assert single.count() > 150 and np.unpackbits(np.frombuffer(marks.value, np.uint8)).sum() == 1

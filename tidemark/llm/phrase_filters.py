@@ -60,6 +60,37 @@ def combined(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return entries[:, starts], np.add.reduceat(counts[order], starts)
 
 
+def totals(places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in order, the counts of equal ones added up."""
+    order = np.argsort(places)
+    places = places[order]
+    starts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1]))) if len(places) else order
+    return places[starts], np.add.reduceat(counts[order], starts) if len(places) else counts
+
+
+def packed_totals(places: np.ndarray, counts: np.ndarray, bits: int) -> dict[str, list]:
+    """Ordered 32-bit places and their counts, per slice of the leading ``bits`` (16 at most).
+
+    ``fill`` holds the number of places per value of their leading 16 bits, ``rest`` the other 16 bits.
+    """
+    slices, starts = np.unique(places >> np.uint32(32 - bits), return_index=True)
+    ends = [*starts[1:].tolist(), len(places)]
+    fill = np.bincount(places >> np.uint32(16), minlength=1 << 16).reshape(1 << bits, -1)
+    fill = fill.astype(np.min_scalar_type(int(fill.max())))
+    rest, counts = places.astype(np.uint16), counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    return {"slice": slices.astype(np.int64).tolist(), "fill": [fill[s].tobytes() for s in slices],
+            "rest": [rest[a:b].tobytes() for a, b in zip(starts, ends)],
+            "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]}
+
+
+def unpacked_totals(bits: int, part: int, fill: bytes, rest: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and counts of one slice."""
+    values, low = 1 << (16 - bits), np.frombuffer(rest, np.uint16)
+    held = np.frombuffer(fill, f"u{len(fill) // values}")
+    high = np.repeat(np.arange(values, dtype=np.uint32) + np.uint32(part * values), held)
+    return high << np.uint32(16) | low, np.frombuffer(counts, f"u{len(counts) // len(low)}").astype(np.int64)
+
+
 def packed(entries: np.ndarray, counts: np.ndarray, bits: int) -> dict[str, list]:
     """Combined entries as one compact filter per slice of the leading ``bits``.
 

@@ -40,6 +40,8 @@ TOGETHER = 1 << 16
 REMEMBERED = 1 << 18
 #: Entries that a task holds before it passes them on.
 HELD = 1 << 18
+#: 32-bit places of phrases that a task holds before it passes them on.
+HELD_PLACES = 1 << 20
 #: Entries of all shards that one slice holds on average at most.
 SLICE = 1 << 20
 #: Places of the bitmap of frequent phrases, as a power of two (4 MB).
@@ -121,9 +123,9 @@ def encoded(documents: DataFrame, seed: int) -> DataFrame:
     return stored(short_batches(texts).mapInArrow(_encode(seed, BLOCK), ddl(ENCODED)), "word_ids")
 
 
-def places(entries: np.ndarray, lang: str) -> np.ndarray:
-    """Where the bitmap marks phrases of a language, given in permuted form."""
-    return ((entries[0] ^ np.uint64(xxhash.xxh64_intdigest(lang))) * pf.MIX) >> np.uint64(64 - BITMAP_BITS)
+def places(entries: np.ndarray, lang: str, bits: int = BITMAP_BITS) -> np.ndarray:
+    """Where a bitmap of ``2 ** bits`` places marks phrases of a language, given in permuted form."""
+    return ((entries[0] ^ np.uint64(xxhash.xxh64_intdigest(lang))) * pf.MIX) >> np.uint64(64 - bits)
 
 
 def windows(ids: np.ndarray, k: int) -> np.ndarray:
@@ -142,7 +144,53 @@ def phrases_of(ids: np.ndarray, lang: str, k: int, frequent: np.ndarray | None)
     return pf.permuted(windows(ids, k)[:, inside])
 
 
-def _count(k: int, bits: int, frequent):
+def _total(k: int, bits: int, frequent):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(frequent.value, np.uint8)
+        held, counts, parts, waiting = np.zeros(0, np.uint32), np.zeros(0, np.int64), [], 0
+
+        def compact() -> tuple[np.ndarray, np.ndarray]:
+            """What is held, with what is waiting."""
+            more = np.concatenate([np.zeros(0, np.uint32), *parts])
+            return pf.totals(np.concatenate((held, more)), np.concatenate((counts, np.ones(len(more), np.int64))))
+
+        def written() -> Iterator[pa.RecordBatch]:
+            if len(held):
+                rows = pf.packed_totals(held, counts, bits)
+                yield pa.RecordBatch.from_pydict({"lang": [UNKNOWN] * len(rows["slice"]), **rows}, FILTERS)
+
+        for rows in batches:
+            for lang, ids in zip(rows.column(0).to_pylist(), rows.column(1)):
+                found = phrases_of(np.frombuffer(ids.as_buffer(), np.uint64), lang, k, bitmap)
+                parts.append(places(found, lang, 32).astype(np.uint32))
+                waiting += len(parts[-1])
+                if waiting > HELD_PLACES // 2:
+                    held, counts = compact()
+                    parts, waiting = [], 0
+                    if len(held) > HELD_PLACES:
+                        yield from written()
+                        held, counts = held[:0], counts[:0]
+        held, counts = compact()
+        yield from written()
+    return run
+
+
+def _reached(bits: int, least: int):
+    def run(shards: pa.Table) -> pa.Table:
+        parts = [pf.unpacked_totals(bits, r["slice"], r["fill"], r["rest"], r["counts"]) for r in shards.to_pylist()]
+        found, counts = pf.totals(*(np.concatenate(column) for column in zip(*parts)))
+        return pa.table({"place": (found[counts >= least] >> np.uint32(32 - BITMAP_BITS)).astype(np.int64)})
+    return run
+
+
+def likely_phrases(texts: DataFrame, k: int, bits: int, likely, least: int):
+    """A bitmap that holds every phrase of ``k`` words that occurs ``least`` times, and few others."""
+    bits = min(bits, 16)
+    totals = texts.select("lang", "ids").mapInArrow(_total(k, bits, likely), ddl(FILTERS))
+    return marked(totals.groupBy("slice").applyInArrow(_reached(bits, least), "place long"))
+
+
+def _count(k: int, bits: int, frequent, whole):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         held: dict[str, list] = {}
@@ -163,6 +211,8 @@ def _count(k: int, bits: int, frequent):
         for rows in batches:
             for lang, ids in zip(rows.column(0).to_pylist(), rows.column(1)):
                 found = phrases_of(np.frombuffer(ids.as_buffer(), np.uint64), lang, k, bitmap)
+                if whole is not None:
+                    found = found[:, is_marked(np.frombuffer(whole.value, np.uint8), places(found, lang))]
                 held.setdefault(lang, []).append((found, np.ones(found.shape[1], np.int64)))
                 waiting += found.shape[1]
                 if waiting > HELD // 2:
@@ -208,7 +258,8 @@ def frequent_phrases(texts: DataFrame, k: int, bits: int, shorter: DataFrame | N
     ``shorter`` holds those of ``k - 1`` words.
     """
     likely = None if shorter is None else marked(shorter.select("place"))
-    filters = texts.select("lang", "ids").mapInArrow(_count(k, bits, likely), ddl(FILTERS))
+    whole = None if shorter is None else likely_phrases(texts, k, bits, likely, least)
+    filters = texts.select("lang", "ids").mapInArrow(_count(k, bits, likely, whole), ddl(FILTERS))
     return stored(filters.groupBy("lang", "slice").applyInArrow(_merge(k, bits, least), ddl(COUNTED)), f"phrases_{k}")
 
 
